@@ -28,6 +28,8 @@ from keelson.config import DETAIL_COLUMNS
 from keelson.functions import canonical_key, enrol_fee, enrol_type, join_key
 from keelson.operators.lookup import broadcast_if_small
 from keelson.operators.sisters import with_optional_roles, with_roles
+from keelson.schemas import VESSEL_DETAIL
+from keelson.session import run_dir
 from keelson.sources.tables import read_table
 
 DETAIL_ORDER = [name for name, _ in DETAIL_COLUMNS]
@@ -105,11 +107,22 @@ def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in SOURCES}
 
 
+def vessel_detail_job(spark: SparkSession, sources_root: str, out_path: str) -> DataFrame:
+    """Build the detail from the six sources and write it, replacing earlier output.
+
+    The table is Parquet in the 32-column report order; the returned
+    DataFrame reads it back with the declared detail schema.
+    """
+    t = read_sources(spark, sources_root)
+    detail = vessel_detail_of(t["fleet_list"], t["ship_registry"], t["case_summary"],
+                              t["manager_regions"], t["model_list"], t["ship_type_map"])
+    detail.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(VESSEL_DETAIL).parquet(out_path)
+
+
 def vessel_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vessel detail over the six landed sources."""
-    t = read_sources(spark, sf_dir)
-    return vessel_detail_of(t["fleet_list"], t["ship_registry"], t["case_summary"],
-                            t["manager_regions"], t["model_list"], t["ship_type_map"])
+    """The vessel detail over the six landed sources, written and read back."""
+    return vessel_detail_job(spark, sf_dir, f"{run_dir(spark, 'vessel_detail')}/vessel_detail")
 
 
 def vessel_detail_intended_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,

@@ -168,13 +168,19 @@ def export_field_order(items: DataFrame) -> list[str]:
     """Flat-export field columns: the first item's keys in order, then the rest sorted.
 
     The first item is the one at the lowest (export id, page, position).
-    Only field names are collected, never rows.
+    One aggregate finds both; it returns field names only, never rows (the
+    name list is the union of the distinct key sets).
     """
-    first = items.agg(F.min(F.struct("export_id", "page_no", "position",
-                                     F.map_keys("fields").alias("keys"))).alias("f")).collect()
-    head = list(first[0]["f"]["keys"]) if first and first[0]["f"] is not None else []
-    names = [r[0] for r in items.select(F.explode(F.map_keys("fields"))).distinct().collect()]
-    return head + sorted(set(names) - set(head))
+    found = items.agg(
+        F.min(F.struct("export_id", "page_no", "position",
+                       F.map_keys("fields").alias("keys"))).alias("first"),
+        F.collect_set(F.array_sort(F.map_keys("fields"))).alias("key_sets"),
+    ).first()
+    if found is None or found["first"] is None:
+        return []
+    head = list(found["first"]["keys"])
+    names = {k for keys in found["key_sets"] for k in keys}
+    return head + sorted(names - set(head))
 
 
 def flat_export_of(items: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.config import DETAIL_COLUMNS, GROUP_COLUMNS, SUMMARY_DISPLAY_NAMES
+from keelson.config import DETAIL_COLUMNS
 from keelson.plans.detail import read_sources, vessel_detail_of
-from keelson.plans.summary import summary_metrics
+from keelson.plans.summary import manager_summary_job
 from keelson.schemas import VESSEL_DETAIL
 from keelson.session import run_dir
 from keelson.sources.sinks import read_csv_back, write_csv, write_table
@@ -30,12 +30,7 @@ def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: st
     write_table(detail, detail_path)
     saved = spark.read.schema(VESSEL_DETAIL).parquet(detail_path)
 
-    summary_path = f"{out_dir}/manager_summary"
-    write_table(summary_metrics(saved), summary_path)
-    summary = spark.read.parquet(summary_path)
-    write_csv(summary, f"{out_dir}/manager_summary_csv", display_names=SUMMARY_DISPLAY_NAMES,
-              sort_by=list(GROUP_COLUMNS))
-    return summary
+    return manager_summary_job(spark, saved, out_dir)
 
 
 def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,13 +38,6 @@ def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fleet_manager_report_job(spark, sf_dir, run_dir(spark, "fleet_manager_report"))
 
 
-def manager_summary_job(spark: SparkSession, detail_path: str, out_csv: str) -> DataFrame:
-    """Summarise a saved detail table (Parquet) into a sorted, headed CSV."""
-    summary = summary_metrics(spark.read.schema(VESSEL_DETAIL).parquet(detail_path))
-    write_csv(summary, out_csv, display_names=SUMMARY_DISPLAY_NAMES, sort_by=list(GROUP_COLUMNS))
-    return summary
-
-
 def detail_csv_export_job(spark: SparkSession, detail: DataFrame, path: str) -> DataFrame:
     """Write the detail as headed CSV (report display names, 32-column order); read it back."""
     write_csv(detail.select(*[name for name, _ in DETAIL_COLUMNS]), path,

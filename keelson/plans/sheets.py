@@ -249,11 +249,17 @@ def analytics_sql_types_of(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "position int, column_name string, sql_type string")
 
 
-def wide_analytics_of(rows: DataFrame) -> DataFrame:
-    """The wide analytics table: one zero-filled count column per category value."""
+def wide_analytics_of(rows: DataFrame,
+                      cols: Sequence[tuple[str, str, str | None]] | None = None) -> DataFrame:
+    """The wide analytics table: one zero-filled count column per category value.
+
+    Category columns may differ only in case ('Gas', 'gas'); write the
+    result inside :func:`keelson.sources.sinks.case_sensitive_names`.
+    """
     analytics = manager_analytics_of(rows)
-    cols = wide_columns(category_values(rows, "ship_type_profile_main"),
-                        category_values(rows, "classgroup"))
+    if cols is None:
+        cols = wide_columns(category_values(rows, "ship_type_profile_main"),
+                            category_values(rows, "classgroup"))
     exprs = []
     for name, _, source in cols:
         if source is None:
@@ -271,9 +277,14 @@ def sql_column_types(cols: Sequence[tuple[str, str, str | None]]) -> str:
 
 
 def conform_to_sql_types(df: DataFrame, cols: Sequence[tuple[str, str, str | None]]) -> DataFrame:
-    """Cast the wide table's columns to the Spark types of their SQL types."""
+    """Cast the wide table's columns to the Spark types of their SQL types.
+
+    Columns are taken by position, since category names can differ only in case.
+    """
     spark_type = {"VARCHAR(255)": "string", "INT": "int", "DECIMAL(10,2)": "decimal(10,2)"}
-    return df.select(*[F.col(f"`{n}`").cast(spark_type[t]).alias(n) for n, t, _ in cols])
+    positional = df.toDF(*[f"_c{i}" for i in range(len(cols))])
+    return positional.select(*[F.col(f"_c{i}").cast(spark_type[t]).alias(n)
+                               for i, (n, t, _) in enumerate(cols)])
 
 
 # Registered queries ------------------------------------------------------------
@@ -327,8 +338,19 @@ def sheet_class_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def manager_analytics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per manager group of the sheet: category counts, totals, fee sum and mean."""
-    return manager_analytics_of(sheet_rows(_cells(spark, sf_dir)))
+    """Per manager group of the sheet: category counts, totals, fee sum and mean.
+
+    Also writes the wide table as CSV and appends it to the analytics table,
+    both under a fresh run folder.  The imported rows are checkpointed once,
+    so category discovery, the wide table and the maps all read them
+    instead of re-running the import.
+    """
+    checkpoint_dir(spark)
+    rows = sheet_rows(_cells(spark, sf_dir)).checkpoint(eager=True)
+    out = run_dir(spark, "manager_analytics")
+    manager_analytics_job(spark, rows, f"{out}/technical_manager_analytics_csv",
+                          table_path=f"{out}/technical_manager_analytics")
+    return manager_analytics_of(rows)
 
 
 def analytics_sql_types(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -366,8 +388,8 @@ def sheet_import_job(spark: SparkSession, cells: DataFrame, target: str, *,
     if n == 0:
         return 0
     out = rows.select("workbook", "row_no", *OUTPUT_NAMES)
+    profile = [(r["column_name"], r["sql_type"]) for r in type_profile_of(rows).collect()]
     if jdbc_url:
-        profile = [(r["column_name"], r["sql_type"]) for r in type_profile_of(rows).collect()]
         ddl = ", ".join([("`workbook` VARCHAR(255)"), ("`row_no` BIGINT")]
                         + [f"`{c}` {t}" for c, t in profile])
         (conform_to_profile(out, profile).write.mode("append")
@@ -375,6 +397,9 @@ def sheet_import_job(spark: SparkSession, cells: DataFrame, target: str, *,
          .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
     else:
         out.write.mode("append").parquet(target)
+        # The profiled SQL types travel with the table, for loading it into SQL.
+        (spark.createDataFrame(profile, "column_name string, sql_type string")
+         .write.mode("overwrite").parquet(f"{target}_column_types"))
     return n
 
 
@@ -417,15 +442,17 @@ def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
     ``jdbc_url`` is given, else appended to the Parquet table at
     ``table_path``.  Returns the typed wide rows.
     """
+    from keelson.sources.sinks import case_sensitive_names, write_csv
+
     cols = wide_columns(category_values(rows, "ship_type_profile_main"),
                         category_values(rows, "classgroup"))
-    wide = wide_analytics_of(rows)
-    from keelson.sources.sinks import write_csv
-    write_csv(wide, out_csv, sort_by=SG)
+    wide = wide_analytics_of(rows, cols)
     typed = conform_to_sql_types(wide, cols)
-    if jdbc_url:
-        (typed.write.mode("append").option("createTableColumnTypes", sql_column_types(cols))
-         .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
-    elif table_path:
-        typed.write.mode("append").parquet(table_path)
+    with case_sensitive_names(spark):
+        write_csv(wide, out_csv, sort_by=SG)
+        if jdbc_url:
+            (typed.write.mode("append").option("createTableColumnTypes", sql_column_types(cols))
+             .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
+        elif table_path:
+            typed.write.mode("append").parquet(table_path)
     return typed

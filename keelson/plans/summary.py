@@ -194,9 +194,30 @@ def _select(df: DataFrame, cols: list[str]) -> DataFrame:
 
 # Registered reports over the saved vessel detail ---------------------------
 
+def manager_summary_job(spark: SparkSession, detail: DataFrame, out_dir: str) -> DataFrame:
+    """Summarise the detail; write it as Parquet and as a sorted, headed CSV.
+
+    The CSV carries the report's display names and is sorted by manager,
+    country and area; both outputs replace earlier ones.  The summary is
+    computed once: the CSV is written from the Parquet copy, which is also
+    what the returned DataFrame reads.
+    """
+    from keelson.config import SUMMARY_DISPLAY_NAMES
+    from keelson.sources.sinks import write_csv
+
+    path = f"{out_dir}/manager_summary"
+    summary_metrics(detail).write.mode("overwrite").parquet(path)
+    summary = spark.read.parquet(path)
+    write_csv(summary, f"{out_dir}/manager_summary_csv", display_names=SUMMARY_DISPLAY_NAMES,
+              sort_by=G)
+    return summary
+
+
 def manager_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 43-column manager summary over the saved vessel detail."""
-    return summary_metrics(_detail(spark, sf_dir))
+    """The 43-column manager summary over the saved vessel detail, with its CSV."""
+    from keelson.session import run_dir
+
+    return manager_summary_job(spark, _detail(spark, sf_dir), run_dir(spark, "manager_summary"))
 
 
 def manager_summary_intended(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ CSV_OPTIONS = {
 }
 
 
+@contextmanager
+def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
+    """Let a write carry column names that differ only in case, such as 'Gas' and 'gas'.
+
+    Spark compares column names without case by default and refuses such a
+    schema; the setting is switched on for the duration of the block only.
+    """
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_display_names(df: DataFrame, names: Sequence[tuple[str, str]]) -> DataFrame:
     """Select ``df``'s columns in report order under their display names."""
     return df.select(*[F.col(internal).alias(label) for internal, label in names])
