@@ -55,8 +55,24 @@ def _counted(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def _repeat(weight: Column) -> Column:
-    return F.explode(F.array_repeat(F.lit(True), weight.cast("int")))
+# Most copies one generated array holds when a row is expanded to its count.
+REPEAT_CHUNK = 4096
+
+
+def expand_rows(df: DataFrame, weight: str) -> DataFrame:
+    """Each row of ``df`` repeated ``weight`` times (a long count, at least 1).
+
+    The expansion is two generators: first one row per chunk of at most
+    ``REPEAT_CHUNK`` copies, then the copies of that chunk.  No generated
+    array grows with the count, so a vessel whose sources multiply to
+    millions of rows never holds them all in one array.
+    """
+    w = F.col(weight).cast("long")
+    chunk = F.lit(REPEAT_CHUNK).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                          F.floor((w - 1) / chunk))))
+    in_chunk = F.least(chunk, w - F.col("_chunk") * chunk).cast("int")
+    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
 
 
 def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
@@ -88,7 +104,7 @@ def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
     )
     weight = (F.col("_wf") * F.col("_wr") * F.col("_wc") * F.col("_wa")
               * F.coalesce(F.col("_wm"), F.lit(1)) * F.coalesce(F.col("_ws"), F.lit(1)))
-    rows = joined.withColumn("_w", weight).withColumn("_copy", _repeat(F.col("_w")))
+    rows = expand_rows(joined.withColumn("_w", weight), "_w")
     return finish_detail(rows.withColumn("imo_no", F.col("imo_key")),
                          transfer=F.lit("N"), sers_sister=F.lit("Y"))
 
@@ -167,7 +183,7 @@ def vessel_detail_intended_of(fleet: DataFrame, registry: DataFrame, cases: Data
         f.join(r, "_jk", "inner").join(c, "_jk", "inner").join(m, "_jk", "left")
         .join(sisters_on_fleet, "glimo", "left")
     )
-    rows = joined.withColumn("_copy", _repeat(F.col("_wf"))).withColumn("imo_no", F.col("imo_key"))
+    rows = expand_rows(joined, "_wf").withColumn("imo_no", F.col("imo_key"))
     return finish_detail(
         rows,
         transfer=F.when(F.col("_on_models"), F.lit("Y")).otherwise(F.lit("N")),

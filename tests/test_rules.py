@@ -142,3 +142,13 @@ def test_half_even_ratio(spark):
     assert got == [0.12, 0.0, 0.0, 0.67, 0.0, 0.38]
     one = spark.range(1).select(round_half_even_2(F.lit(0.125)).alias("x")).first()["x"]
     assert one == 0.12
+
+
+def test_expand_rows_gives_exact_copy_counts(spark):
+    from keelson.plans.detail import REPEAT_CHUNK, expand_rows
+
+    weights = [1, 2, REPEAT_CHUNK - 1, REPEAT_CHUNK, REPEAT_CHUNK + 1, 3 * REPEAT_CHUNK + 7]
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "k int, w long")
+    got = {r["k"]: r["n"] for r in expand_rows(df, "w").groupBy("k").count()
+           .withColumnRenamed("count", "n").collect()}
+    assert got == dict(enumerate(weights))
