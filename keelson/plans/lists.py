@@ -13,11 +13,12 @@ results reach the driver: the field names of the flat export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.config import LIST_SYSTEM_FIELDS
 from keelson.functions import decode_field_name
+from keelson.operators.lookup import broadcast_if_small
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
 
@@ -162,25 +163,86 @@ def list_export_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merged.select("id", "export_id", "fetched_at", "fields")
 
 
+# Changes between exports -----------------------------------------------------
+
+CHANGE_COLUMNS = ["id", "export_id", "previous_export_id", "field", "old_value", "new_value"]
+
+
+def export_starts(pages: DataFrame) -> DataFrame:
+    """Per export run, the fetch time of its first landed page."""
+    return distinct_pages(pages).groupBy("export_id").agg(F.min("fetched_at").alias("export_start"))
+
+
+def item_versions(pages: DataFrame) -> DataFrame:
+    """One version of each item id per export run, with the run's start time.
+
+    An id that occurs twice in one run takes its last occurrence (latest
+    fetch, then page, then position).  Items without an id cannot be
+    followed from run to run and are left out.  ``max_by`` is combined
+    map-side, so an id repeated many times in a run is reduced before the
+    shuffle; the run start comes from a per-run table joined behind a size
+    check.
+    """
+    items = page_items(distinct_pages(pages)).filter(F.col("id").isNotNull())
+    versions = (
+        items.groupBy("id", "export_id")
+        .agg(F.max_by("fields", F.struct("fetched_at", "page_no", "position")).alias("fields"))
+    )
+    starts = broadcast_if_small(export_starts(pages).withColumnRenamed("export_id", "_run"))
+    return (versions.join(starts, versions["export_id"].eqNullSafe(starts["_run"]), "left")
+            .drop("_run"))
+
+
+def list_export_changes_of(pages: DataFrame) -> DataFrame:
+    """Per item id, each field whose value differs from the item's previous export run.
+
+    Runs are ordered by start time, then id.  A field that appears has a
+    null old value, one that disappears a null new value; an item's first
+    run has no previous run and gives no row.  The window is partitioned by
+    item id over one version per run, so no task holds more rows for an id
+    than there are runs.
+    """
+    by_item = Window.partitionBy("id").orderBy("export_start", "export_id")
+    pairs = item_versions(pages).select(
+        "id", "export_id", "fields",
+        F.lag("export_id").over(by_item).alias("previous_export_id"),
+        F.lag("fields").over(by_item).alias("_prev"),
+        (F.row_number().over(by_item) > 1).alias("_has_prev"),
+    ).filter(F.col("_has_prev"))
+    names = F.array_sort(F.array_distinct(F.concat(F.map_keys("_prev"), F.map_keys("fields"))))
+    per_field = pairs.select("id", "export_id", "previous_export_id", "_prev", "fields",
+                             F.explode(names).alias("field"))
+    old = F.try_element_at("_prev", F.col("field"))
+    new = F.try_element_at("fields", F.col("field"))
+    return (per_field.filter(~old.eqNullSafe(new))
+            .select("id", "export_id", "previous_export_id", "field",
+                    old.alias("old_value"), new.alias("new_value")))
+
+
+def list_export_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Field-level change log of list items from one export run to the next."""
+    return list_export_changes_of(read_table(spark, sf_dir, "list_pages"))
+
+
 # Flat export -----------------------------------------------------------------
 
 def export_field_order(items: DataFrame) -> list[str]:
     """Flat-export field columns: the first item's keys in order, then the rest sorted.
 
     The first item is the one at the lowest (export id, page, position).
-    One aggregate finds both; it returns field names only, never rows (the
-    name list is the union of the distinct key sets).
+    One aggregate over (item, field name) rows finds both; what reaches the
+    driver is the first item's keys and the set of distinct names, whose
+    size is bounded by the field names, not by items or their key sets.
     """
-    found = items.agg(
-        F.min(F.struct("export_id", "page_no", "position",
-                       F.map_keys("fields").alias("keys"))).alias("first"),
-        F.collect_set(F.array_sort(F.map_keys("fields"))).alias("key_sets"),
+    first = F.struct("export_id", "page_no", "position", F.map_keys("fields").alias("keys"))
+    found = (
+        items.select(first.alias("_item"), F.explode_outer(F.map_keys("fields")).alias("_name"))
+        .agg(F.min("_item").alias("first"), F.collect_set("_name").alias("names"))
     ).first()
     if found is None or found["first"] is None:
         return []
     head = list(found["first"]["keys"])
-    names = {k for keys in found["key_sets"] for k in keys}
-    return head + sorted(names - set(head))
+    return head + sorted(set(found["names"]) - set(head))
 
 
 def flat_export_of(items: DataFrame) -> DataFrame:

@@ -61,3 +61,26 @@ SELECT export_id, CAST(count(*) AS BIGINT) AS pages,
   arg_max(value IS NOT NULL AND next_link IS NULL, page_no) AS complete
 FROM p GROUP BY export_id
 """
+
+LIST_EXPORT_CHANGES_SQL = f"""WITH {_ITEMS},
+v AS (
+  SELECT id, export_id, fields FROM items WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, export_id
+                             ORDER BY fetched_at DESC, page_no DESC, position DESC) = 1
+),
+starts AS (SELECT export_id, min(fetched_at) AS export_start FROM p GROUP BY export_id),
+pairs AS (
+  SELECT v.id, v.export_id, v.fields,
+    lag(v.export_id) OVER w AS previous_export_id, lag(v.fields) OVER w AS prev,
+    row_number() OVER w AS rn
+  FROM v LEFT JOIN starts s ON v.export_id IS NOT DISTINCT FROM s.export_id
+  WINDOW w AS (PARTITION BY v.id ORDER BY s.export_start NULLS FIRST, v.export_id NULLS FIRST)
+),
+f AS (
+  SELECT id, export_id, previous_export_id, prev, fields,
+    unnest(list_distinct(list_concat(map_keys(prev), map_keys(fields)))) AS field
+  FROM pairs WHERE rn > 1
+)
+SELECT id, export_id, previous_export_id, field, prev[field] AS old_value, fields[field] AS new_value
+FROM f WHERE prev[field] IS DISTINCT FROM fields[field]
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.config import RATE_CARD
-from keelson.functions import is_priced
+from keelson.config import CONTRACT_SENT, RATE_CARD
+from keelson.functions import canonical_key, is_priced, rate_card_map
 from keelson.operators.lookup import broadcast_if_small
 from keelson.operators.sisters import with_group_size, with_roles
 from keelson.sources.tables import read_table
@@ -140,3 +140,43 @@ def unpriced_ship_types_of(ship_types: DataFrame, card=RATE_CARD) -> DataFrame:
 def unpriced_ship_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report ship types with no rate on the card."""
     return unpriced_ship_types_of(read_table(spark, sf_dir, "ship_type_map"))
+
+
+def sister_fleet_coverage_of(registry: DataFrame, fleet: DataFrame, card=RATE_CARD) -> DataFrame:
+    """Per sister group: its vessels, how many a client lists, and the value of the rest.
+
+    A vessel is a distinct canonical vessel number among the group's
+    registry rows (rows without a number are not vessels).  ``on_fleet``
+    counts the group's vessels with at least one client fleet-list row,
+    ``contract_sent`` those with a fleet row whose status is exactly the
+    sent-contract status, and ``unlisted_sister_fees`` prices the vessels no
+    client lists at the card's sister-enrolment rate.
+
+    Every step is an aggregate or a key join: group members and listed
+    vessels are each reduced to one row per key before the join, so a hot
+    sister group is combined map-side rather than collected in one task.
+    """
+    members = (registry.filter(F.col("glimo").isNotNull())
+               .select("glimo", canonical_key("imo_no").alias("imo_key"))
+               .filter(F.col("imo_key").isNotNull()).distinct())
+    listed = (fleet.select(canonical_key("lr_no").alias("imo_key"), "status")
+              .filter(F.col("imo_key").isNotNull())
+              .groupBy("imo_key")
+              .agg(F.bool_or(F.col("status").eqNullSafe(CONTRACT_SENT)).alias("_sent")))
+    per_group = (
+        members.join(listed, "imo_key", "left").groupBy("glimo")
+        .agg(F.count(F.lit(1)).alias("vessels"),
+             F.count_if(F.col("_sent").isNotNull()).alias("on_fleet"),
+             F.count_if(F.col("_sent")).alias("contract_sent"))
+    )
+    rate = F.coalesce(F.try_element_at(rate_card_map(card), F.lit("sers_sister")),
+                      F.lit(0).cast("long"))
+    unlisted = F.col("vessels") - F.col("on_fleet")
+    return per_group.select("glimo", "vessels", "on_fleet", "contract_sent",
+                            unlisted.alias("unlisted"),
+                            (unlisted * rate).alias("unlisted_sister_fees"))
+
+
+def sister_fleet_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far client fleets cover each sister group, and the sister fees still open."""
+    return sister_fleet_coverage_of(_registry(spark, sf_dir), read_table(spark, sf_dir, "fleet_list"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keelson.plans.detail_sql import RATE_CARD_CTE, SISTER_ROLES_CTE
+from keelson.plans.detail_sql import RATE_CARD_CTE, SISTER_ROLES_CTE, canon
 
 SISTER_GROUP_SIZES_SQL = """
 SELECT imo_no, glimo,
@@ -101,3 +101,23 @@ SELECT imo_no, status, role, ship_type, enrol_type AS stored_type, enrol_fee AS
 FROM priced
 WHERE enrol_type IS DISTINCT FROM new_type OR enrol_fee IS DISTINCT FROM new_fee
 """
+
+SISTER_FLEET_COVERAGE_SQL = f"""
+WITH {RATE_CARD_CTE},
+members AS (
+  SELECT DISTINCT glimo, {canon('imo_no')} AS imo_key FROM ship_registry
+  WHERE glimo IS NOT NULL AND {canon('imo_no')} IS NOT NULL
+), listed AS (
+  SELECT {canon('lr_no')} AS imo_key, bool_or(status IS NOT DISTINCT FROM 'Contract sent') AS sent
+  FROM fleet_list WHERE {canon('lr_no')} IS NOT NULL GROUP BY 1
+), per_group AS (
+  SELECT glimo, count(*) AS vessels, count(l.imo_key) AS on_fleet,
+    count(*) FILTER (WHERE l.sent) AS contract_sent
+  FROM members m LEFT JOIN listed l USING (imo_key) GROUP BY glimo
+)
+SELECT glimo, CAST(vessels AS BIGINT) AS vessels, CAST(on_fleet AS BIGINT) AS on_fleet,
+  CAST(contract_sent AS BIGINT) AS contract_sent, CAST(vessels - on_fleet AS BIGINT) AS unlisted,
+  CAST((vessels - on_fleet) * coalesce((SELECT fee FROM card WHERE card_key = 'sers_sister'), 0)
+       AS BIGINT) AS unlisted_sister_fees
+FROM per_group
+"""

@@ -45,6 +45,7 @@ CASES = [
     (registry.unmapped_manager_countries, registry_sql.UNMAPPED_MANAGER_COUNTRIES_SQL),
     (registry.unmapped_type_details, registry_sql.UNMAPPED_TYPE_DETAILS_SQL),
     (registry.unpriced_ship_types, registry_sql.UNPRICED_SHIP_TYPES_SQL),
+    (registry.sister_fleet_coverage, registry_sql.SISTER_FLEET_COVERAGE_SQL),
     (sheets.workbook_rows, sheets_sql.WORKBOOK_ROWS_SQL),
     (sheets.normalize_headers, sheets_sql.NORMALIZE_HEADERS_SQL),
     (sheets.sheet_import, sheets_sql.SHEET_IMPORT_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (lists.list_field_names, lists_sql.LIST_FIELD_NAMES_SQL),
     (lists.list_export_merge, lists_sql.LIST_EXPORT_MERGE_SQL),
     (lists.list_export_audit, lists_sql.LIST_EXPORT_AUDIT_SQL),
+    (lists.list_export_changes, lists_sql.LIST_EXPORT_CHANGES_SQL),
 ]
 
 
