@@ -253,10 +253,15 @@ def flat_export_of(items: DataFrame) -> DataFrame:
 
 
 def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
-    """Write each export run as a headed CSV under ``out_dir/export_id=<run>``."""
+    """Write each export run as a headed CSV under ``out_dir/export_id=<run>``.
+
+    Pages without any item write nothing, not even an empty folder.
+    """
     from keelson.sources.sinks import CSV_OPTIONS
 
     flat = flat_export_of(list_items_of(pages))
+    if flat.isEmpty():
+        return flat
     flat.write.mode("overwrite").partitionBy("export_id").options(**CSV_OPTIONS).csv(out_dir)
     return flat
 

@@ -11,6 +11,7 @@ from keelson.operators.keyed import read_if_exists
 from keelson.plans.lists import (
     flat_export_of,
     list_export_audit_of,
+    list_export_job,
     list_field_names_of,
     list_items_of,
     merge_into_state,
@@ -176,3 +177,19 @@ def test_stream_resumes_without_loss_or_repeats(spark, scratch):
     drain_list_stream(spark, landing, sink, ckpt)
     assert spark_rows(read_list_stream_output(spark, sink)) == normalized(
         tuple(r) for r in list_items_of(pages).collect())
+
+
+def test_list_export_job_round_trip_and_empty_input(spark, scratch):
+    pages = _pages(spark)
+    out = os.path.join(scratch, "list_export")
+    flat = list_export_job(spark, pages, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("export_id=")) == [
+        "export_id=e1", "export_id=e2"]
+    schema = ", ".join(f"`{c}` string" for c in flat.columns if c != "export_id")
+    back = (spark.read.schema(schema).option("header", True).csv(out)
+            .withColumn("export_id", F.col("export_id").cast("string")))
+    assert spark_rows(back.select(*flat.columns)) == spark_rows(flat)
+
+    empty_out = os.path.join(scratch, "list_export_empty")
+    list_export_job(spark, pages.filter(F.col("value").isNull()), empty_out)
+    assert not os.path.exists(empty_out)
