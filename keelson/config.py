@@ -66,6 +66,10 @@ RATE_CARD = {
     "Container ship": 100,
 }
 
+# Export headers that carry the vessel number under another spelling, with
+# the column they fill.
+VESSEL_KEY_HEADERS = {"LR No": "lr_no", "LRNo": "lr_no"}
+
 # Fleet-list fields that the list export drops.
 LIST_SYSTEM_FIELDS = ("FolderChildCount", "Edit", "_ComplianceFlags")
 

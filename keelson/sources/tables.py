@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelson.config import VESSEL_KEY_HEADERS
 from keelson.schemas import TABLES
 
 
@@ -42,7 +47,6 @@ def read_csv(spark: SparkSession, path: str, schema, encoding: str = "UTF-8",
         .csv(path)
     )
     if null_tokens:
-        from pyspark.sql import functions as F
         df = df.select(*[
             (F.when(F.col(f.name).isin(list(null_tokens)), None).otherwise(F.col(f.name))
              .alias(f.name)) if f.dataType.typeName() == "string" else F.col(f.name)
@@ -51,6 +55,59 @@ def read_csv(spark: SparkSession, path: str, schema, encoding: str = "UTF-8",
     return df
 
 
+def header_to_name(header: str) -> str:
+    """Column name of an export header: lower case, runs of other characters as ``_``."""
+    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+
+
+def _original_headers(columns: list[str]) -> list[str]:
+    """Headers as written, undoing the CSV reader's renaming of repeated headers.
+
+    The reader appends the column position to every header that occurs more
+    than once ('LR No' at positions 0 and 2 becomes 'LR No0' and 'LR No2').
+    """
+    out = []
+    for i, name in enumerate(columns):
+        base = name[: -len(str(i))] if name.endswith(str(i)) else None
+        repeated = base is not None and any(
+            j != i and other == f"{base}{j}" for j, other in enumerate(columns))
+        out.append(base if repeated else name)
+    return out
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema,
+                    aliases: Mapping[str, str] = VESSEL_KEY_HEADERS,
+                    encoding: str = "UTF-8") -> DataFrame:
+    """Read a headed CSV export by header name into a declared schema.
+
+    Exports from different tools order and spell their headers differently
+    (the vessel number comes as 'LR No' or 'LRNo').  Each header is mapped
+    to a column name through ``aliases`` or :func:`header_to_name`; of two
+    headers that map to one column the leftmost wins.  Declared columns the
+    export lacks are null, extra headers are ignored, and a value that does
+    not fit its declared type is null.  Only the header line is read up
+    front; the rows are read in parallel like any CSV.
+    """
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False)
+        .option("encoding", encoding).option("multiLine", True)
+        .option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    source: dict[str, str] = {}
+    for header, column in zip(_original_headers(raw.columns), raw.columns):
+        source.setdefault(aliases.get(header.strip(), header_to_name(header)), column)
+    cols = []
+    for field in schema.fields:
+        if field.name in source:
+            quoted = "`" + source[field.name].replace("`", "``") + "`"
+            cols.append(F.col(quoted).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
     """Read list pages landed as JSON documents, one page per file.
 
