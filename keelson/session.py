@@ -8,19 +8,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "keelson") -> SparkSession:
     """A session with the settings the jobs are written for.
 
-    AQE stays on so that shuffle partitions coalesce and skewed join
-    partitions split at run time; the UI stays off.
+    Adaptive execution stays on: shuffle partitions coalesce to their
+    advisory size, and skewed join partitions split at run time.  The
+    vessel-detail joins follow one another on the same key without a
+    shuffle in between, where a skewed partition could not be split, so
+    skew handling may add a shuffle before a later join when (and only when)
+    it finds a skewed key.  ``shuffle_partitions`` sets the initial number
+    of shuffle partitions; on a cluster leave it large (the default 200 or
+    more) and let coalescing size the stages.  The UI stays off.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
