@@ -213,14 +213,24 @@ def manager_analytics_of(rows: DataFrame) -> DataFrame:
 
 # Wide analytics table --------------------------------------------------------
 
-def category_values(rows: DataFrame, category: str) -> list[str]:
+# Most distinct values of one category that become wide-table columns.
+MAX_CATEGORY_COLUMNS = 10_000
+
+
+def category_values(rows: DataFrame, category: str,
+                    max_values: int = MAX_CATEGORY_COLUMNS) -> list[str]:
     """Distinct non-null values of a category over the grouped rows, by code point.
 
     This is schema discovery for the wide table: the result has one entry
-    per category, never one per row.
+    per category, never one per row.  At most ``max_values + 1`` values are
+    fetched; more than ``max_values`` is an error rather than a table with
+    that many columns (the long cross-tabs have no such limit).
     """
     vals = (_grouped(rows).filter(F.col(category).isNotNull())
-            .select(category).distinct().collect())
+            .select(category).distinct().limit(max_values + 1).collect())
+    if len(vals) > max_values:
+        raise ValueError(f"{category} has more than {max_values} distinct values; "
+                         "use the long cross-tab instead of the wide table")
     return sorted(r[0] for r in vals)
 
 

@@ -152,3 +152,14 @@ def test_expand_rows_gives_exact_copy_counts(spark):
     got = {r["k"]: r["n"] for r in expand_rows(df, "w").groupBy("k").count()
            .withColumnRenamed("count", "n").collect()}
     assert got == dict(enumerate(weights))
+
+
+def test_wide_table_category_bound(spark):
+    from keelson.plans.sheets import OUTPUT_NAMES, category_values
+
+    rows = spark.createDataFrame(
+        [tuple(f"v{i}" if o == "classgroup" else "x" for o in OUTPUT_NAMES) for i in range(5)],
+        ", ".join(f"{o} string" for o in OUTPUT_NAMES))
+    assert category_values(rows, "classgroup", max_values=5) == [f"v{i}" for i in range(5)]
+    with pytest.raises(ValueError):
+        category_values(rows, "classgroup", max_values=4)
