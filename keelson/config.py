@@ -95,6 +95,12 @@ SHEET_COLUMNS = (
     ("comments", "comments"),
 )
 
+# Imported columns that the analytics strip of edge white space before
+# grouping, when the table has them (tables loaded by other tools may not be
+# cleaned).
+ANALYTICS_STRIPPED_COLUMNS = ("technical_manager", "ship_type_profile_main", "classgroup",
+                              "approx_enrol_fee_gbp")
+
 # Grain of the sheet analytics and the unique key of the keyed import.
 SHEET_GROUP_COLUMNS = ("technical_manager", "tech_manager_domicile", "lr_region")
 SHEET_UNIQUE_KEY = ("lr_region", "tech_manager_domicile", "technical_manager")

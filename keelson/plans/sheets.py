@@ -21,12 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.config import MAIN_SHEET, SHEET_COLUMNS, SHEET_GROUP_COLUMNS, SHEET_UNIQUE_KEY
+from keelson.config import (
+    ANALYTICS_STRIPPED_COLUMNS,
+    MAIN_SHEET,
+    SHEET_COLUMNS,
+    SHEET_GROUP_COLUMNS,
+    SHEET_UNIQUE_KEY,
+)
 from keelson.functions import (
     collapse_whitespace,
     is_decimal_text,
     is_integer_text,
     normalize_header,
+    strip_edges,
     text_to_double,
 )
 from keelson.operators.keyed import append_new_keys, first_per_key, read_if_exists
@@ -154,6 +161,10 @@ def fee_values_of(rows: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
+    """Analytics input: key and category columns stripped, rows with a full group key."""
+    stripped = {c: strip_edges(c) for c in ANALYTICS_STRIPPED_COLUMNS if c in rows.columns}
+    if stripped:
+        rows = rows.withColumns(stripped)
     cond = F.lit(True)
     for c in SG:
         cond = cond & F.col(c).isNotNull()

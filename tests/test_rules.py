@@ -163,3 +163,21 @@ def test_wide_table_category_bound(spark):
     assert category_values(rows, "classgroup", max_values=5) == [f"v{i}" for i in range(5)]
     with pytest.raises(ValueError):
         category_values(rows, "classgroup", max_values=4)
+
+
+def test_analytics_strip_unclean_keys_and_categories(spark):
+    from keelson.plans.sheets import OUTPUT_NAMES, crosstab_long, fee_stats_of
+
+    def row(manager, ship_type, fee):
+        values = {"technical_manager": manager, "tech_manager_domicile": "UK", "lr_region": "EU",
+                  "ship_type_profile_main": ship_type, "approx_enrol_fee_gbp": fee}
+        return tuple(values.get(o, "x") for o in OUTPUT_NAMES)
+
+    rows = spark.createDataFrame(
+        [row(" A", "Tanker ", "100"), row("A ", "Tanker", " 50 "), row("A", "\tGas", None)],
+        ", ".join(f"{o} string" for o in OUTPUT_NAMES))
+    tab = {(r["technical_manager"], r["category"]): r["vessels"]
+           for r in crosstab_long(rows, "ship_type_profile_main").collect()}
+    assert tab == {("A", "Tanker"): 2, ("A", "Gas"): 1}
+    stats = fee_stats_of(rows).collect()
+    assert [(r["technical_manager"], r["rows"], r["total_fee"]) for r in stats] == [("A", 3, 150.0)]
