@@ -242,9 +242,20 @@ def vessel_source_matches_of(fleet: DataFrame, registry: DataFrame, cases: DataF
     ``detail_rows`` follows from per-key counts alone (the detail is a
     product per key), so it is exact without building the detail.
     """
-    types = broadcast_if_small(ship_types.select("type_detail"))
-    areas = broadcast_if_small(regions.select(F.col("country").alias("manager_country")))
-    reg = registry.withColumn("imo_key", canonical_key("imo_no"))
+    # Each registry row meets as many type-map and region rows as share its
+    # type detail and country; counting those once per lookup value lets one
+    # registry aggregate give all four registry counts.
+    types = broadcast_if_small(ship_types.groupBy("type_detail").agg(F.count(F.lit(1)).alias("_tn")))
+    areas = broadcast_if_small(regions.groupBy(F.col("country").alias("manager_country"))
+                               .agg(F.count(F.lit(1)).alias("_an")))
+    zero = F.lit(0).cast("long")
+    reg = (registry.withColumn("imo_key", canonical_key("imo_no"))
+           .join(types, "type_detail", "left").join(areas, "manager_country", "left")
+           .groupBy("imo_key")
+           .agg(F.count(F.lit(1)).alias("registry_rows"),
+                F.sum(F.coalesce(F.col("_tn"), zero)).alias("_typed"),
+                F.sum(F.coalesce(F.col("_an"), zero)).alias("_areas"),
+                F.count_if(F.col("glimo").isNotNull()).alias("_grouped")))
 
     def per_key(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("imo_key").agg(F.count(F.lit(1)).alias(name))
@@ -252,17 +263,13 @@ def vessel_source_matches_of(fleet: DataFrame, registry: DataFrame, cases: DataF
     fl = per_key(fleet.withColumn("imo_key", canonical_key("lr_no"))
                  .filter(F.col("imo_key").isNotNull()), "fleet_rows")
     out = (
-        fl.join(per_key(reg, "registry_rows"), "imo_key", "left")
+        fl.join(reg, "imo_key", "left")
         .join(per_key(cases.withColumn("imo_key", canonical_key("imo_no")), "case_rows"),
               "imo_key", "left")
         .join(per_key(models.withColumn("imo_key", canonical_key("lr_no")), "model_rows"),
               "imo_key", "left")
-        .join(per_key(reg.join(types, "type_detail", "inner"), "_typed"), "imo_key", "left")
-        .join(per_key(reg.join(areas, "manager_country", "inner"), "_areas"), "imo_key", "left")
-        .join(per_key(reg.filter(F.col("glimo").isNotNull()), "_grouped"), "imo_key", "left")
     )
-    z = F.lit(0).cast("long")
-    counts = {c: F.coalesce(F.col(c), z) for c in
+    counts = {c: F.coalesce(F.col(c), zero) for c in
               ["registry_rows", "case_rows", "model_rows", "_typed", "_areas", "_grouped"]}
     out = out.withColumns(counts)
     detail_rows = (F.col("fleet_rows") * F.col("_typed") * F.col("case_rows") * F.col("_areas")
