@@ -11,6 +11,13 @@ stopped query restarted on the same checkpoint resumes where it stopped,
 and a page landing twice adds its items once.
 
 The de-duplication state holds one key per distinct page, not per item.
+Without a watermark it keeps every page key for the life of the query;
+with ``dedup_watermark`` (a delay on ``fetched_at``) a key is dropped once
+the stream's event time has moved that far past it, which bounds the state
+of a long-running stream at the price of treating a page that lands again
+after the delay as new.  Large state belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), set on the session
+before the first start of a query.
 """
 
 from __future__ import annotations
@@ -23,21 +30,28 @@ from keelson.schemas import LIST_PAGES
 
 
 def list_item_stream(spark: SparkSession, landing_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     dedup_watermark: str | None = None) -> DataFrame:
     """Streaming items of the pages landing in ``landing_dir``."""
     reader = spark.readStream.schema(LIST_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    pages = reader.parquet(landing_dir).dropDuplicates(["export_id", "page_no"])
+    pages = reader.parquet(landing_dir)
+    key = ["export_id", "page_no"]
+    if dedup_watermark:
+        pages = pages.withWatermark("fetched_at", dedup_watermark).dropDuplicatesWithinWatermark(key)
+    else:
+        pages = pages.dropDuplicates(key)
     return page_items(pages).select(*ITEM_COLUMNS)
 
 
 def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, *,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
-                      processing_time: str = "30 seconds") -> StreamingQuery:
+                      processing_time: str = "30 seconds",
+                      dedup_watermark: str | None = None) -> StreamingQuery:
     """Start the unpacking query; ``available_now`` drains what has landed, then stops."""
     writer = (
-        list_item_stream(spark, landing_dir, max_files_per_trigger).writeStream
+        list_item_stream(spark, landing_dir, max_files_per_trigger, dedup_watermark).writeStream
         .format("parquet").outputMode("append")
         .option("path", sink_dir).option("checkpointLocation", checkpoint)
     )
@@ -47,10 +61,12 @@ def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 
 def drain_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+                      max_files_per_trigger: int | None = None,
+                      dedup_watermark: str | None = None) -> None:
     """Process everything landed so far and stop (one resumable run)."""
     q = start_list_stream(spark, landing_dir, sink_dir, checkpoint,
-                          max_files_per_trigger=max_files_per_trigger)
+                          max_files_per_trigger=max_files_per_trigger,
+                          dedup_watermark=dedup_watermark)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -193,3 +193,15 @@ def test_list_export_job_round_trip_and_empty_input(spark, scratch):
     empty_out = os.path.join(scratch, "list_export_empty")
     list_export_job(spark, pages.filter(F.col("value").isNull()), empty_out)
     assert not os.path.exists(empty_out)
+
+
+def test_stream_with_dedup_watermark_keeps_each_page_once(spark, scratch):
+    pages = _pages(spark)
+    landing, sink, ckpt = (os.path.join(scratch, d) for d in ("landing", "sink", "ckpt"))
+    pages.write.mode("append").parquet(landing)
+    pages.filter(F.col("export_id") == "e1").write.mode("append").parquet(landing)
+    drain_list_stream(spark, landing, sink, ckpt, max_files_per_trigger=1, dedup_watermark="7 days")
+    pages.filter(F.col("export_id") == "e2").write.mode("append").parquet(landing)
+    drain_list_stream(spark, landing, sink, ckpt, dedup_watermark="7 days")
+    assert spark_rows(read_list_stream_output(spark, sink)) == normalized(
+        tuple(r) for r in list_items_of(pages).collect())
