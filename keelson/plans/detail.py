@@ -60,7 +60,7 @@ REPEAT_CHUNK = 4096
 
 
 def expand_rows(df: DataFrame, weight: str) -> DataFrame:
-    """Each row of ``df`` repeated ``weight`` times (a long count, at least 1).
+    """Each row of ``df`` repeated ``weight`` times (a long count; 0 or null gives no row).
 
     The expansion is two generators: first one row per chunk of at most
     ``REPEAT_CHUNK`` copies, then the copies of that chunk.  No generated
@@ -69,8 +69,8 @@ def expand_rows(df: DataFrame, weight: str) -> DataFrame:
     """
     w = F.col(weight).cast("long")
     chunk = F.lit(REPEAT_CHUNK).cast("long")
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                          F.floor((w - 1) / chunk))))
+    chunk_ids = F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))
+    chunks = df.withColumn("_chunk", F.explode(F.when(w >= 1, chunk_ids)))
     in_chunk = F.least(chunk, w - F.col("_chunk") * chunk).cast("int")
     return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,8 +152,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
             return spark.read.jdbc(url, table, properties=props)
         lower_bound = lo if lower_bound is None else lower_bound
         upper_bound = hi if upper_bound is None else upper_bound
-    if isinstance(lower_bound, (int, float)):
-        # Spark needs lower < upper; one distinct value is still one stride.
+    if isinstance(lower_bound, (int, float, Decimal)):
+        # Strides are whole numbers, and Spark needs lower < upper; one
+        # distinct value is still one stride.
+        lower_bound, upper_bound = math.floor(lower_bound), math.ceil(upper_bound)
         upper_bound = max(upper_bound, lower_bound + 1)
     else:
         # Date and timestamp bounds travel as their ISO text.
