@@ -126,8 +126,12 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
             name = os.path.basename(path.rstrip("/"))
-            for cells in decode_workbook(name, bytes(content)):
-                yield pd.DataFrame(cells, columns=CELL_COLUMNS)
+            try:
+                for cells in decode_workbook(name, bytes(content)):
+                    yield pd.DataFrame(cells, columns=CELL_COLUMNS)
+            except (zipfile.BadZipFile, KeyError, IndexError, ValueError,
+                    ElementTree.ParseError) as err:
+                raise ValueError(f"{path} is not a readable .xlsx workbook: {err}") from err
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:

@@ -119,3 +119,15 @@ def test_stored_cells_round_trip_through_xlsx(spark, scratch, sf_small):
         ordered = dict(sorted(sheets.items(), key=lambda kv: kv[0] != "Fleet detail 2025-07"))
         write_xlsx(os.path.join(folder, name), ordered, inline_every=3)
     assert spark_rows(read_workbooks(spark, folder)) == spark_rows(cells)
+
+
+def test_unreadable_workbook_names_the_file(spark, scratch):
+    import pytest
+
+    folder = os.path.join(scratch, "bad")
+    os.makedirs(folder)
+    # Made-up corrupt file: not a zip archive at all.
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
+        f.write(b"not a workbook")
+    with pytest.raises(Exception, match="broken.xlsx is not a readable .xlsx workbook"):
+        read_workbooks(spark, folder).collect()
