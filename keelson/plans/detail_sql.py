@@ -115,3 +115,65 @@ def _detail_read_back() -> str:
 # A CSV round trip returns every row unchanged, except that an empty string
 # comes back as null.
 DETAIL_CSV_EXPORT_SQL = _detail_read_back()
+
+VESSEL_DETAIL_INTENDED_SQL = f"""
+WITH {RATE_CARD_CTE},
+rd AS (SELECT DISTINCT * FROM ship_registry),
+grouped AS (
+  SELECT *,
+    CASE WHEN n = 1 THEN 'Lead'
+         WHEN n = 2 THEN CASE WHEN dob = mn THEN 'Lead' ELSE 'Sister' END
+         ELSE CASE WHEN dob = mx THEN 'Sister' ELSE 'Lead' END END AS role
+  FROM (SELECT *, count(*) OVER w AS n, min(dob) OVER w AS mn, max(dob) OVER w AS mx
+        FROM rd WHERE glimo IS NOT NULL WINDOW w AS (PARTITION BY glimo))
+),
+reg AS (
+  SELECT * EXCLUDE (n, mn, mx) FROM grouped
+  UNION ALL
+  SELECT *, CAST(NULL AS VARCHAR) AS role FROM rd WHERE glimo IS NULL
+),
+areas AS (SELECT country, min(area) AS area FROM manager_regions GROUP BY country),
+r AS (
+  SELECT reg.*, {canon('reg.imo_no')} AS k, t.ship_type, a.area
+  FROM reg JOIN ship_type_map t ON t.type_detail = reg.type_detail
+  JOIN areas a ON a.country = reg.manager_country
+),
+f AS (SELECT *, {canon('lr_no')} AS k FROM fleet_list),
+c AS (SELECT {canon('imo_no')} AS k, max(note_flag) AS note_flag, max(eco_flag) AS eco_flag
+      FROM case_summary GROUP BY 1),
+m AS (SELECT DISTINCT {canon('lr_no')} AS k, true AS on_models FROM model_list),
+fg AS (
+  SELECT glimo, count(*) AS fleet_sisters FROM (
+    SELECT DISTINCT fk.k, rr.glimo
+    FROM (SELECT DISTINCT k FROM f) fk
+    JOIN (SELECT DISTINCT {canon('imo_no')} AS k, glimo FROM reg WHERE glimo IS NOT NULL) rr
+      ON rr.k IS NOT DISTINCT FROM fk.k)
+  GROUP BY glimo
+),
+joined AS (
+  SELECT r.manager, r.manager_country, r.area, f.client_name, f.ship_name, r.ship_type,
+    r.type_detail, r.k AS imo_no, r.class1, r.class2, r.gb_owner, r.gbo_country,
+    r.lbp, r.gt, r.dwt, r.ship_status, r.dob, r.cob, r.ship_builder, r.yard_no,
+    r.built_to_lr_class, c.note_flag, c.eco_flag, r.ssd, r.glimo,
+    f.contract_signed_date, f.status,
+    CASE WHEN m.on_models THEN 'Y' ELSE 'N' END AS transfer,
+    CASE WHEN coalesce(fg.fleet_sisters, 0) >= 2 THEN 'Y' ELSE 'N' END AS sers_sister,
+    r.role
+  FROM f
+  JOIN r ON r.k IS NOT DISTINCT FROM f.k
+  JOIN c ON c.k IS NOT DISTINCT FROM f.k
+  LEFT JOIN m ON m.k IS NOT DISTINCT FROM f.k
+  LEFT JOIN fg ON fg.glimo = r.glimo
+),
+typed AS (
+  SELECT *, CASE WHEN status IS NOT NULL AND status <> '' THEN status
+                 WHEN transfer = 'Y' THEN 'transfer'
+                 WHEN sers_sister = 'Y' THEN 'sers_sister'
+                 ELSE role END AS enrol_type
+  FROM joined
+)
+SELECT typed.*, CAST(coalesce(a.fee, b.fee, 0) AS BIGINT) AS enrol_fee
+FROM typed
+LEFT JOIN card a ON a.card_key = typed.enrol_type
+LEFT JOIN card b ON b.card_key = typed.ship_type
+"""

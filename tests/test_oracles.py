@@ -32,6 +32,7 @@ CASES = [
     (pricing.stale_fee_rows, registry_sql.STALE_FEE_ROWS_SQL),
     (report.detail_csv_export, detail_sql.DETAIL_CSV_EXPORT_SQL),
     (detail.vessel_detail, detail_sql.VESSEL_DETAIL_SQL),
+    (detail.vessel_detail_intended, detail_sql.VESSEL_DETAIL_INTENDED_SQL),
     (report.fleet_manager_report, detail_sql.FLEET_MANAGER_REPORT_SQL),
     (detail.canonical_imo_keys, detail_sql.CANONICAL_IMO_KEYS_SQL),
     (detail.fleet_unmatched_vessels, detail_sql.FLEET_UNMATCHED_VESSELS_SQL),
