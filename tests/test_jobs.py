@@ -205,3 +205,21 @@ def test_stream_with_dedup_watermark_keeps_each_page_once(spark, scratch):
     drain_list_stream(spark, landing, sink, ckpt, dedup_watermark="7 days")
     assert spark_rows(read_list_stream_output(spark, sink)) == normalized(
         tuple(r) for r in list_items_of(pages).collect())
+
+
+def test_flat_export_matches_items_on_real_pages(spark, sf_small, odd_dir):
+    from keelson.plans.lists import list_export, list_items
+
+    for root in (sf_small, odd_dir):
+        # Key order is read as an array: a collected map comes back as a dict
+        # whose key order is not the map's.
+        items = list_items(spark, root).withColumn("keys", F.map_keys("fields")).collect()
+        first = min(items, key=lambda r: (r["export_id"], r["page_no"], r["position"]))
+        head = list(first["keys"])
+        names = sorted({k for r in items for k in r["fields"]} - set(head))
+        fields = head + names
+        flat = list_export(spark, root)
+        assert flat.columns == ["export_id", "id", *fields]
+        want = normalized((r["export_id"], r["id"], *[r["fields"].get(k) for k in fields])
+                          for r in items)
+        assert spark_rows(flat) == want
