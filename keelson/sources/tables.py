@@ -111,11 +111,13 @@ def read_headed_csv(spark: SparkSession, path: str, schema,
 
 
 def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read list pages landed as JSON documents, one page per file.
+    """Read list pages landed as JSON bodies into the page table's columns.
 
-    Each file holds the page body ``{"value": [...], "@odata.nextLink": ...}``;
-    the export id, page number and fetch time come from the landing job's
-    file layout and are not part of this reader.
+    The landing layout is ``<path>/export_id=<run>/page_no=<n>/<file>.json``,
+    one page body ``{"value": [...], "@odata.nextLink": ...}`` per file.  The
+    run and page number come from the folder names, the fetch time is the
+    file's modification time, and a body without ``value`` (a failed page)
+    has null items.  Files are read in parallel like any JSON source.
     """
     from pyspark.sql import types as T
 
@@ -124,43 +126,12 @@ def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([
         T.StructField("value", T.ArrayType(LIST_ITEM, True), True),
         T.StructField("@odata.nextLink", T.StringType(), True),
+        T.StructField("export_id", T.StringType(), True),
+        T.StructField("page_no", T.LongType(), True),
     ])
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None, *,
-                    partition_column: str | None = None, num_partitions: int | None = None,
-                    lower_bound: int | None = None, upper_bound: int | None = None) -> DataFrame:
-    """Read a whole SQL table over JDBC, split into parallel range reads.
-
-    With ``partition_column`` (a numeric or date column) the table is read
-    by ``num_partitions`` tasks, each selecting one stride of that column;
-    rows outside the bounds still land in the first or last stride, so no
-    row is lost when the bounds are stale.  Missing bounds are taken from
-    one ``MIN``/``MAX`` query that the database answers.  Without a
-    partition column the table is one task, which suits only small tables.
-    Filters and column selections on the result are pushed into the SQL.
-    """
-    props = dict(properties or {})
-    if partition_column is None:
-        return spark.read.jdbc(url, table, properties=props)
-    if lower_bound is None or upper_bound is None:
-        bounds_query = (f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                        f"FROM {table}) bounds")
-        lo, hi = spark.read.jdbc(url, bounds_query, properties=props).first()
-        if lo is None:
-            return spark.read.jdbc(url, table, properties=props)
-        lower_bound = lo if lower_bound is None else lower_bound
-        upper_bound = hi if upper_bound is None else upper_bound
-    if isinstance(lower_bound, (int, float, Decimal)):
-        # Strides are whole numbers, and Spark needs lower < upper; one
-        # distinct value is still one stride.
-        lower_bound, upper_bound = math.floor(lower_bound), math.ceil(upper_bound)
-        upper_bound = max(upper_bound, lower_bound + 1)
-    else:
-        # Date and timestamp bounds travel as their ISO text.
-        lower_bound, upper_bound = str(lower_bound), str(upper_bound)
-    return spark.read.jdbc(
-        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
-        numPartitions=num_partitions or spark.sparkContext.defaultParallelism,
-        properties=props)
+    pages = spark.read.schema(schema).option("multiLine", True).json(path)
+    return pages.select(
+        "export_id", "page_no",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        "value", F.col("`@odata.nextLink`").alias("next_link"),
+    )

@@ -56,3 +56,46 @@ def test_read_headed_csv_maps_key_spellings_and_missing_columns(spark, scratch):
                    ("9000002", "Beta", "Open", None, None)]
     second = [(r["lr_no"], r["ship_name"]) for r in read_headed_csv(spark, b, FLEET_LIST).collect()]
     assert second == [("9000003", "Gamma")]
+
+
+def test_landed_json_pages_read_as_page_rows(spark, scratch):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from keelson.plans.lists import list_items_of
+    from keelson.schemas import LIST_PAGES
+    from keelson.sources.tables import read_list_pages_json
+
+    # Made-up list pages as a list API would return them, landed one file per page.
+    bodies = {
+        ("e1", 1): {"value": [{"id": "1", "fields": {"Title": "A", "LR_x0020_No": "5000001"}},
+                              {"id": "2", "fields": {"Title": "B"}}],
+                    "@odata.nextLink": "https://example.invalid/next"},
+        ("e1", 2): {"error": {"code": "429"}},
+        ("e2", 1): {"value": [{"id": "1", "fields": {"Title": "A2"}}]},
+    }
+    root = os.path.join(scratch, "pages")
+    times = {}
+    for n, ((run, page), body) in enumerate(bodies.items()):
+        folder = os.path.join(root, f"export_id={run}", f"page_no={page}")
+        path = _write(os.path.join(folder, "body.json"), json.dumps(body, indent=2))
+        stamp = dt.datetime(2024, 6, 1, 12, 0, n, tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+        times[(run, page)] = dt.datetime(2024, 6, 1, 12, 0, n)
+
+    pages = read_list_pages_json(spark, root)
+    assert pages.columns == LIST_PAGES.fieldNames()
+    got = {(r["export_id"], r["page_no"]): (r["fetched_at"], r["value"] is None, r["next_link"])
+           for r in pages.collect()}
+    assert got == {
+        ("e1", 1): (times[("e1", 1)], False, "https://example.invalid/next"),
+        ("e1", 2): (times[("e1", 2)], True, None),
+        ("e2", 1): (times[("e2", 1)], False, None),
+    }
+    items = {(r["export_id"], r["page_no"], r["position"]): (r["id"], r["fields"])
+             for r in list_items_of(pages).collect()}
+    assert items == {("e1", 1, 1): ("1", {"Title": "A", "LR_No": "5000001"}),
+                     ("e1", 1, 2): ("2", {"Title": "B"}),
+                     ("e2", 1, 1): ("1", {"Title": "A2"})}
+    assert pages.filter(F.col("page_no") == 2).count() == 1
