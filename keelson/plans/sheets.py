@@ -37,7 +37,7 @@ from keelson.functions import (
     text_to_double,
 )
 from keelson.operators.keyed import append_new_keys, first_per_key, read_if_exists
-from keelson.operators.lookup import broadcast_if_small
+from keelson.operators.lookup import broadcast_if_small, is_small
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
 
@@ -97,10 +97,13 @@ def import_rows(cells: DataFrame, sheet: str = MAIN_SHEET) -> DataFrame:
     """
     m = main_sheet(cells, sheet)
     headers = headers_of(cells, sheet)
-    names = broadcast_if_small(headers.select("workbook", "col_no", "name"))
-    present = broadcast_if_small(
-        headers.groupBy("workbook").agg(*[
-            F.bool_or(F.col("name") == h).alias(f"_has_{i}") for i, h in enumerate(HEADER_NAMES)]))
+    names = headers.select("workbook", "col_no", "name")
+    present = headers.groupBy("workbook").agg(*[
+        F.bool_or(F.col("name") == h).alias(f"_has_{i}") for i, h in enumerate(HEADER_NAMES)])
+    # One check covers both: a workbook has at least one header cell, so
+    # ``present`` never has more rows than ``names``.
+    if is_small(names):
+        names, present = F.broadcast(names), F.broadcast(present)
 
     data = m.filter(F.col("row_no") >= 2).join(names, ["workbook", "col_no"], "left")
     wide = data.groupBy("workbook", "row_no").agg(*[
