@@ -220,6 +220,27 @@ def manager_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return manager_summary_job(spark, _detail(spark, sf_dir), run_dir(spark, "manager_summary"))
 
 
+def manager_summary_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manager summary as its headed CSV reads back: display names, report order.
+
+    Runs the summary job over the saved detail and reads the written CSV with
+    the summary's column types under the report's display names, so the
+    display header and every value survive the file round trip.
+    """
+    from pyspark.sql import types as T
+
+    from keelson.config import SUMMARY_DISPLAY_NAMES
+    from keelson.session import run_dir
+    from keelson.sources.sinks import read_csv_back
+
+    out_dir = run_dir(spark, "manager_summary_csv")
+    written = manager_summary_job(spark, _detail(spark, sf_dir), out_dir)
+    types = dict((f.name, f.dataType) for f in written.schema.fields)
+    schema = T.StructType([T.StructField(label, types[name], True)
+                           for name, label in SUMMARY_DISPLAY_NAMES])
+    return read_csv_back(spark, f"{out_dir}/manager_summary_csv", schema)
+
+
 def manager_summary_intended(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The manager summary with the four literal rules switched to their intent."""
     return summary_metrics(_detail(spark, sf_dir), weight_duplicates=False, trim_yacht=True,

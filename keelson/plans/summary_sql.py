@@ -212,3 +212,13 @@ FROM detail_export
 WHERE class1 IS NULL OR class1 NOT IN ({", ".join(_lit(c) for c in REPORT_CLASSES)})
 GROUP BY class1
 """
+
+
+def _display_sql() -> str:
+    from keelson.config import SUMMARY_DISPLAY_NAMES
+
+    cols = ", ".join(f'{name} AS "{label}"' for name, label in SUMMARY_DISPLAY_NAMES)
+    return f"SELECT {cols} FROM ({MANAGER_SUMMARY_SQL})"
+
+
+MANAGER_SUMMARY_CSV_SQL = _display_sql()

@@ -12,6 +12,7 @@ from oracle import assert_same, duck
 
 CASES = [
     (summary.manager_summary, summary_sql.MANAGER_SUMMARY_SQL),
+    (summary.manager_summary_csv, summary_sql.MANAGER_SUMMARY_CSV_SQL),
     (summary.manager_summary_intended, summary_sql.MANAGER_SUMMARY_INTENDED_SQL),
     (summary.manager_fleet_counts, summary_sql.MANAGER_FLEET_COUNTS_SQL),
     (summary.ship_type_counts, summary_sql.SHIP_TYPE_COUNTS_SQL),
