@@ -99,3 +99,15 @@ def test_landed_json_pages_read_as_page_rows(spark, scratch):
                      ("e1", 1, 2): ("2", {"Title": "B"}),
                      ("e2", 1, 1): ("1", {"Title": "A2"})}
     assert pages.filter(F.col("page_no") == 2).count() == 1
+
+
+def test_jdbc_reader_goes_to_spark_jdbc(spark):
+    import pytest
+
+    from keelson.sources.tables import read_jdbc_table
+
+    # No database runs here; an unknown URL shows the read reaches Spark's JDBC source.
+    with pytest.raises(Exception, match="(?i)driver"):
+        read_jdbc_table(spark, "jdbc:none-such:nowhere", "fleet_detail")
+    with pytest.raises(Exception, match="(?i)driver"):
+        read_jdbc_table(spark, "jdbc:none-such:nowhere", "fleet_detail", partition_column="row_no")
