@@ -110,33 +110,42 @@ def read_headed_csv(spark: SparkSession, path: str, schema,
     return raw.select(*cols)
 
 
-def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read list pages landed as JSON bodies into the page table's columns.
-
-    The landing layout is ``<path>/export_id=<run>/page_no=<n>/<file>.json``,
-    one page body ``{"value": [...], "@odata.nextLink": ...}`` per file.  The
-    run and page number come from the folder names, the fetch time is the
-    file's modification time, and a body without ``value`` (a failed page)
-    has null items.  Files are read in parallel like any JSON source.
-    """
+def landed_page_json_schema():
+    """Schema of a landed JSON page body, with the run and page taken from its folders."""
     from pyspark.sql import types as T
 
     from keelson.schemas import LIST_ITEM
 
-    schema = T.StructType([
+    return T.StructType([
         T.StructField("value", T.ArrayType(LIST_ITEM, True), True),
         T.StructField("@odata.nextLink", T.StringType(), True),
         T.StructField("export_id", T.StringType(), True),
         T.StructField("page_no", T.LongType(), True),
     ])
-    pages = spark.read.schema(schema).option("multiLine", True).json(path)
-    return pages.select(
+
+
+def pages_from_landed_json(bodies: DataFrame) -> DataFrame:
+    """Landed page bodies (batch or stream) as page rows; the file time is the fetch time."""
+    return bodies.select(
         "export_id", "page_no",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         "value", F.col("`@odata.nextLink`").alias("next_link"),
     )
 
 
+def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read list pages landed as JSON bodies into the page table's columns.
+
+    The landing layout is ``<path>/export_id=<run>/page_no=<n>/<file>.json``,
+    one page body ``{"value": [...], "@odata.nextLink": ...}`` per file.  The
+    run and page number come from the folder names, the fetch time is the
+    file's modification time, and a body without ``value`` (a failed page)
+    has null items.  Files are read in parallel like any JSON source.
+    """
+    bodies = spark.read.schema(landed_page_json_schema()).option("multiLine", True).json(path)
+    return pages_from_landed_json(bodies)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None, *,
                     partition_column: str | None = None, num_partitions: int | None = None,
                     lower_bound: int | None = None, upper_bound: int | None = None) -> DataFrame:

@@ -27,16 +27,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.plans.lists import ITEM_COLUMNS, page_items
 from keelson.schemas import LIST_PAGES
+from keelson.sources.tables import landed_page_json_schema, pages_from_landed_json
 
 
 def list_item_stream(spark: SparkSession, landing_dir: str,
                      max_files_per_trigger: int | None = None,
-                     dedup_watermark: str | None = None) -> DataFrame:
-    """Streaming items of the pages landing in ``landing_dir``."""
-    reader = spark.readStream.schema(LIST_PAGES)
+                     dedup_watermark: str | None = None,
+                     landed_format: str = "parquet") -> DataFrame:
+    """Streaming items of the pages landing in ``landing_dir``.
+
+    ``landed_format`` is 'parquet' for page rows, or 'json' for raw page
+    bodies landed as ``export_id=<run>/page_no=<n>/*.json`` (the batch
+    reader's layout; the file time is the fetch time).
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    pages = reader.parquet(landing_dir)
+    if landed_format == "json":
+        bodies = reader.schema(landed_page_json_schema()).option("multiLine", True).json(landing_dir)
+        pages = pages_from_landed_json(bodies)
+    elif landed_format == "parquet":
+        pages = reader.schema(LIST_PAGES).parquet(landing_dir)
+    else:
+        raise ValueError(f"landed pages are 'parquet' or 'json', not {landed_format!r}")
     key = ["export_id", "page_no"]
     if dedup_watermark:
         pages = pages.withWatermark("fetched_at", dedup_watermark).dropDuplicatesWithinWatermark(key)
@@ -48,10 +61,12 @@ def list_item_stream(spark: SparkSession, landing_dir: str,
 def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, *,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       processing_time: str = "30 seconds",
-                      dedup_watermark: str | None = None) -> StreamingQuery:
+                      dedup_watermark: str | None = None,
+                      landed_format: str = "parquet") -> StreamingQuery:
     """Start the unpacking query; ``available_now`` drains what has landed, then stops."""
     writer = (
-        list_item_stream(spark, landing_dir, max_files_per_trigger, dedup_watermark).writeStream
+        list_item_stream(spark, landing_dir, max_files_per_trigger, dedup_watermark,
+                         landed_format).writeStream
         .format("parquet").outputMode("append")
         .option("path", sink_dir).option("checkpointLocation", checkpoint)
     )
@@ -62,11 +77,12 @@ def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 def drain_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      dedup_watermark: str | None = None) -> None:
+                      dedup_watermark: str | None = None,
+                      landed_format: str = "parquet") -> None:
     """Process everything landed so far and stop (one resumable run)."""
     q = start_list_stream(spark, landing_dir, sink_dir, checkpoint,
                           max_files_per_trigger=max_files_per_trigger,
-                          dedup_watermark=dedup_watermark)
+                          dedup_watermark=dedup_watermark, landed_format=landed_format)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

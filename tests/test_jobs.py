@@ -223,3 +223,29 @@ def test_flat_export_matches_items_on_real_pages(spark, sf_small, odd_dir):
         want = normalized((r["export_id"], r["id"], *[r["fields"].get(k) for k in fields])
                           for r in items)
         assert spark_rows(flat) == want
+
+
+def test_stream_of_landed_json_bodies_matches_batch_read(spark, scratch):
+    import json
+
+    from keelson.sources.tables import read_list_pages_json
+
+    # Made-up page bodies in the landing layout; page 2 of e1 failed.
+    bodies = {("e1", 1): {"value": [{"id": "1", "fields": {"Title": "A"}},
+                                    {"id": "2", "fields": {"Title": "B", "Edit": "e"}}],
+                          "@odata.nextLink": "next"},
+              ("e1", 2): {"error": "throttled"},
+              ("e2", 1): {"value": [{"id": "1", "fields": {"Title": "A2"}}]}}
+    landing = os.path.join(scratch, "landing")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    for i, ((run, page), body) in enumerate(bodies.items()):
+        folder = os.path.join(landing, f"export_id={run}", f"page_no={page}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "body.json"), "w") as f:
+            json.dump(body, f)
+        if i == 0:
+            drain_list_stream(spark, landing, sink, ckpt, landed_format="json")
+    drain_list_stream(spark, landing, sink, ckpt, landed_format="json")
+    want = normalized(tuple(r) for r in list_items_of(read_list_pages_json(spark, landing)).collect())
+    assert spark_rows(read_list_stream_output(spark, sink)) == want
+    assert len(want) == 3
