@@ -18,6 +18,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 @pytest.mark.parametrize("query", [
     summary.manager_summary, detail.vessel_detail, registry.lead_sister_roles,
     sheets.sheet_type_profile, sheets.manager_analytics, lists.list_items, lists.list_export_audit,
+    lists.list_export_changes, registry.sister_fleet_coverage, detail.vessel_source_matches,
 ])
 def test_no_python_in_plans(spark, sf_small, query):
     plan = _plan(query(spark, sf_small))
@@ -47,3 +48,9 @@ def test_summary_shuffles_once_per_stage(spark, sf_small):
     # aggregate each shuffle once; no exchange moves unaggregated rows twice.
     plan = _plan(summary.manager_summary(spark, sf_small))
     assert plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_coverage_reads_only_key_columns(spark, sf_small):
+    plan = _plan(registry.sister_fleet_coverage(spark, sf_small))
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.split("\n") if "ReadSchema: " in line]
+    assert schemas and all("manager" not in s and "ship_name" not in s for s in schemas), schemas
