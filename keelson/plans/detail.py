@@ -30,6 +30,7 @@ from keelson.operators.lookup import broadcast_if_small
 from keelson.operators.sisters import with_optional_roles, with_roles
 from keelson.schemas import VESSEL_DETAIL
 from keelson.session import run_dir
+from keelson.sources.sinks import write_mode
 from keelson.sources.tables import read_table
 
 DETAIL_ORDER = [name for name, _ in DETAIL_COLUMNS]
@@ -123,8 +124,11 @@ def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in SOURCES}
 
 
-def vessel_detail_job(spark: SparkSession, sources_root: str, out_path: str) -> DataFrame:
-    """Build the detail from the six sources and write it, replacing earlier output.
+def vessel_detail_job(spark: SparkSession, sources_root: str, out_path: str,
+                      replace: bool = False) -> DataFrame:
+    """Build the detail from the six sources and write it.
+
+    Existing output at ``out_path`` is an error unless ``replace`` is set.
 
     The table is Parquet in the 32-column report order; the returned
     DataFrame reads it back with the declared detail schema.
@@ -132,7 +136,7 @@ def vessel_detail_job(spark: SparkSession, sources_root: str, out_path: str) ->
     t = read_sources(spark, sources_root)
     detail = vessel_detail_of(t["fleet_list"], t["ship_registry"], t["case_summary"],
                               t["manager_regions"], t["model_list"], t["ship_type_map"])
-    detail.write.mode("overwrite").parquet(out_path)
+    detail.write.mode(write_mode(replace)).parquet(out_path)
     return spark.read.schema(VESSEL_DETAIL).parquet(out_path)
 
 

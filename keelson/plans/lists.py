@@ -252,17 +252,19 @@ def flat_export_of(items: DataFrame) -> DataFrame:
         F.try_element_at("fields", F.lit(k)).alias(k) for k in fields])
 
 
-def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str,
+                    replace: bool = False) -> DataFrame:
     """Write each export run as a headed CSV under ``out_dir/export_id=<run>``.
 
     Pages without any item write nothing, not even an empty folder.
+    Existing output at ``out_dir`` is an error unless ``replace`` is set.
     """
-    from keelson.sources.sinks import CSV_OPTIONS
+    from keelson.sources.sinks import CSV_OPTIONS, write_mode
 
     flat = flat_export_of(list_items_of(pages))
     if flat.isEmpty():
         return flat
-    flat.write.mode("overwrite").partitionBy("export_id").options(**CSV_OPTIONS).csv(out_dir)
+    flat.write.mode(write_mode(replace)).partitionBy("export_id").options(**CSV_OPTIONS).csv(out_dir)
     return flat
 
 

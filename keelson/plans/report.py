@@ -9,11 +9,12 @@ from keelson.plans.detail import read_sources, vessel_detail_of
 from keelson.plans.summary import manager_summary_job
 from keelson.schemas import VESSEL_DETAIL
 from keelson.session import run_dir
-from keelson.sources.sinks import read_csv_back, write_csv, write_table
+from keelson.sources.sinks import read_csv_back, write_csv, write_mode, write_table
 from keelson.sources.tables import read_table
 
 
-def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: str) -> DataFrame:
+def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: str,
+                             replace: bool = False) -> DataFrame:
     """Run detail and summary from the six sources; return the written summary.
 
     The detail is written as a Parquet table first.  That cuts the lineage
@@ -21,16 +22,17 @@ def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: st
     only summary tasks, and the summary reads the detail with its declared
     schema exactly as a separate run would.  The summary is written as
     Parquet and as a headed CSV with the report's display names, sorted by
-    manager, country and area; both replace earlier output.
+    manager, country and area.  Existing outputs under ``out_dir`` are an
+    error unless ``replace`` is set, which replaces them.
     """
     t = read_sources(spark, sources_root)
     detail = vessel_detail_of(t["fleet_list"], t["ship_registry"], t["case_summary"],
                               t["manager_regions"], t["model_list"], t["ship_type_map"])
     detail_path = f"{out_dir}/vessel_detail"
-    write_table(detail, detail_path)
+    write_table(detail, detail_path, mode=write_mode(replace))
     saved = spark.read.schema(VESSEL_DETAIL).parquet(detail_path)
 
-    return manager_summary_job(spark, saved, out_dir)
+    return manager_summary_job(spark, saved, out_dir, replace=replace)
 
 
 def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,10 +40,14 @@ def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fleet_manager_report_job(spark, sf_dir, run_dir(spark, "fleet_manager_report"))
 
 
-def detail_csv_export_job(spark: SparkSession, detail: DataFrame, path: str) -> DataFrame:
-    """Write the detail as headed CSV (report display names, 32-column order); read it back."""
+def detail_csv_export_job(spark: SparkSession, detail: DataFrame, path: str,
+                          replace: bool = False) -> DataFrame:
+    """Write the detail as headed CSV (report display names, 32-column order); read it back.
+
+    Existing output at ``path`` is an error unless ``replace`` is set.
+    """
     write_csv(detail.select(*[name for name, _ in DETAIL_COLUMNS]), path,
-              display_names=DETAIL_COLUMNS)
+              display_names=DETAIL_COLUMNS, replace=replace)
     return read_csv_back(spark, path, VESSEL_DETAIL)
 
 

@@ -421,9 +421,11 @@ def sheet_import_job(spark: SparkSession, cells: DataFrame, target: str, *,
          .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
     else:
         out.write.mode("append").parquet(target)
-        # The profiled SQL types travel with the table, for loading it into SQL.
+        # The profiled SQL types travel with the table, for loading it into
+        # SQL: each run appends its profile with its time; the latest applies.
         (spark.createDataFrame(profile, "column_name string, sql_type string")
-         .write.mode("overwrite").parquet(f"{target}_column_types"))
+         .withColumn("profiled_at", F.current_timestamp())
+         .write.mode("append").parquet(f"{target}_column_types"))
     return n
 
 
@@ -458,10 +460,12 @@ def sheet_import_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
                           table_path: str | None = None, jdbc_url: str | None = None,
                           jdbc_table: str | None = None,
-                          jdbc_properties: dict | None = None) -> DataFrame:
+                          jdbc_properties: dict | None = None,
+                          replace: bool = False) -> DataFrame:
     """Write the wide analytics table as a sorted, headed CSV and append it to a table.
 
-    The CSV replaces earlier output.  The table gets the typed wide rows:
+    An existing CSV at ``out_csv`` is an error unless ``replace`` is set,
+    which replaces it.  The table gets the typed wide rows:
     appended over JDBC (created with the declared SQL types) when
     ``jdbc_url`` is given, else appended to the Parquet table at
     ``table_path``.  Returns the typed wide rows.
@@ -473,7 +477,7 @@ def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
     wide = wide_analytics_of(rows, cols)
     typed = conform_to_sql_types(wide, cols)
     with case_sensitive_names(spark):
-        write_csv(wide, out_csv, sort_by=SG)
+        write_csv(wide, out_csv, sort_by=SG, replace=replace)
         if jdbc_url:
             (typed.write.mode("append").option("createTableColumnTypes", sql_column_types(cols))
              .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))

@@ -194,22 +194,24 @@ def _select(df: DataFrame, cols: list[str]) -> DataFrame:
 
 # Registered reports over the saved vessel detail ---------------------------
 
-def manager_summary_job(spark: SparkSession, detail: DataFrame, out_dir: str) -> DataFrame:
+def manager_summary_job(spark: SparkSession, detail: DataFrame, out_dir: str,
+                        replace: bool = False) -> DataFrame:
     """Summarise the detail; write it as Parquet and as a sorted, headed CSV.
 
     The CSV carries the report's display names and is sorted by manager,
-    country and area; both outputs replace earlier ones.  The summary is
+    country and area.  Existing outputs are an error unless ``replace`` is
+    set, which replaces them.  The summary is
     computed once: the CSV is written from the Parquet copy, which is also
     what the returned DataFrame reads.
     """
     from keelson.config import SUMMARY_DISPLAY_NAMES
-    from keelson.sources.sinks import write_csv
+    from keelson.sources.sinks import write_csv, write_mode
 
     path = f"{out_dir}/manager_summary"
-    summary_metrics(detail).write.mode("overwrite").parquet(path)
+    summary_metrics(detail).write.mode(write_mode(replace)).parquet(path)
     summary = spark.read.parquet(path)
     write_csv(summary, f"{out_dir}/manager_summary_csv", display_names=SUMMARY_DISPLAY_NAMES,
-              sort_by=G)
+              sort_by=G, replace=replace)
     return summary
 
 

@@ -45,9 +45,18 @@ def with_display_names(df: DataFrame, names: Sequence[tuple[str, str]]) -> DataF
     return df.select(*[F.col(internal).alias(label) for internal, label in names])
 
 
+def write_mode(replace: bool) -> str:
+    """Save mode of a one-shot output: replace earlier output only when asked to."""
+    return "overwrite" if replace else "errorifexists"
+
+
 def write_csv(df: DataFrame, path: str, *, display_names: Sequence[tuple[str, str]] | None = None,
-              sort_by: Sequence[str] = (), single_file: bool = False) -> None:
-    """Write ``df`` as a headed UTF-8 CSV, replacing earlier output at ``path``.
+              sort_by: Sequence[str] = (), single_file: bool = False,
+              replace: bool = False) -> None:
+    """Write ``df`` as a headed UTF-8 CSV at ``path``.
+
+    Existing output at ``path`` is an error unless ``replace`` is set, in
+    which case it is replaced (the report's re-run behaviour).
 
     The output is a CSV dataset: parallel part files, each with the header,
     which Spark and most tools read as one table.  ``sort_by`` range-sorts
@@ -61,7 +70,7 @@ def write_csv(df: DataFrame, path: str, *, display_names: Sequence[tuple[str, st
         out = with_display_names(out, display_names)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode(write_mode(replace)).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -75,6 +84,6 @@ def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table at ``path`` (``mode`` 'overwrite' or 'append')."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table at ``path`` (``mode`` as in Spark's writer)."""
     df.write.mode(mode).parquet(path)

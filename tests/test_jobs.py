@@ -249,3 +249,19 @@ def test_stream_of_landed_json_bodies_matches_batch_read(spark, scratch):
     want = normalized(tuple(r) for r in list_items_of(read_list_pages_json(spark, landing)).collect())
     assert spark_rows(read_list_stream_output(spark, sink)) == want
     assert len(want) == 3
+
+
+def test_outputs_are_replaced_only_when_asked(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    path = os.path.join(scratch, "once_csv")
+    from keelson.sources.sinks import write_csv
+
+    write_csv(df, path)
+    with pytest.raises(AnalysisException):
+        write_csv(df, path)
+    write_csv(df.withColumn("v", F.lit(2).cast("long")), path, replace=True)
+    back = spark.read.schema("k string, v long").option("header", True).csv(path)
+    assert [tuple(r) for r in back.collect()] == [("a", 2)]
