@@ -1,0 +1 @@
+"""Readers of the landed sources and sinks for the report outputs."""
