@@ -131,3 +131,15 @@ def test_unreadable_workbook_names_the_file(spark, scratch):
         f.write(b"not a workbook")
     with pytest.raises(Exception, match="broken.xlsx is not a readable .xlsx workbook"):
         read_workbooks(spark, folder).collect()
+
+
+def test_empty_landing_imports_nothing(spark, scratch):
+    from keelson.plans.sheets import sheet_import_job
+
+    folder = os.path.join(scratch, "no_books")
+    os.makedirs(folder)
+    cells = read_workbooks(spark, folder)
+    assert cells.count() == 0
+    target = os.path.join(scratch, "target")
+    assert sheet_import_job(spark, cells, target) == 0
+    assert not os.path.exists(target)
