@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.config import DETAIL_COLUMNS
 from keelson.functions import canonical_key, enrol_fee, enrol_type, join_key
@@ -60,25 +61,42 @@ def _counted(df: DataFrame, cols: list[str], name: str) -> DataFrame:
 REPEAT_CHUNK = 4096
 
 
-def expand_rows(df: DataFrame, weight: str) -> DataFrame:
+def expand_rows(df: DataFrame, weight: str, spread_above: int | None = None) -> DataFrame:
     """Each row of ``df`` repeated ``weight`` times (a long count; 0 or null gives no row).
 
     The expansion is two generators: first one row per chunk of at most
     ``REPEAT_CHUNK`` copies, then the copies of that chunk.  No generated
     array grows with the count, so a vessel whose sources multiply to
     millions of rows never holds them all in one array.
+
+    With ``spread_above``, the chunks of rows whose count exceeds it are
+    shuffled across tasks before their copies are made, so one huge count
+    is expanded by many tasks.  This costs a second pass over the input
+    (its two halves are filtered from it), so it is for inputs known to
+    carry such counts.
     """
     w = F.col(weight).cast("long")
     chunk = F.lit(REPEAT_CHUNK).cast("long")
     chunk_ids = F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))
     chunks = df.withColumn("_chunk", F.explode(F.when(w >= 1, chunk_ids)))
+    if spread_above is not None:
+        heavy = chunks.filter(w > spread_above)
+        hashable = [F.col(f.name) for f in df.schema.fields
+                    if not isinstance(f.dataType, T.MapType)]
+        spread = heavy.repartition(F.xxhash64(*hashable, F.col("_chunk")))
+        chunks = chunks.filter(w <= spread_above).unionByName(spread)
     in_chunk = F.least(chunk, w - F.col("_chunk") * chunk).cast("int")
     return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
 
 
 def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
-                     regions: DataFrame, models: DataFrame, ship_types: DataFrame) -> DataFrame:
-    """The 32-column vessel detail from the six sources (literal report rules)."""
+                     regions: DataFrame, models: DataFrame, ship_types: DataFrame,
+                     spread_above: int | None = None) -> DataFrame:
+    """The 32-column vessel detail from the six sources (literal report rules).
+
+    ``spread_above`` spreads the expansion of combinations repeated more
+    than that many times over many tasks (see :func:`expand_rows`).
+    """
     types = broadcast_if_small(ship_types.select("type_detail", "ship_type"))
     areas = broadcast_if_small(regions.select(F.col("country").alias("manager_country"), "area"))
     reg = keyed(registry, "imo_no")
@@ -105,7 +123,7 @@ def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
     )
     weight = (F.col("_wf") * F.col("_wr") * F.col("_wc") * F.col("_wa")
               * F.coalesce(F.col("_wm"), F.lit(1)) * F.coalesce(F.col("_ws"), F.lit(1)))
-    rows = expand_rows(joined.withColumn("_w", weight), "_w")
+    rows = expand_rows(joined.withColumn("_w", weight), "_w", spread_above)
     return finish_detail(rows.withColumn("imo_no", F.col("imo_key")),
                          transfer=F.lit("N"), sers_sister=F.lit("Y"))
 

@@ -144,13 +144,14 @@ def test_half_even_ratio(spark):
     assert one == 0.12
 
 
-def test_expand_rows_gives_exact_copy_counts(spark):
+@pytest.mark.parametrize("spread_above", [None, 100])
+def test_expand_rows_gives_exact_copy_counts(spark, spread_above):
     from keelson.plans.detail import REPEAT_CHUNK, expand_rows
 
     weights = [1, 2, REPEAT_CHUNK - 1, REPEAT_CHUNK, REPEAT_CHUNK + 1, 3 * REPEAT_CHUNK + 7]
     rows = [(i, w) for i, w in enumerate(weights)] + [(100, 0), (101, None)]
     df = spark.createDataFrame(rows, "k int, w long")
-    got = {r["k"]: r["n"] for r in expand_rows(df, "w").groupBy("k").count()
+    got = {r["k"]: r["n"] for r in expand_rows(df, "w", spread_above).groupBy("k").count()
            .withColumnRenamed("count", "n").collect()}
     assert got == dict(enumerate(weights))
 
