@@ -40,7 +40,7 @@ class LineRuns:
     """The known lines, each with the first document that held it, as levels of sorted runs.
 
     The runs are tables of the session's catalog with files below ``folder``;
-    pass ``levels`` of an earlier instance to go on with its runs.
+    pass ``folder`` and ``levels`` of an earlier instance to go on with its runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4, buckets: int | None = None,
@@ -72,11 +72,13 @@ class LineRuns:
                 level.clear()
 
     def known(self) -> DataFrame:
-        """All known lines: ``line`` and ``first_id``."""
-        first, *others = self.runs()
-        for run in others:
-            first = first.union(run)
-        return first
+        """All known lines: ``line`` and ``first_id``.
+
+        Read as plain files and not as buckets: a join with them shuffles both
+        sides, and Spark can then split a line that very many documents share.
+        """
+        return self.spark.read.schema("line binary, first_id long").parquet(
+            *(f"{self.folder}/{name}" for level in self.levels for name in level))
 
     def _write(self, lines: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
