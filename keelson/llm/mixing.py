@@ -71,7 +71,9 @@ def draw_mix(docs: DataFrame, folder: str, share: float = 1.5, most: float = 2.0
 
     A source's words are summed in bins of the key; only the bin in which its
     budget ends is sorted row by row, so no task orders a whole source.  The
-    last document is taken if that brings the source nearer its target.
+    last document is taken if that brings the source nearer its target.  The
+    outcome per source is written out, so that Spark knows how small it is when
+    it joins the documents with it.
     Equal rows get equal keys and the same ``seed`` gives the same mix.  A
     null source is a source; texts without words have size 0.
     """
@@ -102,6 +104,7 @@ def draw_mix(docs: DataFrame, folder: str, share: float = 1.5, most: float = 2.0
         "e.source", "bin", "end")
     plan = plan.alias("p").join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left").select(
         "p.*", F.col("bin").alias("last_bin"), "end")
+    plan = saved(plan, f"{folder}/cuts")
     drawn = (F.col("d.bin") < F.col("last_bin")) | (
         (F.col("d.bin") == F.col("last_bin")) & (F.struct(-F.col("key"), "doc_id") <= F.col("end")))
     return docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
