@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.frames import saved
 from keelson.llm.languages import held_out
 from keelson.llm.texts import SLICE_BYTES, WordTable, code_points, text_slices, utf8, word_starts
+from keelson.session import run_dir
 
 SAMPLE_DOCUMENTS = 40_000
 PRIOR_SHARE = 0.01
@@ -118,19 +120,20 @@ def _telling(counts: DataFrame, toxic_share: float) -> DataFrame:
     return counts.where(F.col("bad") - expected >= SIGNIFICANCE * F.sqrt(expected))
 
 
-def learn_toxicity(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """A model from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """A model from the texts of ``docs`` and ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
-    It reads the whole texts of about ``documents`` rows chosen by a hash, which
-    bounds its size.  A word has a score of its own if toxic texts hold it
-    significantly more often and in many different surroundings: words of a
-    passage that was copied many times always have the same neighbours, and
-    tell nothing about other texts.  All other words share one score.
+    It reads the whole texts of about ``documents`` labelled rows chosen by a
+    hash, which bounds its size.  A word has a score of its own if toxic texts
+    hold it significantly more often and in many different surroundings: words
+    of a passage that was copied many times always have the same neighbours,
+    and tell nothing about other texts.  All other words share one score.
     """
-    labelled = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", "toxic")
-    share = documents / max(1, labelled.count())
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    share = documents / max(1, labels.count())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(draw < share).select("text", "toxic")
+    sample = saved(docs.where("text is not null").join(F.broadcast(labels.where(draw < share)), "doc_id")
+                   .select("text", "toxic"), f"{folder}/sample")
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=4 * SLICE_BYTES):
@@ -227,7 +230,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(5, 0)).select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(5, 0))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels, run_dir(spark, "toxicity")))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
