@@ -94,7 +94,7 @@ def search(vectors: DataFrame, queries: Column, k: int, index: Index, folder: st
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
     points = vectors.select("size", place.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                             "vec_id", "vector")
-    asked = vectors.where(queries).select("size", place.alias("home"), block.alias("block"),
+    asked = vectors.sparkSession.read.schema(vectors.schema).parquet(f"{folder}/vectors").where(queries).select("size", place.alias("home"), block.alias("block"),
                                           F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
 
     def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
