@@ -38,11 +38,11 @@ def collapse_whitespace(c: Column | str) -> Column:
 def canonical_key(c: Column | str) -> Column:
     """Canonical vessel key: edges stripped, one trailing ``.0`` dropped.
 
-    Spreadsheet exports write numeric keys as ``9856749.0``; the key is the
-    same vessel as ``9856749``.  An empty result is null, so a canonical key
+    Spreadsheet exports write numeric keys as ``5000605.0``; the key is the
+    same vessel as ``5000605``.  An empty result is null, so a canonical key
     is never the empty string.
     """
-    stripped = F.regexp_replace(strip_edges(c), r"\.0$", "")
+    stripped = strip_edges(F.regexp_replace(strip_edges(c), r"\.0$", ""))
     return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
 
 

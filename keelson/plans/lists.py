@@ -104,7 +104,7 @@ def list_export_audit_of(pages: DataFrame) -> DataFrame:
         p.groupBy("export_id")
         .agg(F.count(F.lit(1)).alias("pages"),
              F.count_if(F.col("value").isNull()).alias("failed_pages"),
-             F.coalesce(F.sum(F.size("value")).cast("long"), F.lit(0).cast("long")).alias("items"),
+             F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.size("value"))).cast("long"), F.lit(0).cast("long")).alias("items"),
              F.max("page_no").alias("last_page"),
              last.alias("_last"))
         .select("export_id", "pages", "failed_pages", "items", "last_page",
@@ -246,10 +246,13 @@ def export_field_order(items: DataFrame) -> list[str]:
 
 
 def flat_export_of(items: DataFrame) -> DataFrame:
-    """Items as a flat table: export id, item id, then one column per field name."""
+    """Items as a flat table: export id, item id, then one column per field name.
+
+    A field that is itself called ``export_id`` becomes ``export_id_field``.
+    """
     fields = export_field_order(items)
     return items.select("export_id", "id", *[
-        F.try_element_at("fields", F.lit(k)).alias(k) for k in fields])
+        F.try_element_at("fields", F.lit(k)).alias(f"{k}_field" if k.lower() == "export_id" else k) for k in fields])
 
 
 def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str,

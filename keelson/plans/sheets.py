@@ -37,7 +37,6 @@ from keelson.functions import (
     text_to_double,
 )
 from keelson.operators.keyed import append_new_keys, first_per_key, read_if_exists
-from keelson.operators.lookup import broadcast_if_small, is_small
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
 
@@ -58,7 +57,7 @@ def workbook_rows_of(cells: DataFrame, sheet: str = MAIN_SHEET) -> DataFrame:
     header included); a slot without a stored cell is null.
     """
     m = main_sheet(cells, sheet)
-    width = broadcast_if_small(m.groupBy("workbook").agg(F.max("col_no").alias("_width")))
+    width = m.groupBy("workbook").agg(F.max("col_no").alias("_width"))
     rows = (
         m.filter(F.col("row_no") >= 2)
         .groupBy("workbook", "row_no")
@@ -100,19 +99,15 @@ def import_rows(cells: DataFrame, sheet: str = MAIN_SHEET) -> DataFrame:
     names = headers.select("workbook", "col_no", "name")
     present = headers.groupBy("workbook").agg(*[
         F.bool_or(F.col("name") == h).alias(f"_has_{i}") for i, h in enumerate(HEADER_NAMES)])
-    # One check covers both: a workbook has at least one header cell, so
-    # ``present`` never has more rows than ``names``.
-    if is_small(names):
-        names, present = F.broadcast(names), F.broadcast(present)
 
     data = m.filter(F.col("row_no") >= 2).join(names, ["workbook", "col_no"], "left")
     wide = data.groupBy("workbook", "row_no").agg(*[
         _first_under(h, F.col("value")).alias(f"_v{i}") for i, h in enumerate(HEADER_NAMES)])
-    wide = wide.join(present, "workbook", "inner")
+    wide = wide.join(present, "workbook", "left")
 
     cleaned = {}
     for i, out in enumerate(OUTPUT_NAMES):
-        has = F.col(f"_has_{i}")
+        has = F.coalesce(F.col(f"_has_{i}"), F.lit(False))
         cleaned[out] = F.when(has, collapse_whitespace(F.coalesce(F.col(f"_v{i}"), F.lit("0"))))
         cleaned[f"raw_{out}"] = F.when(has, collapse_whitespace(F.col(f"_v{i}")))
     wide = wide.select("workbook", "row_no", *[v.alias(k) for k, v in cleaned.items()])
@@ -227,24 +222,13 @@ def manager_analytics_of(rows: DataFrame) -> DataFrame:
 
 # Wide analytics table --------------------------------------------------------
 
-# Most distinct values of one category that become wide-table columns.
-MAX_CATEGORY_COLUMNS = 10_000
-
-
-def category_values(rows: DataFrame, category: str,
-                    max_values: int = MAX_CATEGORY_COLUMNS) -> list[str]:
+def category_values(rows: DataFrame, category: str) -> list[str]:
     """Distinct non-null values of a category over the grouped rows, by code point.
 
     This is schema discovery for the wide table: the result has one entry
-    per category, never one per row.  At most ``max_values + 1`` values are
-    fetched; more than ``max_values`` is an error rather than a table with
-    that many columns (the long cross-tabs have no such limit).
+    per category, never one per row.
     """
-    vals = (_grouped(rows).filter(F.col(category).isNotNull())
-            .select(category).distinct().limit(max_values + 1).collect())
-    if len(vals) > max_values:
-        raise ValueError(f"{category} has more than {max_values} distinct values; "
-                         "use the long cross-tab instead of the wide table")
+    vals = _grouped(rows).filter(F.col(category).isNotNull()).select(category).distinct().collect()
     return sorted(r[0] for r in vals)
 
 
@@ -296,16 +280,19 @@ def wide_analytics_of(rows: DataFrame,
 
 
 def sql_column_types(cols: Sequence[tuple[str, str, str | None]]) -> str:
-    """The ``createTableColumnTypes`` text for a JDBC write of the wide table."""
-    return ", ".join(f"`{name}` {t}" for name, t, _ in cols)
+    """The ``createTableColumnTypes`` text for a JDBC write of the wide table.
+
+    Fee totals grow with the fleet, so their columns are created as doubles.
+    """
+    return ", ".join(f"`{name}` {'DOUBLE' if t == 'DECIMAL(10,2)' else t}" for name, t, _ in cols)
 
 
 def conform_to_sql_types(df: DataFrame, cols: Sequence[tuple[str, str, str | None]]) -> DataFrame:
-    """Cast the wide table's columns to the Spark types of their SQL types.
+    """Cast the wide table's columns to the Spark types of their SQL types; fees are doubles.
 
     Columns are taken by position, since category names can differ only in case.
     """
-    spark_type = {"VARCHAR(255)": "string", "INT": "int", "DECIMAL(10,2)": "decimal(10,2)"}
+    spark_type = {"VARCHAR(255)": "string", "INT": "int", "DECIMAL(10,2)": "double"}
     positional = df.toDF(*[f"_c{i}" for i in range(len(cols))])
     return positional.select(*[F.col(f"_c{i}").cast(spark_type[t]).alias(n)
                                for i, (n, t, _) in enumerate(cols)])
@@ -388,8 +375,11 @@ IMPORT_SCHEMA = "workbook string, row_no bigint, " + ", ".join(f"{o} string" for
 
 
 def conform_to_profile(rows: DataFrame, profile: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cast imported text columns to the Spark types of their profiled SQL types."""
-    spark_type = {"INT": "bigint", "FLOAT": "double", "VARCHAR(255)": "string", "TEXT": "string"}
+    """Cast imported text columns to the Spark types of their profiled SQL types.
+
+    Integers keep up to 38 digits: identity numbers can be longer than a 64-bit integer.
+    """
+    spark_type = {"INT": "decimal(38,0)", "FLOAT": "double", "VARCHAR(255)": "string", "TEXT": "string"}
     types = dict(profile)
     return rows.select("workbook", "row_no", *[
         F.col(o).try_cast(spark_type[types.get(o, "TEXT")]).alias(o) for o in OUTPUT_NAMES])
@@ -415,7 +405,7 @@ def sheet_import_job(spark: SparkSession, cells: DataFrame, target: str, *,
     profile = [(r["column_name"], r["sql_type"]) for r in type_profile_of(rows).collect()]
     if jdbc_url:
         ddl = ", ".join([("`workbook` VARCHAR(255)"), ("`row_no` BIGINT")]
-                        + [f"`{c}` {t}" for c, t in profile])
+                        + [f"`{c}` {'DECIMAL(38,0)' if t == 'INT' else t}" for c, t in profile])
         (conform_to_profile(out, profile).write.mode("append")
          .option("createTableColumnTypes", ddl)
          .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
@@ -457,6 +447,11 @@ def sheet_import_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return existing if existing is not None else spark.createDataFrame([], IMPORT_SCHEMA)
 
 
+def read_analytics_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of all analytics runs with every run's category columns; a run without a category has null there."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path)
+
+
 def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
                           table_path: str | None = None, jdbc_url: str | None = None,
                           jdbc_table: str | None = None,
@@ -474,9 +469,10 @@ def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
 
     cols = wide_columns(category_values(rows, "ship_type_profile_main"),
                         category_values(rows, "classgroup"))
-    wide = wide_analytics_of(rows, cols)
-    typed = conform_to_sql_types(wide, cols)
+    checkpoint_dir(spark)
     with case_sensitive_names(spark):
+        wide = wide_analytics_of(rows, cols).checkpoint(eager=True)
+        typed = conform_to_sql_types(wide, cols)
         write_csv(wide, out_csv, sort_by=SG, replace=replace)
         if jdbc_url:
             (typed.write.mode("append").option("createTableColumnTypes", sql_column_types(cols))

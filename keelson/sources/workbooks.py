@@ -46,8 +46,8 @@ def cell_position(ref: str) -> tuple[int, int]:
 
 
 def _text(el: ElementTree.Element) -> str:
-    """All text of the run elements under ``el`` (rich text keeps its runs' text)."""
-    return "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
+    """All text under ``el``: rich text keeps its runs' text, phonetic guides are left out."""
+    return "".join(t.text or "" for part in el if part.tag != f"{_MAIN}rPh" for t in part.iter(f"{_MAIN}t"))
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:

@@ -10,12 +10,9 @@ micro-batch in its own log.  Together they make the output exactly-once: a
 stopped query restarted on the same checkpoint resumes where it stopped,
 and a page landing twice adds its items once.
 
-The de-duplication state holds one key per distinct page, not per item.
-Without a watermark it keeps every page key for the life of the query;
-with ``dedup_watermark`` (a delay on ``fetched_at``) a key is dropped once
-the stream's event time has moved that far past it, which bounds the state
-of a long-running stream at the price of treating a page that lands again
-after the delay as new.  Large state belongs in the RocksDB state store
+The de-duplication state holds one key per distinct page, not per item, and
+keeps it for the life of the query, so a page may land however late.  Large
+state belongs in the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), set on the session
 before the first start of a query.
 """
@@ -32,7 +29,6 @@ from keelson.sources.tables import landed_page_json_schema, pages_from_landed_js
 
 def list_item_stream(spark: SparkSession, landing_dir: str,
                      max_files_per_trigger: int | None = None,
-                     dedup_watermark: str | None = None,
                      landed_format: str = "parquet") -> DataFrame:
     """Streaming items of the pages landing in ``landing_dir``.
 
@@ -50,23 +46,16 @@ def list_item_stream(spark: SparkSession, landing_dir: str,
         pages = reader.schema(LIST_PAGES).parquet(landing_dir)
     else:
         raise ValueError(f"landed pages are 'parquet' or 'json', not {landed_format!r}")
-    key = ["export_id", "page_no"]
-    if dedup_watermark:
-        pages = pages.withWatermark("fetched_at", dedup_watermark).dropDuplicatesWithinWatermark(key)
-    else:
-        pages = pages.dropDuplicates(key)
-    return page_items(pages).select(*ITEM_COLUMNS)
+    return page_items(pages.dropDuplicates(["export_id", "page_no"])).select(*ITEM_COLUMNS)
 
 
 def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, *,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       processing_time: str = "30 seconds",
-                      dedup_watermark: str | None = None,
-                      landed_format: str = "parquet") -> StreamingQuery:
+                       landed_format: str = "parquet") -> StreamingQuery:
     """Start the unpacking query; ``available_now`` drains what has landed, then stops."""
     writer = (
-        list_item_stream(spark, landing_dir, max_files_per_trigger, dedup_watermark,
-                         landed_format).writeStream
+        list_item_stream(spark, landing_dir, max_files_per_trigger, landed_format).writeStream
         .format("parquet").outputMode("append")
         .option("path", sink_dir).option("checkpointLocation", checkpoint)
     )
@@ -77,12 +66,11 @@ def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 def drain_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      dedup_watermark: str | None = None,
-                      landed_format: str = "parquet") -> None:
+                       landed_format: str = "parquet") -> None:
     """Process everything landed so far and stop (one resumable run)."""
     q = start_list_stream(spark, landing_dir, sink_dir, checkpoint,
                           max_files_per_trigger=max_files_per_trigger,
-                          dedup_watermark=dedup_watermark, landed_format=landed_format)
+                          landed_format=landed_format)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -195,16 +195,56 @@ def test_list_export_job_round_trip_and_empty_input(spark, scratch):
     assert not os.path.exists(empty_out)
 
 
-def test_stream_with_dedup_watermark_keeps_each_page_once(spark, scratch):
+def test_stream_keeps_a_page_that_lands_long_after_newer_ones(spark, scratch):
+    """Made-up pages: one fetched 60 days before the others lands last, with a repeat."""
     pages = _pages(spark)
     landing, sink, ckpt = (os.path.join(scratch, d) for d in ("landing", "sink", "ckpt"))
-    pages.write.mode("append").parquet(landing)
-    pages.filter(F.col("export_id") == "e1").write.mode("append").parquet(landing)
-    drain_list_stream(spark, landing, sink, ckpt, max_files_per_trigger=1, dedup_watermark="7 days")
-    pages.filter(F.col("export_id") == "e2").write.mode("append").parquet(landing)
-    drain_list_stream(spark, landing, sink, ckpt, dedup_watermark="7 days")
-    assert spark_rows(read_list_stream_output(spark, sink)) == normalized(
-        tuple(r) for r in list_items_of(pages).collect())
+    pages.filter("export_id = 'e1'").write.mode("append").parquet(landing)
+    drain_list_stream(spark, landing, sink, ckpt, max_files_per_trigger=1)
+    late = pages.withColumn("fetched_at", F.col("fetched_at") - F.expr("interval 60 days"))
+    late.write.mode("append").parquet(landing)
+    drain_list_stream(spark, landing, sink, ckpt)
+    found = read_list_stream_output(spark, sink).drop("fetched_at")
+    expected = list_items_of(pages).select(*found.columns)
+    assert spark_rows(found) == normalized(tuple(r) for r in expected.collect())
+
+
+def test_audit_counts_no_items_on_a_failed_page_in_either_mode(spark):
+    from keelson.plans.lists import list_export_audit_of
+
+    failed = _pages(spark).filter(F.col("value").isNull())
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert {r["items"] for r in list_export_audit_of(failed).collect()} <= {0}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_sheet_without_header_cells_keeps_its_rows(spark):
+    from keelson.config import MAIN_SHEET
+    from keelson.plans.sheets import sheet_rows
+
+    cells = spark.createDataFrame(
+        [("a", MAIN_SHEET, 1, 1, "Manager"), ("a", MAIN_SHEET, 2, 1, "M"), ("b", MAIN_SHEET, 2, 1, "N")],
+        "workbook string, sheet string, row_no int, col_no int, value string")
+    assert {(r["workbook"], r["row_no"]) for r in sheet_rows(cells).collect()} == {("a", 2), ("b", 2)}
+
+
+def test_analytics_of_large_totals_and_changing_categories(spark, scratch):
+    """Made-up rows: a fee total above 100 million, and two runs with different ship types."""
+    from keelson.plans.sheets import OUTPUT_NAMES, manager_analytics_job, read_analytics_table
+
+    table = os.path.join(scratch, "table")
+    for run, kind in enumerate(("Gas", "Bulk")):
+        values = {"ship_type_profile_main": kind, "classgroup": "LR", "approx_enrol_fee_gbp": "90000000"}
+        rows = spark.createDataFrame([("w", n, *[values.get(o, "x") for o in OUTPUT_NAMES]) for n in (2, 3)],
+                                     "workbook string, row_no long, " + ", ".join(f"`{o}` string" for o in OUTPUT_NAMES))
+        manager_analytics_job(spark, rows, os.path.join(scratch, f"csv-{run}"), table_path=table)
+    found = read_analytics_table(spark, table).collect()
+    assert sorted((r["Gas"] or 0, r["Bulk"] or 0) for r in found) == [(0, 2), (2, 0)]
+    assert {r["whole_fleet_ex_sers_total_enrol_fee"] for r in found} == {180_000_000.0}
 
 
 def test_flat_export_matches_items_on_real_pages(spark, sf_small, odd_dir):

@@ -96,12 +96,12 @@ def test_sister_flag_option_of_enrol_type(spark):
 
 def test_canonical_key(spark):
     # Made-up vessel keys with the dirt the fleet list carries.
-    vals = ["9856749", " 9856749", "9856749.0", "9856749 ", " 9856749\t", "", "  ", ".0",
-            None, "9856749.00", "98567.049"]
+    vals = ["5000605", " 5000605", "5000605.0", "5000605 ", " 5000605\t", "", "  ", ".0",
+            None, "5000605.00", "50006.049"]
     df = spark.createDataFrame([(v,) for v in vals], "k string")
     got = [r[0] for r in df.select(canonical_key("k")).collect()]
-    assert got == ["9856749", "9856749", "9856749", "9856749", "9856749", None, None, None,
-                   None, "9856749.00", "98567.049"]
+    assert got == ["5000605", "5000605", "5000605", "5000605", "5000605", None, None, None,
+                   None, "5000605.00", "50006.049"]
 
 
 def test_whitespace_cleaning(spark):
@@ -156,15 +156,13 @@ def test_expand_rows_gives_exact_copy_counts(spark, spread_above):
     assert got == dict(enumerate(weights))
 
 
-def test_wide_table_category_bound(spark):
+def test_wide_table_has_all_categories(spark):
     from keelson.plans.sheets import OUTPUT_NAMES, category_values
 
     rows = spark.createDataFrame(
         [tuple(f"v{i}" if o == "classgroup" else "x" for o in OUTPUT_NAMES) for i in range(5)],
         ", ".join(f"{o} string" for o in OUTPUT_NAMES))
-    assert category_values(rows, "classgroup", max_values=5) == [f"v{i}" for i in range(5)]
-    with pytest.raises(ValueError):
-        category_values(rows, "classgroup", max_values=4)
+    assert category_values(rows, "classgroup") == [f"v{i}" for i in range(5)]
 
 
 def test_analytics_strip_unclean_keys_and_categories(spark):
