@@ -145,20 +145,23 @@ class WordTable:
     """Results of the distinct words met so far, so that each is encoded once.
 
     ``encode`` takes a list of words (bytes) and returns their values end to
-    end with the number of values of each.  The table starts afresh beyond
-    ``limit`` words, which bounds its memory.
+    end with the number of values of each.  Beyond ``limit`` words the table
+    keeps only its older half, which bounds its memory: common words come early.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                  limit: int = 500_000):
         self.encode, self.limit = encode, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.number: dict[bytes, int] = defaultdict(count().__next__)
         self.values = np.zeros(0, np.int32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
+    def _trim(self) -> None:
+        half = self.limit // 2
+        self.number = defaultdict(count(half).__next__, islice(self.number.items(), half))
+        self.values = self.values[:self.starts[half]].copy()
+        self.starts, self.lengths = self.starts[:half].copy(), self.lengths[:half].copy()
+
     def look_up(self, data: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values of the words ``data[at[i]:at[i + 1]]`` end to end, and how many each has."""
         numbers = self.numbers(data, at)
@@ -168,7 +171,7 @@ class WordTable:
     def numbers(self, data: bytes, at: np.ndarray) -> np.ndarray:
         """The row of each word in this table, after encoding those that are new."""
         if len(self.number) > self.limit:
-            self._clear()
+            self._trim()
         if len(at) < 2:
             return np.zeros(0, np.int64)
         same, keys = pd.factorize(word_keys(data, at))

@@ -36,7 +36,8 @@ from keelson.session import run_dir
 HEAD = struct.Struct("<QI")
 OPENING = struct.Struct("<Bq")
 CHECK = struct.Struct("<I")
-FILE_BYTES = 64 << 20
+FILE_BYTES = 16 << 20
+WORDS_AT_ONCE = 4096
 INDEX = ("file string, part long, record long, doc_id long, offset long, length long, "
          "start_in_file long, n_tokens long, ids_crc32 long")
 
@@ -53,7 +54,7 @@ def frame(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
     return size + CHECK.pack(masked(size)) + payload + CHECK.pack(masked(payload))
 
 
-def read_frame(content: bytes, offset: int) -> tuple[int | None, np.ndarray, int]:
+def read_frame(content: memoryview, offset: int) -> tuple[int | None, np.ndarray, int]:
     """The doc_id and ids of the frame at ``offset``, and where the next one starts."""
     size, check = HEAD.unpack_from(content, offset)
     if masked(content[offset:offset + 8]) != check:
@@ -85,7 +86,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     distinct word of a task goes through it once.  ``end_id`` closes every
     document; a null or empty text is that id alone.  Strings of special
     tokens inside texts are ordinary text.  A null doc_id sorts first.
-    Files hold about ``file_bytes`` of text each.
+    Files hold about ``file_bytes`` of text each; a reader holds a whole file
+    in memory, several times over on its way from Spark to Python.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -96,12 +98,12 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         tokenizer = _tokenizer(definition.value)
 
         def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for x in tokenizer.encode_batch_fast([word.decode() for word in words],
-                                                                add_special_tokens=False)]
+            found = [x.ids for low in range(0, len(words), WORDS_AT_ONCE) for x in tokenizer.encode_batch_fast(
+                [word.decode() for word in words[low:low + WORDS_AT_ONCE]], add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
 
-        for part, ids, texts in encoded_texts(batches, WordTable(encode)):
+        for part, ids, texts in encoded_texts(batches, WordTable(encode, limit=200_000)):
             records = [frame(doc_id, np.append(ids[low:high], end_id), width)
                        for doc_id, low, high in zip(part.column("doc_id").to_pylist(), texts[:-1], texts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
@@ -121,7 +123,7 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
         types = {"file": pa.string()}
         for batch in batches:
             for path, part, content in zip(*(batch.column(name) for name in ("path", "part", "content"))):
-                rows, content, offset, start = [], content.as_py(), 0, 0
+                rows, content, offset, start = [], memoryview(content.as_buffer()), 0, 0
                 while offset < len(content):
                     doc_id, ids, after = read_frame(content, offset)
                     rows.append((path.as_py(), part.as_py(), len(rows), doc_id, offset, after - offset, start,
@@ -145,7 +147,7 @@ def read_shuffled(spark: SparkSession, folder: str, index: DataFrame, seed: int)
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, records in zip(batch.column("content"), batch.column("records")):
-                content, records = content.as_py(), records.as_py()
+                content, records = memoryview(content.as_buffer()), records.as_py()
                 found = [read_frame(content, record["offset"])[:2] for record in records]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([record["place"] for record in records], pa.int64()),

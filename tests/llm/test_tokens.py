@@ -101,7 +101,7 @@ def test_damaged_record_is_noticed():
         token_records.read_frame(memoryview(content), 0)
 
 
-def test_word_table_starts_afresh_within_its_limit():
+def test_word_table_keeps_its_older_half():
     calls = []
 
     def encode(words):
@@ -109,6 +109,6 @@ def test_word_table_starts_afresh_within_its_limit():
         return np.array([len(word) for word in words], np.int32), np.ones(len(words), np.int64)
 
     table = WordTable(encode, limit=2)
-    for text, at in ((b"aabbba", [0, 2, 5, 6]), (b"aa", [0, 2])):
+    for text, at in ((b"aabbba", [0, 2, 5, 6]), (b"aabbbcccc", [0, 2, 5, 9]), (b"aaa", [0, 2, 3])):
         assert table.look_up(text, np.array(at))[0].tolist() == np.diff(at).tolist()
-    assert [len(words) for words in calls] == [3, 1]
+    assert calls == [[b"aa", b"bbb", b"a"], [b"bbb", b"cccc"], [b"a"]]
