@@ -21,7 +21,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,22 +68,37 @@ def read_frame(content: memoryview, offset: int) -> tuple[int | None, np.ndarray
     return (None if kind & 128 else doc_id), ids, start + size + CHECK.size + 1
 
 
-@cache
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    tokenizer.model._resize_cache(0)
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _word_table(definition: str) -> WordTable:
+    """The words that this Python process has encoded so far; its later tasks go on with them."""
+    tokenizer = _tokenizer(definition)
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for low in range(0, len(words), WORDS_AT_ONCE) for x in tokenizer.encode_batch_fast(
+            [word.decode() for word in words[low:low + WORDS_AT_ONCE]], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+
+    return WordTable(encode)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                   file_bytes: int = FILE_BYTES) -> None:
     """Encode every text and write the records to ``folder`` in ascending doc_id order.
 
-    The tokenizer must be a byte-level one with the usual split pattern: each
-    distinct word of a task goes through it once.  ``end_id`` closes every
+    The tokenizer must be a byte-level one with the usual split pattern: words
+    go through it one by one, and each Python process keeps the results.  ``end_id`` closes every
     document; a null or empty text is that id alone.  Strings of special
     tokens inside texts are ordinary text.  A null doc_id sorts first.
     Files hold about ``file_bytes`` of text each; a reader holds a whole file
@@ -95,15 +110,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     width = 2 if max(_tokenizer(definition.value).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
-
-        def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for low in range(0, len(words), WORDS_AT_ONCE) for x in tokenizer.encode_batch_fast(
-                [word.decode() for word in words[low:low + WORDS_AT_ONCE]], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
-
-        for part, ids, texts in encoded_texts(batches, WordTable(encode, limit=200_000)):
+        for part, ids, texts in encoded_texts(batches, _word_table(definition.value)):
             records = [frame(doc_id, np.append(ids[low:high], end_id), width)
                        for doc_id, low, high in zip(part.column("doc_id").to_pylist(), texts[:-1], texts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
