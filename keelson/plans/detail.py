@@ -10,12 +10,12 @@ output row, so repeats multiply.
 Plan shape.  Only a few columns of each multiplying source reach the
 output (cases give two flags, the second registry match gives the area, the
 model list gives nothing but multiplicity, the third registry match gives
-the role).  Each source is therefore pre-aggregated to distinct
-``(key, payload)`` rows with a copy count before the key shuffle, the
-joins run over those distinct rows, and the product of the counts is
-expanded into repeated rows at the very end, inside the final stage.  All
-key joins use the same key column, so after the first exchange the later
-joins reuse its partitioning.  The two fixed lookups (regions, ship types)
+the role).  Those narrow sources are reduced to distinct ``(key, payload)``
+rows with a copy count before the key shuffle; fleet and registry rows hardly
+repeat and are joined as they are, so each is shuffled once.  The product of
+the counts is expanded into repeated rows at the very end.  All key joins use
+the same key column, so after the first exchange the later joins reuse its
+partitioning.  The two fixed lookups (regions, ship types)
 are broadcast behind a row-count check.
 """
 
@@ -23,12 +23,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keelson.config import DETAIL_COLUMNS
 from keelson.functions import canonical_key, enrol_fee, enrol_type, join_key
 from keelson.operators.lookup import broadcast_if_small
-from keelson.operators.sisters import with_optional_roles, with_roles
+from keelson.operators.sisters import group_stats, role_rule, with_roles
 from keelson.schemas import VESSEL_DETAIL
 from keelson.session import run_dir
 from keelson.sources.sinks import write_mode
@@ -61,58 +60,38 @@ def _counted(df: DataFrame, cols: list[str], name: str) -> DataFrame:
 REPEAT_CHUNK = 4096
 
 
-def expand_rows(df: DataFrame, weight: str, spread_above: int | None = None) -> DataFrame:
+def expand_rows(df: DataFrame, weight: str) -> DataFrame:
     """Each row of ``df`` repeated ``weight`` times (a long count; 0 or null gives no row).
 
     The expansion is two generators: first one row per chunk of at most
-    ``REPEAT_CHUNK`` copies, then the copies of that chunk.  No generated
-    array grows with the count, so a vessel whose sources multiply to
-    millions of rows never holds them all in one array.
-
-    With ``spread_above``, the chunks of rows whose count exceeds it are
-    shuffled across tasks before their copies are made, so one huge count
-    is expanded by many tasks.  This costs a second pass over the input
-    (its two halves are filtered from it), so it is for inputs known to
-    carry such counts.
+    ``REPEAT_CHUNK`` copies, then the copies of that chunk.  The chunks are
+    dealt out evenly in between, so a vessel whose sources multiply to
+    millions of rows is written by many tasks, and no array grows with its
+    count.
     """
     w = F.col(weight).cast("long")
     chunk = F.lit(REPEAT_CHUNK).cast("long")
     chunk_ids = F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))
-    chunks = df.withColumn("_chunk", F.explode(F.when(w >= 1, chunk_ids)))
-    if spread_above is not None:
-        heavy = chunks.filter(w > spread_above)
-        hashable = [F.col(f.name) for f in df.schema.fields
-                    if not isinstance(f.dataType, T.MapType)]
-        spread = heavy.repartition(F.xxhash64(*hashable, F.col("_chunk")))
-        chunks = chunks.filter(w <= spread_above).unionByName(spread)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = df.withColumn("_chunk", F.explode(F.when(w >= 1, chunk_ids))).repartition(tasks)
     in_chunk = F.least(chunk, w - F.col("_chunk") * chunk).cast("int")
     return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
 
 
-def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
-                     regions: DataFrame, models: DataFrame, ship_types: DataFrame,
-                     spread_above: int | None = None) -> DataFrame:
-    """The 32-column vessel detail from the six sources (literal report rules).
-
-    ``spread_above`` spreads the expansion of combinations repeated more
-    than that many times over many tasks (see :func:`expand_rows`).
-    """
+def detail_combinations(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
+                        regions: DataFrame, models: DataFrame, ship_types: DataFrame) -> DataFrame:
+    """The vessel detail before its copies are made: ``copies`` says how often each row occurs."""
     types = broadcast_if_small(ship_types.select("type_detail", "ship_type"))
     areas = broadcast_if_small(regions.select(F.col("country").alias("manager_country"), "area"))
     reg = keyed(registry, "imo_no")
 
-    f = _counted(keyed(fleet, "lr_no").select("_jk", *FLEET_DETAIL_COLUMNS),
-                 ["_jk", *FLEET_DETAIL_COLUMNS], "_wf")
-    r1 = _counted(reg.select("_jk", "imo_key", *REGISTRY_DETAIL_COLUMNS)
-                  .join(types, "type_detail", "inner"),
-                  ["_jk", "imo_key", *REGISTRY_DETAIL_COLUMNS, "ship_type"], "_wr")
-    c = _counted(keyed(cases, "imo_no").select("_jk", "note_flag", "eco_flag"),
-                 ["_jk", "note_flag", "eco_flag"], "_wc")
-    a = _counted(reg.select("_jk", "manager_country").join(areas, "manager_country", "inner")
-                 .select("_jk", "area"), ["_jk", "area"], "_wa")
-    m = _counted(keyed(models, "lr_no").select("_jk"), ["_jk"], "_wm")
-    roles = with_roles(registry).transform(lambda d: keyed(d, "imo_no"))
-    s = _counted(roles.select("_jk", "role"), ["_jk", "role"], "_ws")
+    f = keyed(fleet, "lr_no").select("_jk", *FLEET_DETAIL_COLUMNS)
+    r1 = reg.select("_jk", "imo_key", *REGISTRY_DETAIL_COLUMNS).join(types, "type_detail", "inner")
+    c = _counted(keyed(cases, "imo_no"), ["_jk", "note_flag", "eco_flag"], "_wc")
+    a = _counted(reg.select("_jk", "manager_country").join(areas, "manager_country", "inner"),
+                 ["_jk", "area"], "_wa")
+    m = _counted(keyed(models, "lr_no"), ["_jk"], "_wm")
+    s = _counted(keyed(with_roles(registry), "imo_no"), ["_jk", "role"], "_ws")
 
     joined = (
         f.join(r1, "_jk", "inner")
@@ -121,11 +100,16 @@ def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
         .join(m, "_jk", "left")
         .join(s, "_jk", "left")
     )
-    weight = (F.col("_wf") * F.col("_wr") * F.col("_wc") * F.col("_wa")
-              * F.coalesce(F.col("_wm"), F.lit(1)) * F.coalesce(F.col("_ws"), F.lit(1)))
-    rows = expand_rows(joined.withColumn("_w", weight), "_w", spread_above)
-    return finish_detail(rows.withColumn("imo_no", F.col("imo_key")),
-                         transfer=F.lit("N"), sers_sister=F.lit("Y"))
+    copies = (F.col("_wc") * F.col("_wa") * F.coalesce(F.col("_wm"), F.lit(1))
+              * F.coalesce(F.col("_ws"), F.lit(1)))
+    return joined.withColumns({"copies": copies, "imo_no": F.col("imo_key")})
+
+
+def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
+                     regions: DataFrame, models: DataFrame, ship_types: DataFrame) -> DataFrame:
+    """The 32-column vessel detail from the six sources (literal report rules)."""
+    found = detail_combinations(fleet, registry, cases, regions, models, ship_types)
+    return finish_detail(expand_rows(found, "copies"), transfer=F.lit("N"), sers_sister=F.lit("Y"))
 
 
 def finish_detail(rows: DataFrame, *, transfer: Column, sers_sister: Column,
@@ -163,56 +147,75 @@ def vessel_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vessel_detail_job(spark, sf_dir, f"{run_dir(spark, 'vessel_detail')}/vessel_detail")
 
 
+def one_row_per_vessel(registry: DataFrame) -> DataFrame:
+    """One registry row for each vessel key.
+
+    Of several rows the one with the smallest class code counts, a missing
+    code last; further ties go to the smallest values of the other columns,
+    in table order.
+    """
+    rest = [c for c in registry.columns if c != "class1"]
+    order = F.struct(F.col("class1").isNull().alias("_unclassed"), "class1", *rest, "imo_key")
+    return (keyed(registry, "imo_no").groupBy("_jk").agg(F.min(order).alias("_row"))
+            .select("_jk", "_row.*").drop("_unclassed"))
+
+
+def marked_vessels(registry: DataFrame, fleet: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per registry vessel with its role and its place in the fleet list.
+
+    Added columns: ``role`` (by the whole registry), ``listed`` and
+    ``on_models`` (whether the fleet and model lists have the vessel) and
+    ``listed_sisters`` (listed vessels of its sister group, itself included).
+    """
+    def key_mark(df: DataFrame, name: str) -> DataFrame:
+        return keyed(df, "lr_no").select("_jk").distinct().withColumn(name, F.lit(True))
+
+    no = F.lit(False)
+    vessels = (one_row_per_vessel(registry)
+               .join(key_mark(fleet, "listed"), "_jk", "left").join(key_mark(models, "on_models"), "_jk", "left")
+               .withColumns({"listed": F.coalesce("listed", no), "on_models": F.coalesce("on_models", no)}))
+    listed = (vessels.filter(F.col("listed") & F.col("glimo").isNotNull())
+              .groupBy("glimo").agg(F.count(F.lit(1)).alias("listed_sisters")))
+    groups = group_stats(registry).join(listed, "glimo", "left").withColumnRenamed("glimo", "_group")
+    # Vessels without a group get a join value of their own, so they do not meet in one task.
+    own = F.coalesce(F.col("glimo"), F.concat(F.lit("vessel "), F.col("_jk")))
+    grouped = F.col("glimo").isNotNull()
+    return (vessels.withColumn("_own", own).join(groups, F.col("_own") == F.col("_group"), "left")
+            .withColumns({
+                "role": F.when(grouped, role_rule(F.col("group_size"), F.col("dob"), F.col("earliest_dob"),
+                                                  F.col("latest_dob"))),
+                "listed_sisters": F.when(grouped, F.coalesce("listed_sisters", F.lit(0))).otherwise(0)})
+            .drop("_own", "_group", "group_size", "earliest_dob", "latest_dob"))
+
+
 def vessel_detail_intended_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
                               regions: DataFrame, models: DataFrame,
                               ship_types: DataFrame) -> DataFrame:
-    """The vessel detail with the apparent intent of the join rules.
+    """The vessel detail with the apparent intent of the join rules: one row per fleet row.
 
-    * One registry match per vessel: each distinct registry row is used once
-      for its attributes, its area and its role, instead of three
-      independent registry joins mixing attributes across class entries.
-      Exact repeated registry rows count once; a country listed twice in the
-      region map takes its smallest area.
+    * A vessel has one registry row (:func:`one_row_per_vessel`), which gives
+      its attributes and its area.  A country or type detail listed twice
+      takes its smallest area or ship type.
     * Cases decide presence and flags, not multiplicity: a vessel needs at
       least one case, and a flag is 'Yes' when any of its cases says 'Yes'.
     * ``transfer`` is 'Y' when the vessel is on the model list.
     * ``sers_sister`` is 'Y' when another vessel of the same sister group is
       on the client fleet list, and such a vessel enrols as 'sers_sister'
       when neither its status nor the transfer flag decides.
-    Fleet rows are still one output row each (repeated fleet rows repeat).
     """
-    types = broadcast_if_small(ship_types.select("type_detail", "ship_type"))
+    types = broadcast_if_small(ship_types.groupBy("type_detail").agg(F.min("ship_type").alias("ship_type")))
     areas = broadcast_if_small(
         regions.groupBy(F.col("country").alias("manager_country")).agg(F.min("area").alias("area")))
-    reg = keyed(with_optional_roles(registry.dropDuplicates()), "imo_no")
-    fleet_k = keyed(fleet, "lr_no")
-
-    f = _counted(fleet_k.select("_jk", *FLEET_DETAIL_COLUMNS), ["_jk", *FLEET_DETAIL_COLUMNS],
-                 "_wf")
-    r = (reg.select("_jk", "imo_key", *REGISTRY_DETAIL_COLUMNS, "role")
-         .join(types, "type_detail", "inner")
-         .join(areas, "manager_country", "inner"))
-    c = (keyed(cases, "imo_no").groupBy("_jk")
-         .agg(F.max("note_flag").alias("note_flag"), F.max("eco_flag").alias("eco_flag")))
-    m = keyed(models, "lr_no").select("_jk").distinct().withColumn("_on_models", F.lit(True))
-
-    fleet_glimo = (fleet_k.select("_jk").distinct()
-                   .join(reg.select("_jk", "glimo").filter(F.col("glimo").isNotNull()).distinct(),
-                         "_jk", "inner"))
-    sisters_on_fleet = fleet_glimo.groupBy("glimo").agg(F.count(F.lit(1)).alias("_fleet_sisters"))
-
-    joined = (
-        f.join(r, "_jk", "inner").join(c, "_jk", "inner").join(m, "_jk", "left")
-        .join(sisters_on_fleet, "glimo", "left")
-    )
-    rows = expand_rows(joined, "_wf").withColumn("imo_no", F.col("imo_key"))
-    return finish_detail(
-        rows,
-        transfer=F.when(F.col("_on_models"), F.lit("Y")).otherwise(F.lit("N")),
-        sers_sister=F.when(F.coalesce(F.col("_fleet_sisters"), F.lit(0)) >= 2, F.lit("Y"))
-        .otherwise(F.lit("N")),
-        sister_rule=True,
-    )
+    vessels = (marked_vessels(registry, fleet, models).filter("listed")
+               .select("_jk", F.col("imo_key").alias("imo_no"), *REGISTRY_DETAIL_COLUMNS, "role", "on_models",
+                       "listed_sisters")
+               .join(types, "type_detail", "inner").join(areas, "manager_country", "inner"))
+    flags = (keyed(cases, "imo_no").groupBy("_jk")
+             .agg(F.max("note_flag").alias("note_flag"), F.max("eco_flag").alias("eco_flag")))
+    rows = (keyed(fleet, "lr_no").select("_jk", *FLEET_DETAIL_COLUMNS)
+            .join(vessels, "_jk", "inner").join(flags, "_jk", "inner"))
+    return finish_detail(rows, transfer=F.when(F.col("on_models"), "Y").otherwise("N"),
+                         sers_sister=F.when(F.col("listed_sisters") >= 2, "Y").otherwise("N"), sister_rule=True)
 
 
 def vessel_detail_intended(spark: SparkSession, sf_dir: str) -> DataFrame:

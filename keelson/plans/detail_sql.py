@@ -8,7 +8,9 @@ the long-form manager summary over it.
 from __future__ import annotations
 
 from keelson.config import RATE_CARD
+from keelson.plans.lists_sql import LIST_EXPORT_MERGE_SQL
 from keelson.plans.summary_sql import MANAGER_SUMMARY_SQL
+from keelson.schemas import SHIP_REGISTRY, VESSEL_DETAIL
 
 # White space as Python's str.isspace sees it, for RE2 (whose \s is ASCII only).
 _WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -70,6 +72,15 @@ WITH detail_export AS ({VESSEL_DETAIL_SQL})
 SELECT * FROM ({MANAGER_SUMMARY_SQL})
 """
 
+LIST_MANAGER_REPORT_SQL = f"""
+WITH fleet_list AS (
+  SELECT fields['LR_No'] AS lr_no, fields['Ship_Name'] AS ship_name, fields['Client_Name'] AS client_name,
+    fields['Contract_Signed_Date'] AS contract_signed_date, fields['Status'] AS status
+  FROM ({LIST_EXPORT_MERGE_SQL})
+)
+SELECT * FROM ({FLEET_MANAGER_REPORT_SQL})
+"""
+
 CANONICAL_IMO_KEYS_SQL = f"""
 SELECT lr_no, {canon('lr_no')} AS imo_key, CAST(count(*) AS BIGINT) AS rows
 FROM fleet_list WHERE lr_no IS NOT NULL GROUP BY lr_no
@@ -106,7 +117,6 @@ WHERE fk.imo_key IS NOT NULL
 """
 
 def _detail_read_back() -> str:
-    from keelson.schemas import VESSEL_DETAIL
     cols = [f"nullif({f.name}, '') AS {f.name}" if f.dataType.typeName() == "string" else f.name
             for f in VESSEL_DETAIL.fields]
     return "SELECT " + ", ".join(cols) + " FROM detail_export"
@@ -116,38 +126,35 @@ def _detail_read_back() -> str:
 # comes back as null.
 DETAIL_CSV_EXPORT_SQL = _detail_read_back()
 
-VESSEL_DETAIL_INTENDED_SQL = f"""
-WITH {RATE_CARD_CTE},
-rd AS (SELECT DISTINCT * FROM ship_registry),
-grouped AS (
-  SELECT *,
-    CASE WHEN n = 1 THEN 'Lead'
+# One registry row per vessel key k: smallest class code, then the other columns in table order.
+ONE_ROW_PER_VESSEL_CTE = f"""one AS (
+  SELECT *, CASE WHEN glimo IS NULL THEN NULL
+         WHEN n = 1 THEN 'Lead'
          WHEN n = 2 THEN CASE WHEN dob = mn THEN 'Lead' ELSE 'Sister' END
          ELSE CASE WHEN dob = mx THEN 'Sister' ELSE 'Lead' END END AS role
-  FROM (SELECT *, count(*) OVER w AS n, min(dob) OVER w AS mn, max(dob) OVER w AS mx
-        FROM rd WHERE glimo IS NOT NULL WINDOW w AS (PARTITION BY glimo))
-),
-reg AS (
-  SELECT * EXCLUDE (n, mn, mx) FROM grouped
-  UNION ALL
-  SELECT *, CAST(NULL AS VARCHAR) AS role FROM rd WHERE glimo IS NULL
-),
+  FROM (SELECT *, {canon('imo_no')} AS k, count(*) OVER w AS n, min(dob) OVER w AS mn, max(dob) OVER w AS mx
+        FROM ship_registry WINDOW w AS (PARTITION BY glimo))
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY class1 NULLS LAST, {", ".join(
+      f"{f.name} NULLS FIRST" for f in SHIP_REGISTRY.fields if f.name != "class1")}) = 1
+)"""
+
+VESSEL_DETAIL_INTENDED_SQL = f"""
+WITH {RATE_CARD_CTE},
+{ONE_ROW_PER_VESSEL_CTE},
 areas AS (SELECT country, min(area) AS area FROM manager_regions GROUP BY country),
 r AS (
-  SELECT reg.*, {canon('reg.imo_no')} AS k, t.ship_type, a.area
-  FROM reg JOIN ship_type_map t ON t.type_detail = reg.type_detail
-  JOIN areas a ON a.country = reg.manager_country
+  SELECT one.*, t.ship_type, a.area
+  FROM one JOIN (SELECT type_detail, min(ship_type) AS ship_type FROM ship_type_map GROUP BY ALL) t
+    ON t.type_detail = one.type_detail
+  JOIN areas a ON a.country = one.manager_country
 ),
 f AS (SELECT *, {canon('lr_no')} AS k FROM fleet_list),
 c AS (SELECT {canon('imo_no')} AS k, max(note_flag) AS note_flag, max(eco_flag) AS eco_flag
       FROM case_summary GROUP BY 1),
 m AS (SELECT DISTINCT {canon('lr_no')} AS k, true AS on_models FROM model_list),
 fg AS (
-  SELECT glimo, count(*) AS fleet_sisters FROM (
-    SELECT DISTINCT fk.k, rr.glimo
-    FROM (SELECT DISTINCT k FROM f) fk
-    JOIN (SELECT DISTINCT {canon('imo_no')} AS k, glimo FROM reg WHERE glimo IS NOT NULL) rr
-      ON rr.k IS NOT DISTINCT FROM fk.k)
+  SELECT glimo, count(*) AS fleet_sisters FROM one
+  WHERE glimo IS NOT NULL AND EXISTS (SELECT 1 FROM f WHERE f.k IS NOT DISTINCT FROM one.k)
   GROUP BY glimo
 ),
 joined AS (
@@ -177,3 +184,55 @@ FROM typed
 LEFT JOIN card a ON a.card_key = typed.enrol_type
 LEFT JOIN card b ON b.card_key = typed.ship_type
 """
+
+UNLISTED_FLEET_FEES_SQL = f"""
+WITH {RATE_CARD_CTE},
+{ONE_ROW_PER_VESSEL_CTE},
+f AS (SELECT DISTINCT {canon('lr_no')} AS k FROM fleet_list),
+m AS (SELECT DISTINCT {canon('lr_no')} AS k FROM model_list),
+listed AS (SELECT DISTINCT glimo FROM one JOIN f USING (k) WHERE glimo IS NOT NULL),
+typed AS (
+  SELECT *, CASE WHEN k IN (SELECT k FROM m WHERE k IS NOT NULL) THEN 'transfer'
+                 WHEN glimo IN (SELECT glimo FROM listed) THEN 'sers_sister' ELSE role END AS enrol_type
+  FROM one WHERE k IS NOT NULL AND k NOT IN (SELECT k FROM f WHERE k IS NOT NULL)
+),
+rates AS (SELECT type_detail, max(fee) AS fee FROM ship_type_map JOIN card ON card_key = ship_type GROUP BY ALL),
+priced AS (
+  SELECT typed.*, CASE WHEN enrol_type IS NULL THEN coalesce(rates.fee, 0) ELSE card.fee END AS enrol_fee
+  FROM typed LEFT JOIN card ON card_key = enrol_type LEFT JOIN rates ON rates.type_detail = typed.type_detail
+)
+SELECT manager, manager_country, area, CAST(count(*) AS BIGINT) AS ships,
+  CAST(sum(enrol_fee) AS BIGINT) AS enrol_fee, avg(enrol_fee) AS cpe
+FROM priced JOIN (SELECT DISTINCT country, area FROM manager_regions) g ON g.country = manager_country
+WHERE manager IS NOT NULL AND area IS NOT NULL GROUP BY ALL
+"""
+
+
+def _column_changes() -> str:
+    parts = []
+    for field in VESSEL_DETAIL.fields:
+        if field.name == "imo_no":
+            continue
+        text = f"regexp_replace(CAST({field.name} AS VARCHAR), '\\.0$', '')" if field.name == "lbp" else (
+            f"CAST({field.name} AS VARCHAR)")
+        values = [f"coalesce(list_sort(list(DISTINCT {text}) FILTER (WHERE {side} AND {field.name} IS NOT NULL)), [])"
+                  for side in ("NOT fresh", "fresh")]
+        parts.append(f"SELECT k AS imo_no, 'changed' AS change, '{field.name}' AS column_name, "
+                     f"{values[0]} AS old_values, {values[1]} AS new_values FROM both_sides GROUP BY k "
+                     "HAVING bool_or(fresh) AND bool_or(NOT fresh) AND old_values <> new_values")
+    return " UNION ALL ".join(parts)
+
+
+VESSEL_DETAIL_CHANGES_SQL = f"""
+WITH both_sides AS MATERIALIZED (
+  SELECT * FROM (
+    SELECT *, {canon('imo_no')} AS k, true AS fresh FROM ({VESSEL_DETAIL_SQL})
+    UNION ALL BY NAME SELECT *, {canon('imo_no')} AS k, false AS fresh FROM detail_export)
+  WHERE k IS NOT NULL
+)
+SELECT k AS imo_no, CASE WHEN bool_or(fresh) THEN 'new' ELSE 'gone' END AS change, 'imo_no' AS column_name,
+  CASE WHEN bool_or(fresh) THEN [] ELSE [k] END AS old_values,
+  CASE WHEN bool_or(fresh) THEN [k] ELSE [] END AS new_values
+FROM both_sides GROUP BY k HAVING bool_or(fresh) <> bool_or(NOT fresh)
+UNION ALL {_column_changes()}
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.config import DETAIL_COLUMNS
-from keelson.plans.detail import read_sources, vessel_detail_of
+from keelson.plans.detail import SOURCES, read_sources, vessel_detail_of
+from keelson.plans.lists import merge_into_state
 from keelson.plans.summary import manager_summary_job
 from keelson.schemas import VESSEL_DETAIL
 from keelson.session import run_dir
@@ -25,9 +27,13 @@ def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: st
     manager, country and area.  Existing outputs under ``out_dir`` are an
     error unless ``replace`` is set, which replaces them.
     """
-    t = read_sources(spark, sources_root)
-    detail = vessel_detail_of(t["fleet_list"], t["ship_registry"], t["case_summary"],
-                              t["manager_regions"], t["model_list"], t["ship_type_map"])
+    return report_from_sources(spark, read_sources(spark, sources_root), out_dir, replace)
+
+
+def report_from_sources(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str,
+                        replace: bool = False) -> DataFrame:
+    """The same report from source tables given by name."""
+    detail = vessel_detail_of(*[sources[name] for name in SOURCES])
     detail_path = f"{out_dir}/vessel_detail"
     write_table(detail, detail_path, mode=write_mode(replace))
     saved = spark.read.schema(VESSEL_DETAIL).parquet(detail_path)
@@ -40,6 +46,34 @@ def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fleet_manager_report_job(spark, sf_dir, run_dir(spark, "fleet_manager_report"))
 
 
+# Fleet columns and the list fields that hold them.
+LIST_FLEET_FIELDS = {"lr_no": "LR_No", "ship_name": "Ship_Name", "client_name": "Client_Name",
+                     "contract_signed_date": "Contract_Signed_Date", "status": "Status"}
+
+
+def list_manager_report_job(spark: SparkSession, pages: DataFrame, sources_root: str, out_dir: str,
+                            replace: bool = False) -> DataFrame:
+    """The manager report with the client fleet taken from landed list pages.
+
+    The pages are merged into the list state under ``out_dir``; the current
+    version of every item is one fleet row, saved as a table.  The other five
+    sources are read from ``sources_root``.
+    """
+    state = merge_into_state(spark, pages, f"{out_dir}/list_state")
+    fleet = state.select(*[F.try_element_at("fields", F.lit(field)).alias(name)
+                           for name, field in LIST_FLEET_FIELDS.items()])
+    write_table(fleet, f"{out_dir}/fleet_rows", mode=write_mode(replace))
+    sources = {name: read_table(spark, sources_root, name) for name in SOURCES if name != "fleet_list"}
+    sources["fleet_list"] = spark.read.schema(fleet.schema).parquet(f"{out_dir}/fleet_rows")
+    return report_from_sources(spark, sources, out_dir, replace)
+
+
+def list_manager_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 43-column manager report from landed list pages to the summary."""
+    return list_manager_report_job(spark, read_table(spark, tables_dir, "list_pages"), tables_dir,
+                                   run_dir(spark, "list_manager_report"))
+
+
 def detail_csv_export_job(spark: SparkSession, detail: DataFrame, path: str,
                           replace: bool = False) -> DataFrame:
     """Write the detail as headed CSV (report display names, 32-column order); read it back.

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from keelson.plans import detail, detail_sql, lists, lists_sql, pricing, registry, registry_sql
+from keelson.plans import detail, detail_sql, fleet_changes, lists, lists_sql, pricing, registry, registry_sql
 from keelson.plans import report, sheets, sheets_sql, summary, summary_sql
 from oracle import assert_same, duck
 
@@ -35,6 +35,9 @@ CASES = [
     (detail.vessel_detail, detail_sql.VESSEL_DETAIL_SQL),
     (detail.vessel_detail_intended, detail_sql.VESSEL_DETAIL_INTENDED_SQL),
     (report.fleet_manager_report, detail_sql.FLEET_MANAGER_REPORT_SQL),
+    (report.list_manager_report, detail_sql.LIST_MANAGER_REPORT_SQL),
+    (fleet_changes.vessel_detail_changes, detail_sql.VESSEL_DETAIL_CHANGES_SQL),
+    (fleet_changes.unlisted_fleet_fees, detail_sql.UNLISTED_FLEET_FEES_SQL),
     (detail.canonical_imo_keys, detail_sql.CANONICAL_IMO_KEYS_SQL),
     (detail.fleet_unmatched_vessels, detail_sql.FLEET_UNMATCHED_VESSELS_SQL),
     (detail.vessel_source_matches, detail_sql.VESSEL_SOURCE_MATCHES_SQL),

@@ -65,4 +65,3 @@ def test_hot_key_detail_is_exact_with_skew_splitting(spark, sf_small):
         final_plan = split._jdf.queryExecution().executedPlan().toString()
     assert "skew=true" in final_plan
     assert split_rows == plain
-    assert spark_rows(detail.vessel_detail_of(*args, spread_above=2)) == plain
