@@ -70,6 +70,9 @@ RATE_CARD = {
 # the column they fill.
 VESSEL_KEY_HEADERS = {"LR No": "lr_no", "LRNo": "lr_no"}
 
+# All spellings of the vessel number's header.
+VESSEL_KEY_SPELLINGS = ("IMO No", "LR No", "LRNo")
+
 # Fleet-list fields that the list export drops.
 LIST_SYSTEM_FIELDS = ("FolderChildCount", "Edit", "_ComplianceFlags")
 

@@ -13,11 +13,15 @@ results reach the driver: the field names of the flat export.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.config import LIST_SYSTEM_FIELDS
 from keelson.functions import decode_field_name
+from keelson.operators.keyed import read_if_exists
 from keelson.operators.lookup import broadcast_if_small
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
@@ -49,13 +53,14 @@ def clean_fields(fields: Column) -> Column:
     return F.coalesce(F.map_from_entries(last_wins), empty)
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Items of the given pages: one row per item with its 1-based position.
 
-    Works on a batch or a stream of pages; a page without items gives no row.
+    Works on a batch or a stream of pages; a page without items gives no row,
+    or with ``keep_empty`` one row without a position.
     """
-    exploded = pages.select("export_id", "page_no", "fetched_at",
-                            F.posexplode("value").alias("_pos", "_item"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = pages.select("export_id", "page_no", "fetched_at", explode("value").alias("_pos", "_item"))
     return exploded.select(
         "export_id", "page_no", "fetched_at",
         (F.col("_pos") + 1).cast("int").alias("position"),
@@ -96,17 +101,18 @@ def list_export_audit_of(pages: DataFrame) -> DataFrame:
     """Per export run: pages, failed pages, items, last page and completeness.
 
     A run is complete when its highest page has items and no next link.
+    Items are counted where the pages are read; only the counts are shuffled.
     """
-    p = distinct_pages(pages)
-    last = F.max_by(F.struct(F.col("value").isNotNull().alias("ok"),
-                             F.col("next_link").isNull().alias("end")), "page_no")
+    landed = F.struct(
+        F.col("value").isNotNull().alias("ok"), F.col("next_link").isNull().alias("end"),
+        F.when(F.col("value").isNull(), 0).otherwise(F.size("value")).alias("items"))
+    p = (pages.select("export_id", "page_no", "fetched_at", landed.alias("_landed"))
+         .groupBy("export_id", "page_no").agg(F.max_by("_landed", "fetched_at").alias("_p")))
     return (
         p.groupBy("export_id")
-        .agg(F.count(F.lit(1)).alias("pages"),
-             F.count_if(F.col("value").isNull()).alias("failed_pages"),
-             F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.size("value"))).cast("long"), F.lit(0).cast("long")).alias("items"),
-             F.max("page_no").alias("last_page"),
-             last.alias("_last"))
+        .agg(F.count(F.lit(1)).alias("pages"), F.count_if(~F.col("_p.ok")).alias("failed_pages"),
+             F.sum("_p.items").alias("items"), F.max("page_no").alias("last_page"),
+             F.max_by("_p", "page_no").alias("_last"))
         .select("export_id", "pages", "failed_pages", "items", "last_page",
                 (F.col("_last.ok") & F.col("_last.end")).alias("complete"))
     )
@@ -137,23 +143,34 @@ def latest_versions(items: DataFrame) -> DataFrame:
     )
 
 
+STATE_VERSIONS = "number long, folder string"
+
+
+def newest_version(spark: SparkSession, state_path: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete version of a state table."""
+    versions = read_if_exists(spark, f"{state_path}/versions", STATE_VERSIONS)
+    newest = None if versions is None else versions.orderBy(F.desc("number"), "folder").first()
+    return None if newest is None else (newest["number"], f"{state_path}/{newest['folder']}")
+
+
 def merge_into_state(spark: SparkSession, pages: DataFrame, state_path: str) -> DataFrame:
     """Upsert the items of ``pages`` into the current-state table at ``state_path``.
 
-    The merged state is checkpointed to the cluster's checkpoint folder
-    before the table is replaced, so the write never reads the table it
-    overwrites and a lost executor recomputes from the checkpoint.  Merging
-    an export that is already in the state leaves it unchanged.
+    Each merge writes a whole new version beside the old one and names it in
+    ``versions`` only when it is complete, so a merge that stops half way
+    leaves the earlier state as it was.  Older versions stay until someone
+    removes them.  Merging an export that is already in the state leaves its
+    rows unchanged.
     """
-    from keelson.operators.keyed import read_if_exists
-
-    checkpoint_dir(spark)
     new = page_items(distinct_pages(pages)).select(*STATE_COLUMNS)
-    current = read_if_exists(spark, state_path, new.schema)
-    both = new if current is None else current.unionByName(new)
-    merged = latest_versions(both).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(state_path)
-    return spark.read.schema(new.schema).parquet(state_path)
+    newest = newest_version(spark, state_path)
+    both = new if newest is None else spark.read.schema(new.schema).parquet(newest[1]).unionByName(new)
+    folder = f"version-{uuid.uuid4().hex}"
+    latest_versions(both).write.parquet(f"{state_path}/{folder}")
+    number = 1 if newest is None else newest[0] + 1
+    (spark.createDataFrame([(number, folder)], STATE_VERSIONS).coalesce(1)
+     .write.mode("append").parquet(f"{state_path}/versions"))
+    return spark.read.schema(new.schema).parquet(f"{state_path}/{folder}")
 
 
 def list_export_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -170,7 +187,8 @@ CHANGE_COLUMNS = ["id", "export_id", "previous_export_id", "field", "old_value",
 
 def export_starts(pages: DataFrame) -> DataFrame:
     """Per export run, the fetch time of its first landed page."""
-    return distinct_pages(pages).groupBy("export_id").agg(F.min("fetched_at").alias("export_start"))
+    fetched = pages.groupBy("export_id", "page_no").agg(F.max("fetched_at").alias("fetched_at"))
+    return fetched.groupBy("export_id").agg(F.min("fetched_at").alias("export_start"))
 
 
 def item_versions(pages: DataFrame) -> DataFrame:
@@ -257,20 +275,25 @@ def flat_export_of(items: DataFrame) -> DataFrame:
 
 def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str,
                     replace: bool = False) -> DataFrame:
-    """Write each export run as a headed CSV under ``out_dir/export_id=<run>``.
+    """Write each export run as a headed CSV under ``out_dir/export_id=<run>``; return what was written.
 
     Pages without any item write nothing, not even an empty folder.
     Existing output at ``out_dir`` is an error unless ``replace`` is set.
+    The unpacked items are kept in the checkpoint folder meanwhile, so the
+    pages are decoded once for the field names and the rows.
     """
-    from keelson.sources.sinks import CSV_OPTIONS, write_mode
+    from keelson.sources.sinks import CSV_OPTIONS, read_csv_back, write_mode
 
-    flat = flat_export_of(list_items_of(pages))
+    checkpoint_dir(spark)
+    flat = flat_export_of(list_items_of(pages).checkpoint(eager=True))
     if flat.isEmpty():
         return flat
     flat.write.mode(write_mode(replace)).partitionBy("export_id").options(**CSV_OPTIONS).csv(out_dir)
-    return flat
+    columns = [field for field in flat.schema.fields if field.name != "export_id"]
+    written = read_csv_back(spark, out_dir, T.StructType([*columns, flat.schema["export_id"]]))
+    return written.select("export_id", *["`" + field.name.replace("`", "``") + "`" for field in columns])
 
 
 def list_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every list export run as one flat table (stacked, keyed by export id)."""
-    return flat_export_of(list_items_of(read_table(spark, sf_dir, "list_pages")))
+    """Every list export run as one flat table, as its CSV files hold it (an empty text reads as null)."""
+    return list_export_job(spark, read_table(spark, sf_dir, "list_pages"), f"{run_dir(spark, 'list_export')}/runs")

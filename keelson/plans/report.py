@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.config import DETAIL_COLUMNS
+from keelson.config import DETAIL_COLUMNS, VESSEL_KEY_SPELLINGS
 from keelson.plans.detail import SOURCES, read_sources, vessel_detail_of
 from keelson.plans.lists import merge_into_state
 from keelson.plans.summary import manager_summary_job
-from keelson.schemas import VESSEL_DETAIL
+from keelson.schemas import TABLES, VESSEL_DETAIL
 from keelson.session import run_dir
 from keelson.sources.sinks import read_csv_back, write_csv, write_mode, write_table
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_headed_csv, read_table
 
 
 def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: str,
@@ -89,3 +89,30 @@ def detail_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved vessel detail written to CSV and read back."""
     return detail_csv_export_job(spark, read_table(spark, sf_dir, "detail_export"),
                                  f"{run_dir(spark, 'detail_csv_export')}/vessel_detail_csv")
+
+
+def read_export_sources(spark: SparkSession, exports_dir: str) -> dict[str, DataFrame]:
+    """The six sources from headed CSV exports, ``<exports_dir>/<table>.csv`` each.
+
+    Columns are found by header, in any order; the vessel key may be headed
+    'IMO No', 'LR No' or 'LRNo' in every file.  The region list is Latin-1,
+    the others are UTF-8.  A column heading may be the column's name or its
+    label in the detail report.
+    """
+    labels = {label: name for name, label in DETAIL_COLUMNS}
+    sources = {}
+    for name in SOURCES:
+        key = next((c for c in ("lr_no", "imo_no") if c in TABLES[name].names), None)
+        aliases = {header: column for header, column in labels.items() if column in TABLES[name].names}
+        if key:
+            aliases |= dict.fromkeys(VESSEL_KEY_SPELLINGS, key)
+        sources[name] = read_headed_csv(spark, f"{exports_dir}/{name}.csv", TABLES[name], aliases,
+                                        "ISO-8859-1" if name == "manager_regions" else "UTF-8")
+    return sources
+
+
+def detail_from_exports_job(spark: SparkSession, exports_dir: str, out_path: str,
+                            replace: bool = False) -> DataFrame:
+    """The vessel detail of a folder of CSV exports, written as headed CSV and read back."""
+    sources = read_export_sources(spark, exports_dir)
+    return detail_csv_export_job(spark, vessel_detail_of(*[sources[name] for name in SOURCES]), out_path, replace)

@@ -364,6 +364,39 @@ def manager_analytics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return manager_analytics_of(rows)
 
 
+def saved_import_rows(saved: DataFrame) -> DataFrame:
+    """A saved import under the columns that the analytics uses.
+
+    Names match after stripping, lower-casing and turning spaces into ``_``
+    ('Technical.Manager' is 'technical.manager'); of two that match the
+    first counts, and a column that the table lacks is null.
+    """
+    places: dict[str, int] = {}
+    for place, name in enumerate(saved.columns):
+        places.setdefault(name.strip().lower().replace(" ", "_"), place)
+    table = saved.toDF(*[f"_c{i}" for i in range(len(saved.columns))])
+    return table.select(*[
+        (F.col(f"_c{places[header]}") if header in places else F.lit(None)).cast("string").alias(out)
+        for header, out in SHEET_COLUMNS])
+
+
+def saved_import_analytics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manager analytics of an import that was saved under the sheet's own column names."""
+    out = run_dir(spark, "saved_import_analytics")
+    rows = sheet_rows(_cells(spark, sf_dir))
+    rows.select("workbook", "row_no", *[F.col(o).alias(h) for h, o in SHEET_COLUMNS]).write.parquet(f"{out}/import")
+    return saved_import_analytics_job(spark, f"{out}/import", out)
+
+
+def saved_import_analytics_job(spark: SparkSession, import_path: str, out_dir: str,
+                               replace: bool = False) -> DataFrame:
+    """Run the analytics on the Parquet table at ``import_path``; write its CSV and table to ``out_dir``."""
+    rows = saved_import_rows(spark.read.parquet(import_path))
+    manager_analytics_job(spark, rows, f"{out_dir}/technical_manager_analytics_csv",
+                          table_path=f"{out_dir}/technical_manager_analytics", replace=replace)
+    return manager_analytics_of(rows)
+
+
 def analytics_sql_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SQL column types of the wide analytics table."""
     return analytics_sql_types_of(spark, sheet_rows(_cells(spark, sf_dir)))

@@ -2,15 +2,16 @@
 
 Pages land as Parquet files in a landing folder (any number of files, in
 any order, a page possibly more than once).  A Structured Streaming query
-reads them as a file stream, keeps each (export_id, page_no) once with a
+reads them as a file stream, keeps each fetch of a page once with a
 stateful de-duplication, unpacks the items with the same expressions as the
 batch job, and appends them to a Parquet sink.  The checkpoint holds the
 files already read and the de-duplication state; the file sink commits each
 micro-batch in its own log.  Together they make the output exactly-once: a
 stopped query restarted on the same checkpoint resumes where it stopped,
-and a page landing twice adds its items once.
+and a page landing twice adds its items once.  When a page was fetched again,
+readers see the items of its latest fetch, whichever landed first.
 
-The de-duplication state holds one key per distinct page, not per item, and
+The de-duplication state holds one key per fetched page, not per item, and
 keeps it for the life of the query, so a page may land however late.  Large
 state belongs in the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), set on the session
@@ -20,6 +21,7 @@ before the first start of a query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.plans.lists import ITEM_COLUMNS, page_items
@@ -46,7 +48,7 @@ def list_item_stream(spark: SparkSession, landing_dir: str,
         pages = reader.schema(LIST_PAGES).parquet(landing_dir)
     else:
         raise ValueError(f"landed pages are 'parquet' or 'json', not {landed_format!r}")
-    return page_items(pages.dropDuplicates(["export_id", "page_no"])).select(*ITEM_COLUMNS)
+    return page_items(pages.dropDuplicates(["export_id", "page_no", "fetched_at"]), keep_empty=True)
 
 
 def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str, *,
@@ -77,5 +79,8 @@ def drain_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 
 def read_list_stream_output(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The items committed to the sink so far (only committed micro-batches)."""
-    return spark.read.parquet(sink_dir).select(*ITEM_COLUMNS)
+    """The items committed to the sink so far, of the latest fetch of every page."""
+    items = spark.read.parquet(sink_dir)
+    latest = items.groupBy("export_id", "page_no").agg(F.max("fetched_at").alias("fetched_at"))
+    return (items.join(latest, ["export_id", "page_no", "fetched_at"]).filter(F.col("position").isNotNull())
+            .select(*ITEM_COLUMNS))

@@ -15,6 +15,7 @@ from keelson.plans.lists import (
     list_field_names_of,
     list_items_of,
     merge_into_state,
+    newest_version,
 )
 from keelson.plans.report import detail_csv_export_job
 from keelson.plans.sheets import IMPORT_SCHEMA, keyed_import_job, sheet_import_job, sheet_rows
@@ -166,6 +167,16 @@ def test_merge_keeps_latest_version_and_replay_changes_nothing(spark, scratch):
     assert latest == {"1": "e2", "2": "e1", "3": "e1"}
 
 
+def test_merge_that_stopped_before_its_end_leaves_the_old_state(spark, scratch):
+    pages, state = _pages(spark), os.path.join(scratch, "state")
+    first = spark_rows(merge_into_state(spark, pages, state))
+    # A made-up leftover: items of a merge that never named its version.
+    pages.limit(1).write.parquet(os.path.join(state, "version-unfinished"))
+    _, folder = newest_version(spark, state)
+    assert spark_rows(spark.read.parquet(folder)) == first
+    assert spark_rows(merge_into_state(spark, pages, state)) == first
+
+
 def test_stream_resumes_without_loss_or_repeats(spark, scratch):
     pages = _pages(spark)
     landing, sink, ckpt = (os.path.join(scratch, d) for d in ("landing", "sink", "ckpt"))
@@ -260,7 +271,7 @@ def test_flat_export_matches_items_on_real_pages(spark, sf_small, odd_dir):
         fields = head + names
         flat = list_export(spark, root)
         assert flat.columns == ["export_id", "id", *fields]
-        want = normalized((r["export_id"], r["id"], *[r["fields"].get(k) for k in fields])
+        want = normalized((r["export_id"], r["id"] or None, *[r["fields"].get(k) or None for k in fields])
                           for r in items)
         assert spark_rows(flat) == want
 
@@ -305,3 +316,30 @@ def test_outputs_are_replaced_only_when_asked(spark, scratch):
     write_csv(df.withColumn("v", F.lit(2).cast("long")), path, replace=True)
     back = spark.read.schema("k string, v long").option("header", True).csv(path)
     assert [tuple(r) for r in back.collect()] == [("a", 2)]
+
+
+def test_stream_shows_the_latest_fetch_of_a_page_in_either_order(spark, scratch):
+    """Made-up pages: each is fetched twice, and the second fetch changed the items or failed."""
+    pages = _pages(spark).filter("value IS NOT NULL")
+    changed = (pages.withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 1 hour"))
+               .withColumn("value", F.when(F.col("export_id") == "e1", F.slice("value", 1, 1))))
+    expected = spark_rows(list_items_of(pages.unionByName(changed)))
+    assert len(expected) == 1
+    for name, order in (("forward", (pages, changed)), ("backward", (changed, pages))):
+        landing, sink, ckpt = (os.path.join(scratch, name, d) for d in ("landing", "sink", "ckpt"))
+        for part in order:
+            part.write.mode("append").parquet(landing)
+            drain_list_stream(spark, landing, sink, ckpt)
+        assert spark_rows(read_list_stream_output(spark, sink)) == expected
+
+
+def test_vessel_with_two_class_entries_gives_one_intended_row_per_fleet_row(spark, sf_small):
+    from keelson.plans import detail
+
+    sources = detail.read_sources(spark, sf_small)
+    plain = detail.vessel_detail_intended_of(*[sources[name] for name in detail.SOURCES])
+    keys = plain.groupBy("imo_no").count().orderBy("imo_no").collect()
+    entry = sources["ship_registry"].filter(F.col("imo_no") == keys[0]["imo_no"]).limit(1)
+    sources["ship_registry"] = sources["ship_registry"].unionByName(entry.withColumn("class1", F.lit("ZZ")))
+    again = detail.vessel_detail_intended_of(*[sources[name] for name in detail.SOURCES])
+    assert again.groupBy("imo_no").count().orderBy("imo_no").collect() == keys

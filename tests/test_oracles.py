@@ -62,6 +62,7 @@ CASES = [
     (sheets.sheet_type_crosstab, sheets_sql.SHEET_TYPE_CROSSTAB_SQL),
     (sheets.sheet_class_crosstab, sheets_sql.SHEET_CLASS_CROSSTAB_SQL),
     (sheets.manager_analytics, sheets_sql.MANAGER_ANALYTICS_SQL),
+    (sheets.saved_import_analytics, sheets_sql.MANAGER_ANALYTICS_SQL),
     (sheets.analytics_sql_types, sheets_sql.ANALYTICS_SQL_TYPES_SQL),
     (lists.list_items, lists_sql.LIST_ITEMS_SQL),
     (lists.list_field_names, lists_sql.LIST_FIELD_NAMES_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from keelson.plans import detail, lists, registry, sheets, summary
+from keelson.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -33,9 +34,18 @@ def test_narrow_report_reads_only_its_columns(spark, sf_small):
     assert "gb_owner" not in schema and "ship_builder" not in schema
 
 
-def test_detail_does_not_read_fleet_comments(spark, sf_small):
-    plan = _plan(detail.vessel_detail(spark, sf_small))
-    assert "sers_comments" not in plan
+def test_detail_shuffles_wide_rows_once_and_reads_no_comments(spark, sf_small):
+    sources = detail.read_sources(spark, sf_small)
+    plan = _plan(detail.detail_combinations(*[sources[name] for name in detail.SOURCES]))
+    assert "FileScan" in plan and "sers_comments" not in plan
+    aggregates = [line for line in plan.split("\n") if "HashAggregate" in line or "SortAggregate" in line]
+    assert aggregates and not any("client_name" in line or "ship_builder" in line for line in aggregates)
+
+
+def test_list_audit_shuffles_counts_only(spark, sf_small):
+    plan = _plan(lists.list_export_audit(spark, sf_small))
+    aggregates = [line for line in plan.split("\n") if "Aggregate" in line]
+    assert aggregates and not any("value#" in line for line in aggregates)
 
 
 def test_sheet_filter_is_pushed_to_the_scan(spark, sf_small):
@@ -46,8 +56,8 @@ def test_sheet_filter_is_pushed_to_the_scan(spark, sf_small):
 def test_summary_shuffles_once_per_stage(spark, sf_small):
     # Group aggregate, name-level cohort window and the copy-weight
     # aggregate each shuffle once; no exchange moves unaggregated rows twice.
-    plan = _plan(summary.manager_summary(spark, sf_small))
-    assert plan.count("Exchange hashpartitioning") <= 5
+    plan = _plan(summary.summary_metrics(read_table(spark, sf_small, "detail_export")))
+    assert "FileScan" in plan and plan.count("Exchange hashpartitioning") <= 5
 
 
 def test_coverage_reads_only_key_columns(spark, sf_small):
