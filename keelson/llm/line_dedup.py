@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.frames import free_name, saved
+from keelson.llm.frames import free_name
 from keelson.session import run_dir
 
 MIN_CHARACTERS = 10

@@ -1,8 +1,8 @@
 """A training mix of several sources, drawn to target weights.
 
-Documents are drawn by weighted sampling without replacement: each gets the
-key u ** (1 / quality) from a uniform u, and a source gives its documents in
-descending key order until its budget is met.  A budget above the size of the
+Documents are drawn by weighted sampling without replacement: each gets an
+exponential key, -ln(u) / quality from a uniform u, and a source gives its
+documents in ascending key order until its budget is met.  A budget above the size of the
 source first takes whole epochs; the draw covers only the rest.
 """
 
@@ -71,6 +71,7 @@ def draw_mix(docs: DataFrame, folder: str, share: float = 1.5, most: float = 2.0
 
     A source's words are summed in bins of the key; only the bin in which its
     budget ends is sorted row by row, so no task orders a whole source.  The
+    bins widen with the key, which spreads sources of low quality as well.  The
     last document is taken if that brings the source nearer its target.  The
     outcome per source is written out, so that Spark knows how small it is when
     it joins the documents with it.
@@ -80,8 +81,8 @@ def draw_mix(docs: DataFrame, folder: str, share: float = 1.5, most: float = 2.0
     draw = F.xxhash64("doc_id", F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5
     docs = docs.select("doc_id", "source", "text").mapInArrow(
         _measured, "doc_id long, source string, size long, quality double")
-    docs = saved(docs.select("doc_id", "source", "size", F.pow(draw / float(1 << 52), 1 / F.col("quality")).alias("key"))
-                 .withColumn("bin", F.floor((1 - F.col("key")) * BINS)), f"{folder}/sizes")
+    docs = saved(docs.select("doc_id", "source", "size", (-F.log(draw / float(1 << 52)) / F.col("quality")).alias("key"))
+                 .withColumn("bin", F.floor(F.col("key") / (1 + F.col("key")) * BINS)), f"{folder}/sizes")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, share, most, weights)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -97,16 +98,16 @@ def draw_mix(docs: DataFrame, folder: str, share: float = 1.5, most: float = 2.0
                                      .alias("end")).select("source", "end.bin", "end.left"))
     rows = docs.alias("d").join(last.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source"))
                                 & (F.col("d.bin") == F.col("e.bin"))).select("d.source", "doc_id", "size", "key", "left")
-    by_key = Window.partitionBy("source").orderBy(F.desc("key"), "doc_id")
+    by_key = Window.partitionBy("source").orderBy("key", "doc_id")
     taken = rows.withColumn("middle", F.sum("size").over(by_key) - F.col("size") / 2).where("middle <= left")
-    cuts = taken.groupBy("source").agg(F.max(F.struct(-F.col("key"), "doc_id")).alias("end"))
+    cuts = taken.groupBy("source").agg(F.max(F.struct("key", "doc_id")).alias("end"))
     cuts = last.alias("e").join(cuts.alias("c"), F.col("e.source").eqNullSafe(F.col("c.source")), "left").select(
         "e.source", "bin", "end")
     plan = plan.alias("p").join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left").select(
         "p.*", F.col("bin").alias("last_bin"), "end")
     plan = saved(plan, f"{folder}/cuts")
     drawn = (F.col("d.bin") < F.col("last_bin")) | (
-        (F.col("d.bin") == F.col("last_bin")) & (F.struct(-F.col("key"), "doc_id") <= F.col("end")))
+        (F.col("d.bin") == F.col("last_bin")) & (F.struct("key", "doc_id") <= F.col("end")))
     return docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
         "doc_id", "size", "source_size", "target",
         (F.col("epochs") + F.coalesce(drawn, F.lit(False)).cast("long")).alias("copies"))

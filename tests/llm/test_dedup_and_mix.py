@@ -135,3 +135,11 @@ def test_mix_meets_its_targets_and_repeats(spark, folder):
     for name in weights:
         assert target[name] == pytest.approx(full.get(name, share * weights[name]))
         assert abs(taken[name] - target[name]) <= 20
+
+
+def test_texts_of_low_quality_spread_over_the_bins(spark, folder):
+    """Made-up texts of digits alone: their keys are long, and still no bin holds many of them."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'12 34 56' AS text", "'a' AS source")
+    drawn = mixing.draw_mix(docs, folder)
+    assert drawn.selectExpr("sum(size * copies)").first()[0] == pytest.approx(90_000, abs=3)
+    assert spark.read.parquet(f"{folder}/sizes").groupBy("bin").count().agg({"count": "max"}).first()[0] < 200
