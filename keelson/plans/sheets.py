@@ -191,32 +191,37 @@ def fee_stats_of(rows: DataFrame) -> DataFrame:
 def manager_analytics_of(rows: DataFrame) -> DataFrame:
     """Per manager group: category maps of both cross-tabs, totals, fee sum and mean.
 
-    Each map holds the group's distinct category values, so its size is
-    bounded by the category vocabulary, not by the rows.
+    The rows are read once: each counts under its ship type and under its
+    class, and all results derive from these counts.  Each map holds the
+    group's distinct category values, so its size is bounded by the category
+    vocabulary, not by the rows.
     """
-    def as_map(category: str, alias: str) -> DataFrame:
-        counts = crosstab_long(rows, category)
-        return counts.groupBy(*SG).agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "vessels"))).alias(alias),
-            F.sum("vessels").alias(f"_{alias}_total"))
-
-    stats = fee_stats_of(rows).select(*SG, F.col("total_fee").alias("whole_fleet_ex_sers_total_enrol_fee"),
-                                      F.col("mean_fee").alias("whole_fleet_ex_sers_cpe"))
-    empty = F.create_map().cast("map<string,bigint>")
-    out = (
-        stats.join(as_map("ship_type_profile_main", "ship_types"), SG, "left")
-        .join(as_map("classgroup", "classes"), SG, "left")
+    tabs = F.explode(F.array(*[
+        F.struct(F.lit(tab).alias("tab"), F.col(category).alias("category"))
+        for tab, category in (("ship", "ship_type_profile_main"), ("class", "classgroup"))]))
+    counts = (
+        _grouped(rows).select(*SG, text_to_double("approx_enrol_fee_gbp").alias("fee"), tabs.alias("_t"))
+        .groupBy(*SG, "_t.tab", "_t.category")
+        .agg(F.count(F.lit(1)).alias("vessels"), F.count("fee").alias("priced"), F.sum("fee").alias("fees"))
     )
-    zero = F.lit(0).cast("long")
-    return out.select(
-        *SG,
-        F.coalesce(F.col("ship_types"), empty).alias("ship_types"),
-        F.coalesce(F.col("classes"), empty).alias("classes"),
-        F.coalesce(F.col("_ship_types_total"), zero).alias("fleet_total"),
-        F.coalesce(F.col("_classes_total"), zero).alias("total_class_ship_count"),
-        F.coalesce(F.col("_classes_total"), zero).alias("whole_fleet_ex_sers_no_of_ships"),
-        "whole_fleet_ex_sers_total_enrol_fee",
-        "whole_fleet_ex_sers_cpe",
+
+    def cross_tab(tab: str) -> tuple[Column, Column]:
+        counted = (F.col("tab") == tab) & F.col("category").isNotNull()
+        return (F.map_from_entries(F.collect_list(F.when(counted, F.struct("category", "vessels")))),
+                F.coalesce(F.sum(F.when(counted, F.col("vessels"))), F.lit(0).cast("long")))
+
+    ship_types, fleet = cross_tab("ship")
+    classes, classed = cross_tab("class")
+    every_row = F.col("tab") == "ship"
+    fees, priced = (F.sum(F.when(every_row, F.col(c))) for c in ("fees", "priced"))
+    return counts.groupBy(*SG).agg(
+        ship_types.alias("ship_types"),
+        classes.alias("classes"),
+        fleet.alias("fleet_total"),
+        classed.alias("total_class_ship_count"),
+        classed.alias("whole_fleet_ex_sers_no_of_ships"),
+        F.coalesce(fees, F.lit(0.0)).alias("whole_fleet_ex_sers_total_enrol_fee"),
+        F.try_divide(fees, priced).alias("whole_fleet_ex_sers_cpe"),
     )
 
 
@@ -257,17 +262,19 @@ def analytics_sql_types_of(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(data, "position int, column_name string, sql_type string")
 
 
-def wide_analytics_of(rows: DataFrame,
-                      cols: Sequence[tuple[str, str, str | None]] | None = None) -> DataFrame:
-    """The wide analytics table: one zero-filled count column per category value.
+def analytics_columns(analytics: DataFrame) -> list[tuple[str, str, str | None]]:
+    """The wide table's columns for the category values that ``analytics`` holds."""
+    return wide_columns(*[
+        sorted(r[0] for r in analytics.select(F.explode(F.map_keys(tab))).distinct().collect())
+        for tab in ("ship_types", "classes")])
+
+
+def wide_analytics_of(analytics: DataFrame, cols: Sequence[tuple[str, str, str | None]]) -> DataFrame:
+    """The manager analytics with one zero-filled count column per category value.
 
     Category columns may differ only in case ('Gas', 'gas'); write the
     result inside :func:`keelson.sources.sinks.case_sensitive_names`.
     """
-    analytics = manager_analytics_of(rows)
-    if cols is None:
-        cols = wide_columns(category_values(rows, "ship_type_profile_main"),
-                            category_values(rows, "classgroup"))
     exprs = []
     for name, _, source in cols:
         if source is None:
@@ -352,16 +359,11 @@ def manager_analytics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per manager group of the sheet: category counts, totals, fee sum and mean.
 
     Also writes the wide table as CSV and appends it to the analytics table,
-    both under a fresh run folder.  The imported rows are checkpointed once,
-    so category discovery, the wide table and the maps all read them
-    instead of re-running the import.
+    both under a fresh run folder.
     """
-    checkpoint_dir(spark)
-    rows = sheet_rows(_cells(spark, sf_dir)).checkpoint(eager=True)
     out = run_dir(spark, "manager_analytics")
-    manager_analytics_job(spark, rows, f"{out}/technical_manager_analytics_csv",
-                          table_path=f"{out}/technical_manager_analytics")
-    return manager_analytics_of(rows)
+    return manager_analytics_job(spark, sheet_rows(_cells(spark, sf_dir)), f"{out}/technical_manager_analytics_csv",
+                                 table_path=f"{out}/technical_manager_analytics")
 
 
 def saved_import_rows(saved: DataFrame) -> DataFrame:
@@ -392,9 +394,8 @@ def saved_import_analytics_job(spark: SparkSession, import_path: str, out_dir: s
                                replace: bool = False) -> DataFrame:
     """Run the analytics on the Parquet table at ``import_path``; write its CSV and table to ``out_dir``."""
     rows = saved_import_rows(spark.read.parquet(import_path))
-    manager_analytics_job(spark, rows, f"{out_dir}/technical_manager_analytics_csv",
-                          table_path=f"{out_dir}/technical_manager_analytics", replace=replace)
-    return manager_analytics_of(rows)
+    return manager_analytics_job(spark, rows, f"{out_dir}/technical_manager_analytics_csv",
+                                 table_path=f"{out_dir}/technical_manager_analytics", replace=replace)
 
 
 def analytics_sql_types(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -496,15 +497,17 @@ def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
     which replaces it.  The table gets the typed wide rows:
     appended over JDBC (created with the declared SQL types) when
     ``jdbc_url`` is given, else appended to the Parquet table at
-    ``table_path``.  Returns the typed wide rows.
+    ``table_path``.  The analytics are computed and saved once; the category
+    columns, both outputs and the returned rows (one per group, categories as
+    maps) are read from there.
     """
     from keelson.sources.sinks import case_sensitive_names, write_csv
 
-    cols = wide_columns(category_values(rows, "ship_type_profile_main"),
-                        category_values(rows, "classgroup"))
     checkpoint_dir(spark)
+    analytics = manager_analytics_of(rows).checkpoint(eager=True)
+    cols = analytics_columns(analytics)
     with case_sensitive_names(spark):
-        wide = wide_analytics_of(rows, cols).checkpoint(eager=True)
+        wide = wide_analytics_of(analytics, cols)
         typed = conform_to_sql_types(wide, cols)
         write_csv(wide, out_csv, sort_by=SG, replace=replace)
         if jdbc_url:
@@ -512,4 +515,4 @@ def manager_analytics_job(spark: SparkSession, rows: DataFrame, out_csv: str, *,
              .jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}))
         elif table_path:
             typed.write.mode("append").parquet(table_path)
-    return typed
+    return analytics

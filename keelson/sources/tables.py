@@ -111,7 +111,7 @@ def read_headed_csv(spark: SparkSession, path: str, schema,
 
 
 def landed_page_json_schema():
-    """Schema of a landed JSON page body, with the run and page taken from its folders."""
+    """Schema of a landed JSON page body, with the run and page from its folders or its own fields."""
     from pyspark.sql import types as T
 
     from keelson.schemas import LIST_ITEM
@@ -121,28 +121,34 @@ def landed_page_json_schema():
         T.StructField("@odata.nextLink", T.StringType(), True),
         T.StructField("export_id", T.StringType(), True),
         T.StructField("page_no", T.LongType(), True),
+        T.StructField("fetched_at", T.TimestampType(), True),
     ])
 
 
 def pages_from_landed_json(bodies: DataFrame) -> DataFrame:
-    """Landed page bodies (batch or stream) as page rows; the file time is the fetch time."""
+    """Landed page bodies (batch or stream) as page rows; without ``fetched_at`` the file time is the fetch time."""
     return bodies.select(
         "export_id", "page_no",
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.coalesce("fetched_at", "_metadata.file_modification_time").alias("fetched_at"),
         "value", F.col("`@odata.nextLink`").alias("next_link"),
     )
 
 
-def read_list_pages_json(spark: SparkSession, path: str) -> DataFrame:
+def read_list_pages_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """Read list pages landed as JSON bodies into the page table's columns.
 
     The landing layout is ``<path>/export_id=<run>/page_no=<n>/<file>.json``,
     one page body ``{"value": [...], "@odata.nextLink": ...}`` per file.  The
     run and page number come from the folder names, the fetch time is the
     file's modification time, and a body without ``value`` (a failed page)
-    has null items.  Files are read in parallel like any JSON source.
+    has null items.
+
+    With ``lines`` a file holds many pages, one body per line, and each body
+    also carries its ``export_id``, ``page_no`` and, if known, ``fetched_at``.
+    That suits large landings: listing one file per page takes longer than
+    reading it, and Spark can split a file of lines over several tasks.
     """
-    bodies = spark.read.schema(landed_page_json_schema()).option("multiLine", True).json(path)
+    bodies = spark.read.schema(landed_page_json_schema()).option("multiLine", not lines).json(path)
     return pages_from_landed_json(bodies)
 
 

@@ -34,20 +34,21 @@ def list_item_stream(spark: SparkSession, landing_dir: str,
                      landed_format: str = "parquet") -> DataFrame:
     """Streaming items of the pages landing in ``landing_dir``.
 
-    ``landed_format`` is 'parquet' for page rows, or 'json' for raw page
-    bodies landed as ``export_id=<run>/page_no=<n>/*.json`` (the batch
-    reader's layout; the file time is the fetch time).
+    ``landed_format`` is 'parquet' for page rows, 'json' for raw page bodies
+    landed as ``export_id=<run>/page_no=<n>/*.json``, or 'json_lines' for
+    files with a body per line (both are layouts of the batch reader,
+    :func:`keelson.sources.tables.read_list_pages_json`).
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if landed_format == "json":
-        bodies = reader.schema(landed_page_json_schema()).option("multiLine", True).json(landing_dir)
+    if landed_format in ("json", "json_lines"):
+        bodies = reader.schema(landed_page_json_schema()).option("multiLine", landed_format == "json").json(landing_dir)
         pages = pages_from_landed_json(bodies)
     elif landed_format == "parquet":
         pages = reader.schema(LIST_PAGES).parquet(landing_dir)
     else:
-        raise ValueError(f"landed pages are 'parquet' or 'json', not {landed_format!r}")
+        raise ValueError(f"landed pages are 'parquet', 'json' or 'json_lines', not {landed_format!r}")
     return page_items(pages.dropDuplicates(["export_id", "page_no", "fetched_at"]), keep_empty=True)
 
 
@@ -68,7 +69,7 @@ def start_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, chec
 
 def drain_list_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                       landed_format: str = "parquet") -> None:
+                      landed_format: str = "parquet") -> None:
     """Process everything landed so far and stop (one resumable run)."""
     q = start_list_stream(spark, landing_dir, sink_dir, checkpoint,
                           max_files_per_trigger=max_files_per_trigger,

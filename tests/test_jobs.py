@@ -302,6 +302,29 @@ def test_stream_of_landed_json_bodies_matches_batch_read(spark, scratch):
     assert len(want) == 3
 
 
+def test_many_json_pages_in_one_file(spark, scratch):
+    """Made-up pages as lines of one file: page 1 was fetched again with one item less, page 2 failed."""
+    import json
+
+    from keelson.sources.tables import read_list_pages_json
+
+    items = [{"id": "1", "fields": {"Title": "A", "Note": None}}, {"id": "2", "fields": None}]
+    page = {"export_id": "e1", "page_no": 1}
+    bodies = [page | {"fetched_at": "2025-01-02T00:00:00.000002Z", "value": items[:1]},
+              page | {"fetched_at": "2025-01-02T00:00:00.000001Z", "value": items, "@odata.nextLink": "next"},
+              page | {"page_no": 2, "error": "throttled"}, {"export_id": "e2", "page_no": 1, "value": items}]
+    landing, sink, ckpt = (os.path.join(scratch, d) for d in ("landing", "sink", "ckpt"))
+    os.makedirs(landing)
+    with open(os.path.join(landing, "bodies.json"), "w") as f:
+        f.write("\n".join(map(json.dumps, bodies)))
+    pages = read_list_pages_json(spark, landing, lines=True)
+    assert pages.filter("fetched_at IS NULL").isEmpty()
+    found = spark_rows(list_items_of(pages))
+    assert len(found) == 3
+    drain_list_stream(spark, landing, sink, ckpt, landed_format="json_lines")
+    assert spark_rows(read_list_stream_output(spark, sink)) == found
+
+
 def test_outputs_are_replaced_only_when_asked(spark, scratch):
     import pytest
     from pyspark.errors import AnalysisException

@@ -53,6 +53,14 @@ def test_sheet_filter_is_pushed_to_the_scan(spark, sf_small):
     assert "PushedFilters" in plan and "EqualTo(sheet,Fleet detail 2025-07)" in plan
 
 
+def test_manager_analytics_reads_its_rows_once(spark, scratch):
+    path = f"{scratch}/rows"
+    spark.createDataFrame([], "workbook string, row_no long, " + ", ".join(f"{o} string" for o in sheets.OUTPUT_NAMES)
+                          ).write.parquet(path)
+    plan = _plan(sheets.manager_analytics_of(spark.read.parquet(path)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_summary_shuffles_once_per_stage(spark, sf_small):
     # Group aggregate, name-level cohort window and the copy-weight
     # aggregate each shuffle once; no exchange moves unaggregated rows twice.
