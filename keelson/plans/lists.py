@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from keelson.config import LIST_SYSTEM_FIELDS
 from keelson.functions import decode_field_name
 from keelson.operators.keyed import read_if_exists
-from keelson.operators.lookup import broadcast_if_small
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
 
@@ -198,15 +197,15 @@ def item_versions(pages: DataFrame) -> DataFrame:
     fetch, then page, then position).  Items without an id cannot be
     followed from run to run and are left out.  ``max_by`` is combined
     map-side, so an id repeated many times in a run is reduced before the
-    shuffle; the run start comes from a per-run table joined behind a size
-    check.
+    shuffle; the run start comes from a per-run table, which Spark broadcasts
+    when it turns out small.
     """
     items = page_items(distinct_pages(pages)).filter(F.col("id").isNotNull())
     versions = (
         items.groupBy("id", "export_id")
         .agg(F.max_by("fields", F.struct("fetched_at", "page_no", "position")).alias("fields"))
     )
-    starts = broadcast_if_small(export_starts(pages).withColumnRenamed("export_id", "_run"))
+    starts = export_starts(pages).withColumnRenamed("export_id", "_run")
     return (versions.join(starts, versions["export_id"].eqNullSafe(starts["_run"]), "left")
             .drop("_run"))
 
