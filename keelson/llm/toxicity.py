@@ -14,12 +14,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.frames import saved
 from keelson.llm.languages import held_out
+from keelson.llm.simhash import near_duplicate_groups
 from keelson.llm.texts import SLICE_BYTES, WordTable, code_points, text_slices, utf8, word_starts
 from keelson.session import run_dir
 
@@ -106,12 +108,27 @@ def _evidence(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterat
         yield part, np.array([sum(score for score, *_ in passages) for passages in found], np.float64), found
 
 
-def _counts(table: WordTable, numbers: np.ndarray, distinct: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
-    """Per word how many of its ``distinct`` places are in toxic and how many in clean texts."""
-    names = [normal(word) for word in table.number]
-    _, first = np.unique(distinct, return_index=True)
-    both = [np.bincount(numbers[first][toxic[first] == label], minlength=len(names)) for label in (1, 0)]
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *map(pa.array, both)], ["word", "bad", "good"])
+def _with_copies(sample: DataFrame, folder: str) -> DataFrame:
+    """``sample`` with ``copies``: the group of near copies that a text belongs to, or null for one that has none."""
+    more = near_duplicate_groups(sample, folder).where("doc_id <> component_id")
+    first = more.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
+    groups = more.select("doc_id", "component_id").union(first).withColumnRenamed("component_id", "copies")
+    return sample.join(F.broadcast(groups), "doc_id", "left")
+
+
+def _counts(part: pa.RecordBatch, names: list[str], numbers: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """Per word how many toxic and how many clean texts hold it; near copies count as one text."""
+    names, same = np.unique(np.array([*names, ""], object), return_inverse=True)
+    group = part.column("copies").fill_null(-1).to_numpy()
+    text = np.repeat(np.arange(part.num_rows), np.diff(texts))
+    _, first = np.unique(text * np.int64(len(names)) + same[numbers], return_index=True)
+    found = pd.DataFrame({"word": same[numbers[first]], "copies": group[text[first]],
+                          "toxic": part.column("toxic").to_numpy()[text[first]] == 1})
+    counts = found.groupby(["word", "copies"])["toxic"].agg(["sum", "size"]).reset_index()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names[counts["word"]], pa.string()), pa.array(counts["copies"].to_numpy(np.int64)),
+         pa.array(counts["sum"].to_numpy(np.int64)), pa.array((counts["size"] - counts["sum"]).to_numpy(np.int64))],
+        ["word", "copies", "bad", "good"])
 
 
 def _telling(counts: DataFrame, toxic_share: float) -> DataFrame:
@@ -128,24 +145,28 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: i
     hold it significantly more often and in many different surroundings: words
     of a passage that was copied many times always have the same neighbours,
     and tell nothing about other texts.  All other words share one score.
+    Near copies of a text count as one text throughout, so that a text says no
+    more about its words, and hides no more of them, for being copied often.
     """
     labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     share = documents / max(1, labels.count())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = saved(docs.where("text is not null").join(F.broadcast(labels.where(draw < share)), "doc_id")
-                   .select("text", "toxic"), f"{folder}/sample")
+    drawn = saved(docs.where("text is not null").join(F.broadcast(labels.where(draw < share)), "doc_id")
+                  .select(F.monotonically_increasing_id().alias("doc_id"), "text", "toxic"), f"{folder}/drawn")
+    sample = saved(_with_copies(drawn, f"{folder}/copies"), f"{folder}/sample")
 
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=4 * SLICE_BYTES):
             table = WordTable(lambda words: (np.zeros(len(words), np.int32), np.ones(len(words), np.int64)))
             numbers, texts = words_of(part, table)
-            text = np.repeat(np.arange(part.num_rows), np.diff(texts))
-            yield _counts(table, numbers, text * np.int64(len(table.number) + 1) + numbers,
-                          part.column("toxic").to_numpy()[text])
+            yield _counts(part, [normal(word) for word in table.number], numbers, texts)
 
-    schema = "word string, bad long, good long"
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bad", "good")]
-    counted = sample.mapInArrow(count_texts, schema).groupBy("word").agg(*sums)
+    once = [F.when(F.col("copies") < 0, F.col(name)).otherwise(F.least(name, F.lit(1))).alias(name)
+            for name in ("bad", "good")]
+    counted = sample.mapInArrow(count_texts, "word string, copies long, bad long, good long")
+    counted = counted.groupBy("word", "copies").agg(*sums).select("word", *once)
+    counted = saved(counted.groupBy("word").agg(*sums), f"{folder}/words")
     bad_words, good_words = (float(total) + 1 for total in counted.agg(*sums).first())
     toxic_share = bad_words / (bad_words + good_words)
     candidates = _telling(counted.where("word <> ''"), toxic_share).toPandas()
@@ -180,11 +201,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: i
         for part, evidence, found in _evidence(batches, shared.value):
             sizes = np.array([len(text.as_py().split()) for text in part.column("text")])
             yield pa.RecordBatch.from_arrays(
-                [part.column("toxic").cast(pa.int32()), pa.array(sizes),
+                [part.column("toxic").cast(pa.int32()), part.column("copies"), pa.array(sizes),
                  pa.array([max((score for score, *_ in passages), default=0.0) for passages in found], pa.float64()),
-                 pa.array(evidence)], ["toxic", "size", "top", "evidence"])
+                 pa.array(evidence)], ["toxic", "copies", "size", "top", "evidence"])
 
-    judged = sample.mapInArrow(judge, "toxic int, size long, top double, evidence double").toPandas()
+    judged = sample.mapInArrow(judge, "toxic int, copies long, size long, top double, evidence double").toPandas()
+    alike = judged.groupby(["copies", "toxic"])["size"].transform("size")
+    judged["weight"] = 1 / alike.where(judged["copies"].notna(), 1)
     _calibrate(model, judged)
     return model
 
@@ -194,16 +217,19 @@ def _calibrate(model: ToxicityModel, judged) -> None:
 
     The highest sum in ``n`` words of clean text stays below x with
     probability exp(-chance * n * exp(-x)); ``chance`` is its maximum
-    likelihood estimate, with one unit of doubt.
+    likelihood estimate, with one unit of doubt.  Each text counts by its
+    ``weight``, which near copies share.
     """
     clean = judged[judged["toxic"] == 0]
-    model.chance = (float((clean["top"] > 0).sum()) + 1) / (float((clean["size"] * np.exp(-clean["top"])).sum()) + 1)
+    model.chance = ((float(clean["weight"][clean["top"] > 0].sum()) + 1)
+                    / (float((clean["weight"] * clean["size"] * np.exp(-clean["top"])).sum()) + 1))
     x, y = np.log1p(judged["evidence"].to_numpy(float)), judged["toxic"].to_numpy(float)
     design, weights = np.column_stack([x, np.ones(len(x))]), np.array([1.0, -1.0])
+    each = judged["weight"].to_numpy(float)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -50, 50)))
-        slope = design.T @ (p - y) + 0.1 * (weights - [1.0, -1.0])
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
+        slope = design.T @ (each * (p - y)) + 0.1 * (weights - [1.0, -1.0])
+        curve = (design * (each * p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2)
         weights = weights - np.linalg.solve(curve, slope)
     model.slope, model.offset = max(float(weights[0]), 1e-6), float(weights[1])
 

@@ -97,6 +97,19 @@ def test_toxic_texts_are_found(insults, odd_docs, no_docs, folder):
     assert toxicity.score_toxicity(odd_docs, nothing).where("score >= 0.5").count() == 0
 
 
+def test_a_toxic_text_copied_often_hides_no_words(spark, insults, folder):
+    """One toxic text makes up a third of the rows; the made-up insults in it and in others still count."""
+    learn, test = insults.where("doc_id % 5 <> 0"), insults.where("doc_id % 5 = 0")
+    one = learn.where("toxic = 1").orderBy("doc_id").limit(1)
+    copies = spark.range(10_000, 10_600).toDF("doc_id").crossJoin(one.select("text", "toxic"))
+    learn = learn.union(copies)
+    model = toxicity.learn_toxicity(learn.select("doc_id", "text"), learn.select("doc_id", "toxic"), folder)
+    assert set(model.scores) == {"grobnik", "zlurp", "vexnog"}
+    test = test.union(copies.limit(1))
+    found = toxicity.score_toxicity(test.drop("toxic"), model).join(test, "doc_id").collect()
+    assert all((row.score >= 0.5) == row.toxic for row in found)
+
+
 def odd_vectors(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.normal(size=6).round(2)], i) for i in range(400)]
