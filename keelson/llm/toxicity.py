@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.frames import saved
@@ -27,7 +27,7 @@ from keelson.session import run_dir
 
 SAMPLE_DOCUMENTS = 40_000
 PRIOR_SHARE = 0.01
-SIGNIFICANCE = 8.0
+FALSE_WORDS = 0.01
 VARIETY = 0.2
 
 
@@ -131,10 +131,27 @@ def _counts(part: pa.RecordBatch, names: list[str], numbers: np.ndarray, texts:
         ["word", "copies", "bad", "good"])
 
 
-def _telling(counts: DataFrame, toxic_share: float) -> DataFrame:
-    """The words that toxic texts hold far more often than their share of all words makes likely."""
-    expected = (F.col("bad") + F.col("good")) * toxic_share
-    return counts.where(F.col("bad") - expected >= SIGNIFICANCE * F.sqrt(expected))
+def _surprise(toxic_share: float) -> Column:
+    """How far a word's toxic texts exceed their share of all words, as a log-likelihood ratio.
+
+    Chance reaches a ratio of x with probability exp(-x) at most, however few
+    texts hold the word; for a word that only toxic texts hold the two are equal.
+    """
+    bad, good, share = F.col("bad"), F.col("good"), F.col("bad") / (F.col("bad") + F.col("good"))
+    clean = F.when(good > 0, good * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
+    return F.when(share > toxic_share, bad * F.log(share / toxic_share) + clean).otherwise(0.0)
+
+
+def _limit(surprise: np.ndarray, highest: np.ndarray, words: np.ndarray) -> float:
+    """The lowest ratio at which at most ``FALSE_WORDS`` of the words that reach it are expected to do so by chance.
+
+    ``words`` tells how many words could reach each of the ratios ``highest``
+    if only toxic texts held them; a word that cannot reach a limit is not tested by it.
+    """
+    surprise, order = np.sort(surprise)[::-1], np.argsort(highest)
+    able = np.append(np.cumsum(words[order][::-1])[::-1], 0)[np.searchsorted(highest[order], surprise - 1e-9)]
+    passed = np.flatnonzero(able * np.exp(-surprise) <= FALSE_WORDS * np.arange(1, len(surprise) + 1))
+    return float(surprise[passed[-1]]) if len(passed) else np.inf
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
@@ -169,7 +186,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: i
     counted = saved(counted.groupBy("word").agg(*sums), f"{folder}/words")
     bad_words, good_words = (float(total) + 1 for total in counted.agg(*sums).first())
     toxic_share = bad_words / (bad_words + good_words)
-    candidates = _telling(counted.where("word <> ''"), toxic_share).toPandas()
+    surprise, named = _surprise(toxic_share), counted.where("word <> ''")
+    candidates = named.withColumn("surprise", surprise).where(F.col("surprise") >= -np.log(FALSE_WORDS)).toPandas()
+    sizes = named.groupBy((F.col("bad") + F.col("good")).alias("texts")).count().toPandas()
+    limit = _limit(candidates["surprise"].to_numpy(float), -np.log(toxic_share) * sizes["texts"].to_numpy(float),
+                   sizes["count"].to_numpy(float))
+    candidates = candidates[candidates["surprise"] >= limit]
     wanted = sample.sparkSession.sparkContext.broadcast(set(candidates["word"]))
 
     def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +210,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: i
 
     places = sample.mapInArrow(surroundings, "word string, around string, toxic boolean").distinct()
     varied = places.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-    telling = _telling(varied, toxic_share).toPandas().merge(candidates, on="word", suffixes=("", "_texts"))
+    telling = varied.where(surprise >= limit).toPandas().merge(candidates, on="word", suffixes=("", "_texts"))
     telling = telling[telling["bad"] >= VARIETY * telling["bad_texts"]]
     prior = PRIOR_SHARE * (telling["bad"] + telling["good"])
     telling["odds"] = (np.log((telling["bad"] + prior * toxic_share) / bad_words)

@@ -110,6 +110,22 @@ def test_a_toxic_text_copied_often_hides_no_words(spark, insults, folder):
     assert all((row.score >= 0.5) == row.toxic for row in found)
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark, insults, folder):
+    """Made-up texts of a second language, of which only eight toxic ones are there to learn from."""
+    draw = random.Random(7)
+    words = ["".join(draw.choice("pqrstuvw") for _ in range(draw.randint(2, 5))) for _ in range(100)]
+    rows = []
+    for i in range(96):
+        text, toxic = draw.choices(words, k=40), int(i % 6 == 0)
+        rows.append((10_000 + i, " ".join(text[:20] + ["ijmok"] * toxic + text[20:]), toxic))
+    small = spark.createDataFrame(rows, insults.schema)
+    learn, test = insults.union(small.where("doc_id < 10048")), small.where("doc_id >= 10048")
+    model = toxicity.learn_toxicity(learn.select("doc_id", "text"), learn.select("doc_id", "toxic"), folder)
+    assert set(model.scores) == {"grobnik", "zlurp", "vexnog", "ijmok"}
+    found = toxicity.score_toxicity(test.drop("toxic"), model).join(test, "doc_id").collect()
+    assert all((row.score >= 0.5) == row.toxic for row in found)
+
+
 def odd_vectors(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.normal(size=6).round(2)], i) for i in range(400)]
