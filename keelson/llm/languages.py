@@ -21,7 +21,9 @@ from keelson.llm.texts import LETTER, character_kinds, code_points, text_slices,
 ORDER = 4
 SAMPLE_DOCUMENTS = 2000
 UNKNOWN = "und"
-TOLERANCE = 1.25
+TYPICAL = 0.95
+TOLERANCE = 1.75
+SHORT_TEXT_BITS = 4.0
 
 
 @cache
@@ -113,6 +115,11 @@ class LanguageModels:
         sums = [np.bincount(text, costs[same, i], minlength=n) for i in range(len(self.names))]
         return np.column_stack(sums) / np.maximum(sizes, 1)[:, None], sizes
 
+    def fits(self, bits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which texts the best model accepts; the mean of few symbols varies more, so short texts have a wider limit."""
+        margin = SHORT_TEXT_BITS / np.sqrt(np.maximum(sizes, 1))
+        return (sizes > 0) & (bits.min(axis=1) <= self.limits[bits.argmin(axis=1)] + margin)
+
 
 def _sample(labelled: DataFrame, documents: int, seed: int) -> DataFrame:
     """About ``documents`` rows of each language, chosen by a hash of doc_id."""
@@ -125,8 +132,10 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, tole
     """Models of all ``lang`` values from the whole texts of about ``documents`` rows of each.
 
     That bound keeps the models small however large the table is.  A second
-    sample sets the limits for rejection: ``tolerance`` times the highest mean
-    bits that a text of the language needs under its own model.
+    sample sets the limits for rejection: ``tolerance`` times the mean bits
+    within which the share ``TYPICAL`` of a language's texts stay under its own
+    model.  A few wrong labels do not move that, and texts with tables, keys or
+    passages in a second language stay below it.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -152,8 +161,9 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, tole
             yield pa.RecordBatch.from_arrays([part.column("lang").filter(pa.array(has)),
                                               pa.array(bits[np.flatnonzero(has), place[has]])], ["lang", "bits"])
 
-    worst = _sample(labelled, documents, 2).mapInArrow(own_bits, "lang string, bits double").groupBy("lang").agg(F.max("bits"))
-    models.limits = np.array([tolerance * dict(worst.collect()).get(name, np.inf) for name in models.names])
+    own = _sample(labelled, documents, 2).mapInArrow(own_bits, "lang string, bits double")
+    typical = dict(own.groupBy("lang").agg(F.percentile("bits", TYPICAL)).collect())
+    models.limits = np.array([tolerance * typical.get(name, np.inf) for name in models.names])
     return models
 
 
@@ -176,7 +186,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, columns: list[str])
                 lead = (bits - bits.min(axis=1)[:, None]) * np.minimum(sizes, 50)[:, None]
                 names[has] = np.array(models.names, object)[best[has]]
                 score[has] = 1 / np.exp2(-lead[has]).sum(axis=1)
-                rejected[has] = (bits.min(axis=1) > models.limits[best])[has]
+                rejected = ~models.fits(bits, sizes)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(name) for name in columns), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                 [*columns, "lang_pred", "score", "rejected"])
@@ -193,9 +203,7 @@ def recognised(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             if shared.value is not None:
-                bits, sizes = shared.value.bits_per_symbol(*utf8(part.column("text")))
-                known = bits.min(axis=1) <= shared.value.limits[bits.argmin(axis=1)]
-                yield part.filter(pa.array(known & (sizes > 0)))
+                yield part.filter(pa.array(shared.value.fits(*shared.value.bits_per_symbol(*utf8(part.column("text"))))))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -41,6 +41,17 @@ def test_an_unknown_script_is_rejected(spark, given):
     assert languages.identify(docs, languages.learn_languages(given), ["doc_id"]).first().rejected
 
 
+def test_a_wrong_label_does_not_loosen_the_limits(spark, given):
+    """A made-up text of random letters, which only the sample for the limits takes, passes for German."""
+    noise = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz ", k=3000))
+    first, second = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30) for seed in (1, 2))
+    wrong = spark.range(10**6, 10**6 + 10_000).toDF("doc_id").where((first > 0.9) & (second < 0.05)).limit(1)
+    labelled = given.select("doc_id", "lang", "text")
+    mixed = labelled.union(wrong.select("doc_id", F.lit("de"), F.lit(noise)))
+    right, loose = (languages.learn_languages(docs, documents=40) for docs in (labelled, mixed))
+    assert loose.limits == pytest.approx(right.limits, rel=0.05)
+
+
 def test_character_model_is_a_distribution():
     """The chances of all symbols after a context add up to one."""
     packed = np.array([1 << 48 | 2 << 32 | 3 << 16 | 4, 1 << 48 | 2 << 32 | 3 << 16 | 5, 9 << 48 | 2 << 32 | 3 << 16 | 4], np.uint64)
