@@ -137,7 +137,7 @@ def word_keys(data: bytes, at: np.ndarray) -> np.ndarray:
     np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
     keys = (sums[at[1:]] - sums[at[:-1]]) * inverse[at[:-1]]
     long = np.flatnonzero(np.diff(at) > 64)
-    keys[long] = long
+    keys[long] = (long.astype(np.uint64) + np.uint64(1)) * powers[-1]
     return keys
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from keelson.llm import byte_bpe, token_counts, token_records
-from keelson.llm.texts import WordTable
+from keelson.llm.texts import WordTable, word_keys
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, PIECES, RECORDS = (os.path.join(FOLDER, name) for name in (
@@ -112,3 +112,11 @@ def test_word_table_keeps_its_older_half():
     for text, at in ((b"aabbba", [0, 2, 5, 6]), (b"aabbbcccc", [0, 2, 5, 9]), (b"aaa", [0, 2, 3])):
         assert table.look_up(text, np.array(at))[0].tolist() == np.diff(at).tolist()
     assert calls == [[b"aa", b"bbb", b"a"], [b"bbb", b"cccc"], [b"a"]]
+
+
+def test_long_words_have_keys_of_their_own():
+    """A long word's key must not equal that of a single letter, wherever it stands."""
+    letters = [bytes([b]) for b in range(1, 128)]
+    text = b"".join(letters) + b"".join(b"x" * 70 for _ in range(300))
+    at = np.concatenate([np.arange(127), 127 + 70 * np.arange(301)])
+    assert len(set(word_keys(text, at).tolist())) == 427
