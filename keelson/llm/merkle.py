@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 SECTION_ENDS = r"(?<=\n\n)(?=[^\n])"
-LINE_ENDS = r"(?<=\n)(?=[\s\S])"
+LINE_ENDS = r"(?<=\n)(?=[^\n])"
 PIECES = r"(?s).{1,120}?(?:[.!?]+\s+|\z)|.{120}"
 
 # Texts up to this length also list their words, as a few pieces tell little.

@@ -155,4 +155,4 @@ def test_branches_show_where_a_text_was_edited(spark):
                                                           "a", "was"), "b", "now").select(
         merkle.edited_paragraphs(F.col("was"), F.col("now")).alias("edited"),
         merkle.edited_paragraphs(F.col("was"), F.col("was")).alias("same")).first()
-    assert [tuple(place) for place in row.edited] == [(2, 3), (3, 5)] and row.same == []
+    assert [tuple(place) for place in row.edited] == [(2, 2), (3, 4)] and row.same == []
