@@ -32,7 +32,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
 # Text that is split into words at once, and windows or distinct words that a
 # task gathers before it passes them on.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 GATHERED_WINDOWS = 1 << 22
 GATHERED_WORDS = 1 << 19
 
