@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they run inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +71,25 @@ def normalize_header(header: Column | str, col_no: Column | str) -> Column:
 def decode_field_name(c: Column | str) -> Column:
     """List field name with the ``_x0020_`` space escape turned into ``_``."""
     return F.replace(_col(c), F.lit(LIST_SPACE_ESCAPE), F.lit("_"))
+
+
+def distinct_names(names: Sequence[str], taken: Sequence[str] = (), suffix: str = "_field",
+                   match_case: bool = False) -> list[str]:
+    """Column names for ``names``, all different from one another and from ``taken``.
+
+    A name stays as it is unless an earlier one, or one in ``taken``, equals
+    it; then ``suffix`` is added until it is free.  Case does not tell names
+    apart unless ``match_case`` is set.
+    """
+    fold = (lambda name: name) if match_case else str.lower
+    used, kept = set(map(fold, taken)), []
+    for name in names:
+        kept.append(None if fold(name) in used else name)
+        used.add(fold(name))
+    for place, name in enumerate(names):
+        if kept[place] is None:
+            while fold(name) in used:
+                name += suffix
+            kept[place] = name
+            used.add(fold(name))
+    return kept

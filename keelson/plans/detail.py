@@ -21,6 +21,8 @@ are broadcast behind a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,13 +115,18 @@ def vessel_detail_of(fleet: DataFrame, registry: DataFrame, cases: DataFrame,
 
 
 def finish_detail(rows: DataFrame, *, transfer: Column, sers_sister: Column,
-                  sister_rule: bool = False) -> DataFrame:
-    """Add the flags, enrol type and fee, and project the 32 detail columns."""
+                  sister_rule: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Add the flags, enrol type and fee, and project the 32 detail columns and those in ``keep``."""
     rows = rows.withColumns({"transfer": transfer, "sers_sister": sers_sister})
     rows = rows.withColumn("enrol_type", enrol_type(
         "status", "transfer", "role", "sers_sister" if sister_rule else None))
     rows = rows.withColumn("enrol_fee", enrol_fee("enrol_type", "ship_type"))
-    return rows.select(*DETAIL_ORDER)
+    return rows.select(*DETAIL_ORDER, *keep)
+
+
+def counted_detail_of(*sources: DataFrame) -> DataFrame:
+    """The vessel detail with repeated rows counted in ``copies`` instead of written out."""
+    return finish_detail(detail_combinations(*sources), transfer=F.lit("N"), sers_sister=F.lit("Y"), keep=["copies"])
 
 
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -237,20 +244,25 @@ def canonical_imo_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def fleet_unmatched_vessels_of(fleet: DataFrame, registry: DataFrame) -> DataFrame:
-    """Fleet rows whose key is missing or unknown to the registry.
+def unmatched_fleet_rows(fleet: DataFrame, registry: DataFrame) -> DataFrame:
+    """Fleet rows whose key is missing or unknown to the registry, with ``imo_key`` and the ``reason``.
 
     Rows without a key are split off before the anti-join, so they never
     meet on one null-key partition.
     """
-    cols = ["lr_no", "imo_key", "reason", "status", "client_name", "last_updated"]
     f = fleet.withColumn("imo_key", canonical_key("lr_no"))
     missing = f.filter(F.col("imo_key").isNull()).withColumn("reason", F.lit("missing_key"))
     known = registry.select(canonical_key("imo_no").alias("imo_key")).filter(
         F.col("imo_key").isNotNull()).distinct()
     unknown = (f.filter(F.col("imo_key").isNotNull()).join(known, "imo_key", "left_anti")
                .withColumn("reason", F.lit("unknown_vessel")))
-    return missing.select(*cols).unionByName(unknown.select(*cols))
+    return missing.unionByName(unknown)
+
+
+def fleet_unmatched_vessels_of(fleet: DataFrame, registry: DataFrame) -> DataFrame:
+    """The unmatched fleet rows with the columns that help to mend them."""
+    return unmatched_fleet_rows(fleet, registry).select(
+        "lr_no", "imo_key", "reason", "status", "client_name", "last_updated")
 
 
 def fleet_unmatched_vessels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import canonical_key, rate_card_map
 from keelson.operators.lookup import broadcast_if_small
-from keelson.plans.detail import DETAIL_ORDER, SOURCES, detail_combinations, finish_detail, marked_vessels, read_sources
+from keelson.plans.detail import DETAIL_ORDER, SOURCES, counted_detail_of, marked_vessels, read_sources
 from keelson.schemas import VESSEL_DETAIL
 from keelson.sources.tables import read_table
 
@@ -57,8 +57,7 @@ def detail_changes_of(new: DataFrame, old: DataFrame) -> DataFrame:
 def vessel_detail_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vessel detail of today's sources against the saved one."""
     sources = read_sources(spark, tables_dir)
-    today = finish_detail(detail_combinations(*[sources[name] for name in SOURCES]),
-                          transfer=F.lit("N"), sers_sister=F.lit("Y"))
+    today = counted_detail_of(*[sources[name] for name in SOURCES])
     return detail_changes_of(today, read_table(spark, tables_dir, "detail_export"))
 
 

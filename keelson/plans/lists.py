@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.config import LIST_SYSTEM_FIELDS
-from keelson.functions import decode_field_name
+from keelson.functions import decode_field_name, distinct_names
 from keelson.operators.keyed import read_if_exists
 from keelson.session import checkpoint_dir, run_dir
 from keelson.sources.tables import read_table
@@ -265,11 +265,13 @@ def export_field_order(items: DataFrame) -> list[str]:
 def flat_export_of(items: DataFrame) -> DataFrame:
     """Items as a flat table: export id, item id, then one column per field name.
 
-    A field that is itself called ``export_id`` becomes ``export_id_field``.
+    Column names do not tell upper from lower case, so a field whose name is
+    taken gets a free one: ``ID`` becomes ``ID_field``.
     """
     fields = export_field_order(items)
     return items.select("export_id", "id", *[
-        F.try_element_at("fields", F.lit(k)).alias(f"{k}_field" if k.lower() == "export_id" else k) for k in fields])
+        F.try_element_at("fields", F.lit(field)).alias(name)
+        for field, name in zip(fields, distinct_names(fields, taken=("export_id", "id")))])
 
 
 def list_export_job(spark: SparkSession, pages: DataFrame, out_dir: str,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.config import DETAIL_COLUMNS, VESSEL_KEY_SPELLINGS
-from keelson.plans.detail import SOURCES, read_sources, vessel_detail_of
+from keelson.plans.detail import DETAIL_ORDER, SOURCES, counted_detail_of, expand_rows, read_sources, vessel_detail_of
 from keelson.plans.lists import merge_into_state
-from keelson.plans.summary import manager_summary_job
+from keelson.plans.summary import counted_measures, report_from_measures, write_summary
 from keelson.schemas import TABLES, VESSEL_DETAIL
 from keelson.session import run_dir
 from keelson.sources.sinks import read_csv_back, write_csv, write_mode, write_table
@@ -19,10 +19,10 @@ def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: st
                              replace: bool = False) -> DataFrame:
     """Run detail and summary from the six sources; return the written summary.
 
-    The detail is written as a Parquet table first.  That cuts the lineage
-    between the two halves, so a lost executor during the summary reruns
-    only summary tasks, and the summary reads the detail with its declared
-    schema exactly as a separate run would.  The summary is written as
+    The joined rows are saved first, with their number of copies.  That cuts
+    the lineage, so a lost executor later reruns no joins.  The detail, with
+    its copies written out, and the summary, which counts them, both start
+    from there.  The summary is written as
     Parquet and as a headed CSV with the report's display names, sorted by
     manager, country and area.  Existing outputs under ``out_dir`` are an
     error unless ``replace`` is set, which replaces them.
@@ -33,12 +33,12 @@ def fleet_manager_report_job(spark: SparkSession, sources_root: str, out_dir: st
 def report_from_sources(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str,
                         replace: bool = False) -> DataFrame:
     """The same report from source tables given by name."""
-    detail = vessel_detail_of(*[sources[name] for name in SOURCES])
-    detail_path = f"{out_dir}/vessel_detail"
-    write_table(detail, detail_path, mode=write_mode(replace))
-    saved = spark.read.schema(VESSEL_DETAIL).parquet(detail_path)
-
-    return manager_summary_job(spark, saved, out_dir, replace=replace)
+    counted = counted_detail_of(*[sources[name] for name in SOURCES])
+    path = f"{run_dir(spark, 'counted_detail')}/rows"
+    counted.write.parquet(path)
+    counted = spark.read.schema(counted.schema).parquet(path)
+    write_table(expand_rows(counted, "copies").select(*DETAIL_ORDER), f"{out_dir}/vessel_detail", mode=write_mode(replace))
+    return write_summary(spark, report_from_measures(counted_measures(counted)), out_dir, replace)
 
 
 def fleet_manager_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from keelson.config import (
 )
 from keelson.functions import (
     collapse_whitespace,
+    distinct_names,
     is_decimal_text,
     is_integer_text,
     normalize_header,
@@ -80,29 +81,25 @@ def headers_of(cells: DataFrame, sheet: str = MAIN_SHEET) -> DataFrame:
     )
 
 
-def _first_under(name: str, value: Column) -> Column:
-    """Value of the lowest-numbered column carrying ``name``."""
-    return F.min(F.when(F.col("name") == name, F.struct(F.col("col_no"), value.alias("v"))))["v"]
-
-
 def import_rows(cells: DataFrame, sheet: str = MAIN_SHEET) -> DataFrame:
     """Imported sheet rows, cleaned and without repeats, plus their raw values.
 
     Columns: ``workbook``, ``row_no``, the twelve output columns (blanks
     filled with '0', white space collapsed; a column whose header the
-    workbook lacks is null) and, for type profiling, the same twelve with
+    workbook lacks is null, and of two columns under one header the first
+    counts) and, for type profiling, the same twelve with
     prefix ``raw_`` where blanks stay null.  Within a workbook, rows equal in
     all twelve filled values keep the lowest row number.
     """
     m = main_sheet(cells, sheet)
     headers = headers_of(cells, sheet)
-    names = headers.select("workbook", "col_no", "name")
+    names = headers.groupBy("workbook", "name").agg(F.min("col_no").alias("col_no"))
     present = headers.groupBy("workbook").agg(*[
         F.bool_or(F.col("name") == h).alias(f"_has_{i}") for i, h in enumerate(HEADER_NAMES)])
 
     data = m.filter(F.col("row_no") >= 2).join(names, ["workbook", "col_no"], "left")
     wide = data.groupBy("workbook", "row_no").agg(*[
-        _first_under(h, F.col("value")).alias(f"_v{i}") for i, h in enumerate(HEADER_NAMES)])
+        F.min(F.when(F.col("name") == h, F.col("value"))).alias(f"_v{i}") for i, h in enumerate(HEADER_NAMES)])
     wide = wide.join(present, "workbook", "left")
 
     cleaned = {}
@@ -263,10 +260,17 @@ def analytics_sql_types_of(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def analytics_columns(analytics: DataFrame) -> list[tuple[str, str, str | None]]:
-    """The wide table's columns for the category values that ``analytics`` holds."""
-    return wide_columns(*[
+    """The wide table's columns for the category values that ``analytics`` holds.
+
+    A category named like another column gets a free name, so that any
+    category can be written.
+    """
+    cols = wide_columns(*[
         sorted(r[0] for r in analytics.select(F.explode(F.map_keys(tab))).distinct().collect())
         for tab in ("ship_types", "classes")])
+    fixed = [name for name, _, source in cols if source is None]
+    names = iter(distinct_names([name for name, _, source in cols if source], fixed, "_vessels", match_case=True))
+    return [(next(names) if source else name, sql_type, source) for name, sql_type, source in cols]
 
 
 def wide_analytics_of(analytics: DataFrame, cols: Sequence[tuple[str, str, str | None]]) -> DataFrame:

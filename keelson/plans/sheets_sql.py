@@ -55,10 +55,11 @@ def _import_cte() -> str:
     outs = ", ".join(o for _, o in SHEET_COLUMNS)
     return f"""hdr AS ({_HEADERS}),
 present AS (SELECT workbook, {has} FROM hdr GROUP BY workbook),
+named AS (SELECT workbook, name, min(col_no) AS col_no FROM hdr GROUP BY workbook, name),
 wide AS (
   SELECT c.workbook, c.row_no,
     {firsts}
-  FROM sheet_cells c LEFT JOIN hdr h ON h.workbook = c.workbook AND h.col_no = c.col_no
+  FROM sheet_cells c LEFT JOIN named h ON h.workbook = c.workbook AND h.col_no = c.col_no
   WHERE c.sheet = {_SHEET} AND c.row_no >= 2
   GROUP BY c.workbook, c.row_no
 ),

@@ -59,6 +59,56 @@ def _fee_sum(cond: Column, fee: Column | None = None) -> Column:
     return F.coalesce(F.sum(F.when(cond, fee)), F.lit(0)).cast("long")
 
 
+def group_measures(detail: DataFrame, copies: Column | None = None, *, trim_yacht: bool = False,
+                   with_open_fees: bool = False, with_cohorts: bool = True) -> DataFrame:
+    """Counts and sums per group that the report derives from; named managers only.
+
+    All of them add up, over parts of the detail as over changes to it.  A
+    row counts ``copies`` times, which may be negative; without ``copies``
+    each row counts once.
+    """
+    cse = is_contract_sent()
+    csi = ~cse
+    lr = _is("class1", HOUSE_CLASS)
+    jp = _is("cob", JAPAN)
+
+    def rows(condition: Column) -> Column:
+        if copies is None:
+            return F.count_if(condition)
+        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).cast("long")
+
+    def fees(condition: Column) -> Column:
+        return _fee_sum(condition, None if copies is None else F.col("enrol_fee") * copies)
+
+    measures = {name: rows(_is("ship_type", label)) for label, name in report_ship_types(trim_yacht)}
+    measures |= {code.lower(): rows(_is("class1", code)) for code in REPORT_CLASSES}
+    measures |= {
+        "_type_rows": rows(F.col("ship_type").isNotNull()),
+        "_class_rows": rows(F.col("class1").isNotNull()),
+        "csi": rows(csi),
+        "cse": rows(cse),
+        "_lr_csi_rows": rows(lr & csi),
+        "_jp_rows": rows(jp),
+    }
+    if with_open_fees:
+        measures["_lr_csi_fee"] = fees(lr & csi)
+    if with_cohorts:
+        measures |= {
+            "_lr_cse_rows": rows(lr & cse),
+            "_lr_cse_fee": fees(lr & cse),
+            "_lr_cse_jp": rows(lr & cse & jp),
+            "_csi_fee": fees(csi),
+            "_cse_fee": fees(cse),
+        }
+    return (detail.filter(F.col("manager").isNotNull()).groupBy(*G)
+            .agg(*[measure.alias(name) for name, measure in measures.items()]))
+
+
+def report_ship_types(trim_yacht: bool = False) -> list[tuple[str, str]]:
+    """The report's ship types with their columns; ``trim_yacht`` drops the space before 'Yacht'."""
+    return [(label.strip() if trim_yacht else label, name) for label, name in REPORT_SHIP_TYPES]
+
+
 def summary_metrics(detail: DataFrame, *, weight_duplicates: bool = True,
                     trim_yacht: bool = False, prospect_on_sent: bool = False,
                     inclusive_flags: bool = False, with_missing_fees: bool = True,
@@ -75,37 +125,23 @@ def summary_metrics(detail: DataFrame, *, weight_duplicates: bool = True,
     ``with_missing_fees`` and ``with_cohorts`` leave out the parts of the plan
     that a narrower report does not need.
     """
-    cse = is_contract_sent()
-    csi = ~cse
-    lr = _is("class1", HOUSE_CLASS)
-    jp = _is("cob", JAPAN)
+    groups = group_measures(detail, trim_yacht=trim_yacht, with_cohorts=with_cohorts,
+                            with_open_fees=with_missing_fees and not weight_duplicates)
+    if with_missing_fees and weight_duplicates:
+        groups = with_missing_fee(groups, weighted_missing_fees(detail))
+    return report_from_measures(groups, prospect_on_sent=prospect_on_sent, inclusive_flags=inclusive_flags)
 
-    ship_types = [(("Yacht" if trim_yacht and name == "yacht" else label), name)
-                  for label, name in REPORT_SHIP_TYPES]
-    aggs = [F.count_if(_is("ship_type", label)).alias(name) for label, name in ship_types]
-    aggs += [F.count_if(_is("class1", code)).alias(code.lower()) for code in REPORT_CLASSES]
-    aggs += [
-        F.count("ship_type").alias("_type_rows"),
-        F.count("class1").alias("_class_rows"),
-        F.count_if(csi).alias("csi"),
-        F.count_if(cse).alias("cse"),
-        F.count_if(lr & csi).alias("_lr_csi_rows"),
-        F.count_if(jp).alias("_jp_rows"),
-    ]
-    if with_missing_fees and not weight_duplicates:
-        aggs.append(_fee_sum(lr & csi).alias("_lr_csi_fee"))
-    if with_cohorts:
-        aggs += [
-            F.count_if(lr & cse).alias("_lr_cse_rows"),
-            _fee_sum(lr & cse).alias("_lr_cse_fee"),
-            F.count_if(lr & cse & jp).alias("_lr_cse_jp"),
-            _fee_sum(csi).alias("_csi_fee"),
-            _fee_sum(cse).alias("_cse_fee"),
-        ]
 
-    named = detail.filter(F.col("manager").isNotNull())
-    groups = named.groupBy(*G).agg(*aggs)
+def with_missing_fee(groups: DataFrame, fees: DataFrame) -> DataFrame:
+    """Group measures with the copy-weighted fee of open LR rows, 0 where a group has none."""
+    return groups.join(fees, G, "left").withColumn(
+        "_lr_csi_fee", F.coalesce(F.col("_lr_csi_fee"), F.lit(0)).cast("long"))
+
 
+def report_from_measures(groups: DataFrame, *, prospect_on_sent: bool = False,
+                         inclusive_flags: bool = False) -> DataFrame:
+    """The report columns of every reported group, as far as ``groups`` has their measures."""
+    with_missing_fees, with_cohorts = "_lr_csi_fee" in groups.columns, "_csi_fee" in groups.columns
     if with_cohorts:
         # Cohorts are per manager name, over every country and area of the
         # name (null ones included), so they are taken before the filter.
@@ -120,11 +156,7 @@ def summary_metrics(detail: DataFrame, *, weight_duplicates: bool = True,
         & ((F.col("_type_rows") + F.col("_class_rows")) > 0)
     )
 
-    if with_missing_fees and weight_duplicates:
-        reported = reported.join(weighted_missing_fees(detail), G, "left").withColumn(
-            "_lr_csi_fee", F.coalesce(F.col("_lr_csi_fee"), F.lit(0)).cast("long"))
-
-    counts_sum = sum((F.col(name) for _, name in ship_types), F.lit(0))
+    counts_sum = sum((F.col(name) for name in SHIP_TYPE_COLUMNS), F.lit(0))
     fleet_total = F.when(F.col("_type_rows") > 0, counts_sum).cast("long")
     lr_count = F.col(CLASS_COLUMNS[-1])
     csi_lr = F.least(lr_count, F.col("csi"))
@@ -164,19 +196,20 @@ def summary_metrics(detail: DataFrame, *, weight_duplicates: bool = True,
     return out.select(*keep)
 
 
-def weighted_missing_fees(detail: DataFrame) -> DataFrame:
+def weighted_missing_fees(detail: DataFrame, copies: str | None = None) -> DataFrame:
     """Per group, the sum of enrol_fee * k over LR rows without a sent contract.
 
     ``k`` is the number of detail rows identical to the row in every column
     (nulls equal), so k copies add k * k fees.  Copies agree on class and
     status, so filtering before counting copies is exact, and only this
-    subset is shuffled on the whole row.
+    subset is shuffled on the whole row.  A row counts as often as its column
+    ``copies`` says, once without it.
     """
-    cols = detail.columns
+    cols = [c for c in detail.columns if c != copies]
     subset = detail.filter(_is("class1", HOUSE_CLASS) & ~is_contract_sent())
-    copies = subset.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    counted = subset.groupBy(*cols).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("_k"))
     return (
-        copies.filter(F.col("manager").isNotNull() & F.col("manager_country").isNotNull()
+        counted.filter(F.col("manager").isNotNull() & F.col("manager_country").isNotNull()
                       & F.col("area").isNotNull())
         .groupBy(*G)
         .agg(F.coalesce(F.sum(F.col("enrol_fee") * F.col("_k") * F.col("_k")), F.lit(0))
@@ -184,6 +217,11 @@ def weighted_missing_fees(detail: DataFrame) -> DataFrame:
     )
 
 
+def counted_measures(detail: DataFrame) -> DataFrame:
+    """All group measures of a detail whose column ``copies`` says how often each row occurs."""
+    return with_missing_fee(group_measures(detail, F.col("copies")), weighted_missing_fees(detail, "copies"))
+
+
 def _detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "detail_export")
 
@@ -200,19 +238,26 @@ def manager_summary_job(spark: SparkSession, detail: DataFrame, out_dir: str,
 
     The CSV carries the report's display names and is sorted by manager,
     country and area.  Existing outputs are an error unless ``replace`` is
-    set, which replaces them.  The summary is
-    computed once: the CSV is written from the Parquet copy, which is also
-    what the returned DataFrame reads.
+    set, which replaces them.
+    """
+    return write_summary(spark, summary_metrics(detail), out_dir, replace)
+
+
+def write_summary(spark: SparkSession, summary: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
+    """Write a manager summary as Parquet and CSV.
+
+    It is computed once: the CSV is written from the Parquet copy, which is
+    also what the returned DataFrame reads.
     """
     from keelson.config import SUMMARY_DISPLAY_NAMES
     from keelson.sources.sinks import write_csv, write_mode
 
     path = f"{out_dir}/manager_summary"
-    summary_metrics(detail).write.mode(write_mode(replace)).parquet(path)
-    summary = spark.read.parquet(path)
-    write_csv(summary, f"{out_dir}/manager_summary_csv", display_names=SUMMARY_DISPLAY_NAMES,
+    summary.write.mode(write_mode(replace)).parquet(path)
+    saved = spark.read.parquet(path)
+    write_csv(saved, f"{out_dir}/manager_summary_csv", display_names=SUMMARY_DISPLAY_NAMES,
               sort_by=G, replace=replace)
-    return summary
+    return saved
 
 
 def manager_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
