@@ -4,6 +4,9 @@ Words of similar length are rows of one padded matrix.  In each round every
 row merges its leftmost pair of lowest rank, so all rows lose one column per
 round; rows without a further pair leave the matrix.  Each distinct word of a
 task is encoded once (see :class:`keelson.llm.texts.WordTable`).
+
+A round costs as much as the matrix is wide, so long words are first cut where
+no token can reach across.  What is still long merges its pairs from a queue.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +77,49 @@ class PairTable:
         found[(left < 0) | (right < 0)] = NONE
         return found
 
+    @cached_property
+    def single(self) -> dict[int, int]:
+        """The same table for one pair at a time: left << 32 | right gives what they merge to."""
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.ranks[used].tolist()))
+
+
+def merge_in_order(symbols: np.ndarray, table: PairTable, order: Sequence[int]) -> list[int]:
+    """What is left of a long sequence after all merges, each time of the leftmost pair that comes first in ``order``.
+
+    Pairs wait in a queue and a merge looks at its neighbours only, so time
+    grows little faster than the sequence.
+    """
+    merged = table(symbols[:-1], symbols[1:])
+    merged = [*np.where(merged == NONE, -1, merged).tolist(), -1]
+    symbols, size, single = symbols.tolist(), len(symbols), table.single
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    queue = [order[new] << 32 | i for i, new in enumerate(merged) if new >= 0]
+    heapify(queue)
+    while queue:
+        entry = heappop(queue)
+        at = entry & 0xFFFFFFFF
+        new = merged[at]
+        if new < 0 or order[new] != entry >> 32:
+            continue
+        gone = after[at]
+        merged[gone], right, left = -1, after[gone], before[at]
+        symbols[at], after[at] = new, right
+        merged[at] = -1
+        if right < size:
+            before[right] = at
+            merged[at] = single.get(new << 32 | symbols[right], -1) if symbols[right] >= 0 else -1
+        if left >= 0:
+            merged[left] = single.get(symbols[left] << 32 | new, -1) if symbols[left] >= 0 else -1
+        for place in (left, at):
+            if place >= 0 and merged[place] >= 0:
+                heappush(queue, order[merged[place]] << 32 | place)
+    kept, at = [], 0
+    while at < size:
+        kept.append(symbols[at])
+        at = after[at]
+    return kept
+
 
 class BytePairs:
     """An encoder and decoder over the ranks of a byte-level vocabulary."""
@@ -80,15 +127,17 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.whole = ranks
-        pairs, self.unsettled = {}, set()
+        pairs = {}
+        self.joined = np.zeros((256, 256), bool)
         for token, rank in ranks.items():
+            letters = list(token)
+            self.joined[letters[:-1], letters[1:]] = True
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left, right] = rank
-                    self.unsettled.update(part for part in (left, right) if part > rank)
         self.merged = PairTable(pairs)
+        self.order = range(max(ranks.values()) + 1)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of all words end to end, and how many each word has."""
@@ -99,7 +148,7 @@ class BytePairs:
             rows = np.flatnonzero(widths == width)
             if not width:
                 for row in rows:
-                    found[row] = self._long(self.single[np.frombuffer(words[row], np.uint8)])
+                    found[row] = self._long(words[row])
                 continue
             step = max(1, MATRIX_CELLS // int(width))
             for low in range(0, len(rows), step):
@@ -137,28 +186,13 @@ class BytePairs:
             inner = np.flatnonzero(at < ranks.shape[1])
             ranks[inner, at[inner]] = self.merged(ids[inner, at[inner]], ids[inner, at[inner] + 1])
 
-    def _long(self, ids: np.ndarray) -> np.ndarray:
-        """One long word: a round merges every occurrence of the lowest pair.
-
-        That equals merging them one by one from the left, except for the few
-        tokens that are part of one of lower rank; of those only the leftmost
-        is merged per round.
-        """
-        while len(ids) > 1:
-            ranks = self.merged(ids[:-1], ids[1:])
-            best = ranks.min()
-            if best == NONE:
-                break
-            at = np.flatnonzero(ranks == best)
-            if int(best) in self.unsettled:
-                at = at[:1]
-            else:
-                run = np.concatenate([[True], np.diff(at) > 1])
-                at = at[(np.arange(len(at)) - np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))) % 2 == 0]
-            ids = ids.copy()
-            ids[at] = best
-            ids = np.delete(ids, at + 1)
-        return ids
+    def _long(self, word: bytes) -> np.ndarray:
+        letters = np.frombuffer(word, np.uint8)
+        cuts = np.flatnonzero(~self.joined[letters[:-1], letters[1:]]) + 1
+        if len(cuts):
+            bounds = [0, *cuts.tolist(), len(word)]
+            return self.encode_words([word[low:high] for low, high in zip(bounds, bounds[1:])])[0]
+        return np.array(merge_in_order(self.single[letters], self.merged, self.order), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

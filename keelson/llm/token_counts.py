@@ -4,6 +4,7 @@ A word's symbols lie in one ragged array with those of all other new words.
 In each round every word merges its best-scored pair at the same time; what is
 left when no word has a pair any more is counted.  Words are cut where no
 piece of the vocabulary can reach across, so the counts are the library's.
+Rounds are many in a very long word; such a word merges its pairs from a queue.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm.byte_bpe import NONE, PairTable
+from keelson.llm.byte_bpe import LONG_WORD, NONE, PairTable, merge_in_order
 from keelson.llm.texts import WordTable, character_kinds, code_points, text_slices, utf8
 
 BLANK = "▁"
@@ -30,7 +31,8 @@ class PieceCounter:
         pieces = sorted(scores, key=lambda piece: -scores[piece])
         number = {piece: i for i, piece in enumerate(pieces)}
         values = np.array([scores[piece] for piece in pieces])
-        self.rank = np.append(np.concatenate([[0], np.cumsum(values[1:] != values[:-1])]), NONE)
+        self.order = np.concatenate([[0], np.cumsum(values[1:] != values[:-1])]).tolist()
+        self.rank = np.append(self.order, NONE)
         self.unsettled = np.zeros(len(pieces) + 1, bool)
         pairs = {}
         kinds = character_kinds().copy()
@@ -73,7 +75,10 @@ class PieceCounter:
         symbols, sizes = self.symbol[points], np.diff(bounds)
         unknown = np.concatenate([[0], np.cumsum(np.where(symbols < 0, -symbols - 1, 0))])
         counts = np.diff(unknown[bounds])
-        rows = np.flatnonzero(sizes)
+        for row in np.flatnonzero(sizes > LONG_WORD):
+            counts[row] += len(merge_in_order(symbols[bounds[row]:bounds[row + 1]], self.merged, self.order))
+        symbols = symbols[np.repeat(sizes <= LONG_WORD, sizes)]
+        rows = np.flatnonzero((sizes > 0) & (sizes <= LONG_WORD))
         sizes = sizes[rows]
         merged = self._pairs(symbols, np.arange(len(symbols)), np.cumsum(sizes) - 1)
         while len(rows):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from functools import cache
 
@@ -50,12 +51,37 @@ def test_byte_bpe_equals_the_library_and_decodes(request, name):
     assert all(coder.decode(np.array(row.ids, int)).decode() == texts[row.doc_id] for row in found)
 
 
-def test_long_words_equal_short_ones():
-    """The way for long words gives the same ids as the matrix rounds."""
-    coder, draw = byte_bpe.BytePairs(ranks()), random.Random(2)
-    for _ in range(200):
-        word = "".join(draw.choice("aeinst") for _ in range(draw.randint(1, 60))).encode()
-        assert coder._long(coder.single[np.frombuffer(word, np.uint8)]).tolist() == coder.encode_words([word])[0].tolist()
+def test_long_words_equal_the_libraries():
+    """Made-up words without blanks, as in encoded data: letters, signs, repeated and mixed parts."""
+    import sentencepiece
+    import tiktoken
+
+    draw = random.Random(2)
+    words = ["".join(draw.choice(letters) for _ in range(size)) for size in (300, 5_000, 80_000)
+             for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoins", "ab", "=-#", "aéß字", "aA")]
+    coder = byte_bpe.BytePairs(ranks())
+    library = tiktoken.Encoding("test", pat_str=r"(?s).+", mergeable_ranks=ranks(), special_tokens={})
+    pieces = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    with open(PIECES, "rb") as file:
+        counter = token_counts._counter(file.read())
+    for word in words:
+        assert coder.encode_words([word.encode()])[0].tolist() == library.encode_ordinary(word)
+        assert counter.count_words([f" {word}".encode()])[0].tolist() == [len(pieces.encode(word))]
+
+
+def test_time_grows_with_the_length_of_a_word():
+    draw = random.Random(6)
+    word = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(160_000)).encode()
+    with open(PIECES, "rb") as file:
+        encoders = [byte_bpe.BytePairs(ranks()).encode_words, token_counts._counter(file.read()).count_words]
+    for encode in encoders:
+        encode([word[:1000]])
+        took = []
+        for size in (20_000, 160_000):
+            start = time.process_time()
+            encode([word[:size]])
+            took.append(time.process_time() - start)
+        assert took[1] < 24 * took[0]
 
 
 @pytest.mark.parametrize("name", ["mixed_texts", "odd_docs", "no_docs"])
