@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.shard_search import LEAF_ROWS, search, usable
+from keelson.llm.shard_search import LEAF_ROWS, Tree, search, usable
 from keelson.session import run_dir
 
 
@@ -32,9 +32,21 @@ def kd_index(points: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray],
     their bounds is the order of a best-first descent from the root.
     """
     leaves = kd_leaves(points)
-    low = np.array([points[rows].min(axis=0) for rows in leaves])
-    high = np.array([points[rows].max(axis=0) for rows in leaves])
-    return leaves, np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    return leaves, most_in_boxes(np.array([bounding_box(points[rows]) for rows in leaves]), queries)
+
+
+def bounding_box(points: np.ndarray) -> np.ndarray:
+    """The lowest values of all components, then the highest."""
+    return np.concatenate([points.min(axis=0), points.max(axis=0)])
+
+
+def most_in_boxes(boxes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The highest inner product of each query with a point of each box."""
+    low, high = np.split(boxes, 2, axis=1)
+    return np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+
+
+KD_TREE = Tree(kd_index, bounding_box, most_in_boxes)
 
 
 def exact_top_k(embeddings: DataFrame, every: int, k: int, folder: str) -> DataFrame:
@@ -46,7 +58,7 @@ def exact_top_k(embeddings: DataFrame, every: int, k: int, folder: str) -> DataF
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     vectors = embeddings.where(usable(F.col("embedding"))).select("vec_id", whole.alias("vector"))
-    found = search(vectors, F.col("vec_id") % every == 0, k, kd_index, folder)
+    found = search(vectors, F.col("vec_id") % every == 0, k, KD_TREE, folder)
     return found.withColumn("score", F.col("score").cast("long"))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.shard_search import LEAF_ROWS, search, usable
+from keelson.llm.shard_search import LEAF_ROWS, Tree, search, usable
 from keelson.session import run_dir
 
 RELAXATION = 1.25
@@ -50,6 +50,22 @@ def vp_index(points: np.ndarray, queries: np.ndarray, relaxation: float = RELAXA
     return leaves, ((queries ** 2).sum(axis=1)[:, None] + longest - apart ** 2) / 2
 
 
+def ball(points: np.ndarray) -> np.ndarray:
+    """The middle of the points, then how far the farthest lies from it."""
+    middle = points.mean(axis=0)
+    return np.append(middle, np.linalg.norm(points - middle, axis=1).max())
+
+
+def most_in_balls(balls: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The highest inner product of each query with a point of each ball."""
+    return queries @ balls[:, :-1].T + np.linalg.norm(queries, axis=1)[:, None] * balls[:, -1]
+
+
+def vp_tree(relaxation: float = RELAXATION) -> Tree:
+    """Shards are skipped only if they cannot help; ``relaxation`` applies to the leaves within a shard."""
+    return Tree(partial(vp_index, relaxation=relaxation), ball, most_in_balls)
+
+
 def near_neighbours(embeddings: DataFrame, every: int, k: int, folder: str,
                     relaxation: float = RELAXATION) -> DataFrame:
     """About the ``k`` vectors of largest inner product for each row whose vec_id ``every`` divides.
@@ -60,7 +76,7 @@ def near_neighbours(embeddings: DataFrame, every: int, k: int, folder: str,
     """
     given = embeddings.where(usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
     vectors = given.select("vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector"))
-    return search(vectors, F.col("vec_id") % every == 0, k, partial(vp_index, relaxation=relaxation), folder)
+    return search(vectors, F.col("vec_id") % every == 0, k, vp_tree(relaxation), folder)
 
 
 def embedding_near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

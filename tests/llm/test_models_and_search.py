@@ -6,9 +6,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from keelson.llm import kd_search, languages, toxicity, vp_search
+from keelson.llm import kd_search, languages, shard_search, toxicity, vp_search
 from keelson.llm.shard_search import search, usable
 from pyspark.sql import functions as F
 
@@ -168,19 +169,49 @@ def test_searches_equal_all_pairs(spark, folder, whole):
     assert run(vectors.where("false"), 10, 7, f"{folder}/none").count() == 0
 
 
-@pytest.mark.parametrize("index", [kd_search.kd_index, vp_search.vp_index])
-def test_many_shards_and_leaves(spark, folder, index):
+@pytest.mark.parametrize("tree", [kd_search.KD_TREE, vp_search.vp_tree()])
+def test_many_shards_and_leaves(spark, folder, tree):
     """Clustered vectors in many small shards: the k-th score of the home shard goes to the others."""
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(15, 8)) * 4
     rows = [(i, (centres[i % 15] + draw.normal(size=8) * 0.2).tolist()) for i in range(3000)]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
-    found = search(vectors.where(usable(F.col("vector"))), F.col("vec_id") % 100 == 0, 5, index, folder,
-                   shard_rows=700, block_rows=20).collect()
+    found = search(vectors.where(usable(F.col("vector"))), F.col("vec_id") % 100 == 0, 5, tree, folder,
+                   shard_rows=200).collect()
     points = np.array([row[1] for row in rows])
     hits = 0
     for query in range(0, 3000, 100):
         scores = (points * points[query]).sum(axis=1)
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:5]) & {row.vec_id for row in found if row.query_id == query})
-    assert len(found) == 150 and hits >= (150 if index is kd_search.kd_index else 135)
+    assert len(found) == 150 and hits >= (150 if tree is kd_search.KD_TREE else 135)
+
+
+@pytest.mark.parametrize("tree", [kd_search.KD_TREE, vp_search.vp_tree(1.0)])
+def test_queries_skip_shards_that_cannot_help(tree):
+    """Clustered vectors: with its fifth best score known, a query skips most of the other shards, and misses none."""
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(40, 8)) * 4
+    points = np.repeat(centres, 50, axis=0) + draw.normal(size=(2000, 8)) * 0.2
+    region = shard_search.region_of(shard_search.top_splits(points, 40), points)
+    assert np.bincount(region).max() <= 150
+    shards = np.unique(region)
+    outlines = np.array([tree.outline(points[region == shard]) for shard in shards])
+    scores = points @ points.T
+    floor = np.array([np.sort(row[region == own])[-5] for row, own in zip(scores, region)])
+    asked = pa.RecordBatch.from_pydict({
+        "size": pa.array([8] * 2000, pa.int32()), "region": pa.array(region, pa.int32()), "part": pa.array([0] * 2000, pa.int32()),
+        "id": range(2000), "vector": points.tolist(), "floor": floor})
+    sent = shard_search._sent({8: (shards, np.zeros(len(shards), int), outlines)}, tree.reach)([asked])
+    visits = {(i, shard) for batch in sent for i, shard in zip(*(batch.column(name).to_pylist() for name in ("id", "region")))}
+    assert len(visits) < 2000 * len(shards) / 2
+    better = {(int(i), int(region[j])) for i, j in np.argwhere(scores > floor[:, None] + 1e-9) if region[i] != region[j]}
+    assert better <= visits
+
+
+def test_equal_vectors_fill_several_shards(spark, folder):
+    """No split can part them, so they are dealt out by vec_id and all are still searched."""
+    vectors = spark.range(500).selectExpr("id AS vec_id", "array(1D, 2D) AS vector")
+    found = shard_search.search(vectors, F.col("vec_id") % 100 == 7, 3, kd_search.KD_TREE, folder, shard_rows=50).collect()
+    assert sorted((row.query_id, row["rank"], row.vec_id) for row in found) == [
+        (query, rank, rank - 1) for query in (7, 107, 207, 307, 407) for rank in (1, 2, 3)]
