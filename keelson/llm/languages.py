@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.frames import map_rows
 from keelson.llm.texts import LETTER, character_kinds, code_points, text_slices, utf8
 
 ORDER = 4
@@ -205,7 +206,7 @@ def recognised(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
             if shared.value is not None:
                 yield part.filter(pa.array(shared.value.fits(*shared.value.bits_per_symbol(*utf8(part.column("text"))))))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_rows(docs, run, docs.schema)
 
 
 def held_out(folds: int, fold: int) -> Column:

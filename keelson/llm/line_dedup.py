@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.frames import free_name
+from keelson.llm.frames import free_name, map_rows
 from keelson.session import run_dir
 
 MIN_CHARACTERS = 10
@@ -120,8 +120,8 @@ def repeated_lines(docs: DataFrame, runs: LineRuns, folder: str, batches: int =
 def _with_kept_lines(docs: DataFrame, repeats: DataFrame, schema: str,
                      finish: Callable[[pa.RecordBatch, list[bytes], list[int], list[int]], pa.RecordBatch]) -> DataFrame:
     """Map documents to what ``finish`` makes of their kept text, line count and dropped lines."""
-    repeated = free_name(docs, "repeated")
-    repeats = repeats.toDF("repeats_of", repeated)
+    repeated, owner = free_name(docs, "repeated"), free_name(docs, "repeats_of")
+    repeats = repeats.toDF(owner, repeated)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +138,8 @@ def _with_kept_lines(docs: DataFrame, repeats: DataFrame, schema: str,
                 texts.append(text)
             yield finish(batch, texts, counts, dropped)
 
-    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["repeats_of"]), "left").drop("repeats_of")
-    return joined.mapInArrow(run, schema)
+    joined = docs.join(repeats, docs["doc_id"].eqNullSafe(repeats[owner]), "left").drop(owner)
+    return map_rows(joined, run, schema)
 
 
 def without_repeated_lines(docs: DataFrame, folder: str, runs: LineRuns | None = None) -> DataFrame:

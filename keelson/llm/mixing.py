@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from keelson.llm.frames import free_name, saved
+from keelson.llm.frames import free_name, named, saved
 from keelson.session import run_dir
 
 BINS = 4096
@@ -118,7 +118,8 @@ def mixed_documents(docs: DataFrame, folder: str, **options) -> DataFrame:
     copies = free_name(docs, "copies")
     drawn = draw_mix(docs, folder, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
     joined = docs.alias("d").join(drawn.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
-    return joined.select("d.*", F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    copy = F.explode(F.sequence(F.lit(1), F.col(copies))).alias(free_name(docs, "copy"))
+    return joined.select("d.*", copy).select(*named(docs.columns))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
-from keelson.llm.frames import saved
+from keelson.llm.frames import named, saved
 from keelson.session import run_dir
 
 BITS = 64
@@ -160,7 +160,7 @@ def without_near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 3
     """
     groups = near_duplicate_groups(docs, folder, shingle_words, distance)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *docs.columns)
+        *named(docs.columns))
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

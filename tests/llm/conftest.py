@@ -5,7 +5,8 @@ import pytest
 # Made-up documents: nulls in every column, empty and very long texts, repeated
 # rows, and further columns whose names the operators use themselves.
 COLUMNS = ("doc_id long, text string, lang string, source string, n_chars long, "
-           "size long, copies long, repeated string, score double, fingerprint string, line string, bin int")
+           "size long, copies long, repeated string, score double, fingerprint string, line string, bin int, "
+           "repeats_of long, col string, copy int, `a.b` string")
 TEXTS = [
     (1, "The first line of all.\nshort\nA second line, seen again.", "en", "a"),
     (2, "  THE FIRST LINE OF ALL.\t\nshort\nSomething else entirely here.", "en", "b"),
@@ -23,7 +24,7 @@ TEXTS = [
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    rows = [(i, text, lang, source, len(text or ""), 1, 2, "r", 0.5, "f", "l", 3) for i, text, lang, source in TEXTS]
+    rows = [(i, text, lang, source, len(text or ""), 1, 2, "r", 0.5, "f", "l", 3, 7, "c", 1, "a") for i, text, lang, source in TEXTS]
     return spark.createDataFrame(rows, COLUMNS)
 
 

@@ -143,3 +143,18 @@ def test_texts_of_low_quality_spread_over_the_bins(spark, folder):
     drawn = mixing.draw_mix(docs, folder)
     assert drawn.selectExpr("sum(size * copies)").first()[0] == pytest.approx(90_000, abs=3)
     assert spark.read.parquet(f"{folder}/sizes").groupBy("bin").count().agg({"count": "max"}).first()[0] < 200
+
+
+def test_pipeline_of_odd_documents(spark, odd_docs, scratch):
+    """All five stages in order: what each must drop is gone, and every document left is encoded."""
+    import corpus_pipeline
+
+    prose = " ".join(["The harbour office keeps a list of all ships that called there last year."] * 2)
+    rows = [(100 + i, f"{prose}\nNumber {i} on the list is ship {i * i} of them.", "en", "a") for i in range(40)]
+    docs = odd_docs.select("doc_id", "text", "lang", "source").union(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    docs.selectExpr("*", "length(text) AS n_chars").write.parquet(f"{scratch}/documents.parquet")
+    found = corpus_pipeline.run(spark, scratch).collect()
+    assert len(corpus_pipeline.STAGES) == 5 and found
+    kept = {row.doc_id for row in found}
+    assert not kept & {3, 4, 5} and all(isinstance(row.ids, list) for row in found)
