@@ -4,8 +4,10 @@ Every word has a score, the logarithm of how much likelier it is in toxic
 texts than in clean ones under a Dirichlet prior.  Nearly all words count
 slightly against toxicity and a few strongly for it, so the stretches with the
 highest sums are the toxic passages.  How high a sum chance alone reaches in a
-text of a given length follows an extreme-value law; only what exceeds it
-counts towards a text's score.
+text of a given length follows an extreme-value law, fitted to clean texts.  It
+turns each passage's sum into the probability of meeting it by chance: the same
+words say less in a long text than in a short one, and weak passages of long
+texts say nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ SAMPLE_DOCUMENTS = 40_000
 PRIOR_SHARE = 0.01
 FALSE_WORDS = 0.01
 VARIETY = 0.2
+CHANCE_PASSAGES = 0.05
 
 
 def segments(places: np.ndarray, scores: np.ndarray, gap: float) -> list[tuple[float, int, int]]:
@@ -36,28 +39,29 @@ def segments(places: np.ndarray, scores: np.ndarray, gap: float) -> list[tuple[f
 
     ``scores`` belong to the words at ``places``; each word between them costs
     ``gap``.  A segment is maximal if no segment that overlaps it scores more
-    and it cannot be extended or cut for a higher score.
+    and it cannot be extended or cut for a higher score.  Each candidate knows
+    the nearest one before it that starts from a lower sum, so the search back
+    skips all between them and the time grows with the number of words.
     """
-    found: list[list] = []
+    found: list[tuple[float, float, int, int, int]] = []
     total, last = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= gap * (place - last - 1)
         last = place
+        left, total, first = total, total + score, place
         if score <= 0:
-            total += score
             continue
-        new = [total, total + score, place, place]
-        total += score
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][0] >= new[0]:
-                j -= 1
-            if j < 0 or found[j][1] >= new[1]:
-                found.append(new)
+            while lower >= 0 and found[lower][0] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= total:
+                found.append((left, total, first, place, lower))
                 break
-            new = [found[j][0], new[1], found[j][2], new[3]]
-            del found[j:]
-    return [(right - left, first, last) for left, right, first, last in found]
+            left, _, first, _, before = found[lower]
+            del found[lower:]
+            lower = before
+    return [(right - left, first, last) for left, right, first, last, _ in found]
 
 
 @dataclass
@@ -74,11 +78,15 @@ class ToxicityModel:
         return (np.array([self.scores.get(normal(word), 0.0) for word in words], np.float32),
                 np.ones(len(words), np.int64))
 
-    def passages(self, places: np.ndarray, scores: np.ndarray, n_words: int) -> list[tuple[float, int, int]]:
-        """The significant passages: by how much each exceeds the level that chance reaches, and where it lies."""
-        level = np.log(max(self.chance * n_words, 1e-12))
-        return [(score - max(level, 0.0), first, last)
-                for score, first, last in segments(places, scores, self.gap) if score > max(level, 0.0)]
+    def surprise(self, scores: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+        """What passages with these scores tell, each found in a text of ``n_words`` words.
+
+        Chance alone reaches a score of x there with probability
+        p = 1 - exp(-chance * n_words * exp(-x)).  A passage is significant if p
+        is at most ``CHANCE_PASSAGES``, and then counts -log(p); others count 0.
+        """
+        p = -np.expm1(-self.chance * n_words * np.exp(-np.asarray(scores, np.float64)))
+        return np.where(p <= CHANCE_PASSAGES, -np.log(np.maximum(p, 1e-300)), 0.0)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(evidence) + self.offset, -50, 50)))
@@ -96,16 +104,17 @@ def words_of(part: pa.RecordBatch, table: WordTable) -> tuple[np.ndarray, np.nda
     return table.numbers(data, np.append(at[start], len(data))), np.concatenate([[0], np.cumsum(start)])[texts]
 
 
-def _evidence(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
+def _segments(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
+    """Slices of the batches, with the number of words and the maximal segments of every text."""
     table = WordTable(model.word_scores)
     for part in text_slices(batches):
         numbers, texts = words_of(part, table)
         scores = table.values[numbers]
         telling = np.flatnonzero(scores)
         ends = np.searchsorted(telling, texts)
-        found = [model.passages(telling[low:high] - first, scores[telling[low:high]], last - first) if high > low else []
-                 for low, high, first, last in zip(ends[:-1], ends[1:], texts[:-1], texts[1:])]
-        yield part, np.array([sum(score for score, *_ in passages) for passages in found], np.float64), found
+        yield part, np.diff(texts), [
+            segments(telling[low:high] - first, scores[telling[low:high]], model.gap) if high > low else []
+            for low, high, first in zip(ends[:-1], ends[1:], texts[:-1])]
 
 
 def _with_copies(sample: DataFrame, folder: str) -> DataFrame:
@@ -220,14 +229,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, folder: str, documents: i
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, evidence, found in _evidence(batches, shared.value):
-            sizes = np.array([len(text.as_py().split()) for text in part.column("text")])
+        for part, sizes, found in _segments(batches, shared.value):
             yield pa.RecordBatch.from_arrays(
-                [part.column("toxic").cast(pa.int32()), part.column("copies"), pa.array(sizes),
-                 pa.array([max((score for score, *_ in passages), default=0.0) for passages in found], pa.float64()),
-                 pa.array(evidence)], ["toxic", "copies", "size", "top", "evidence"])
+                [part.column("toxic").cast(pa.int32()), part.column("copies"), pa.array(sizes, pa.int64()),
+                 pa.array([[score for score, *_ in each] for each in found], pa.list_(pa.float64()))],
+                ["toxic", "copies", "size", "found"])
 
-    judged = sample.mapInArrow(judge, "toxic int, copies long, size long, top double, evidence double").toPandas()
+    judged = sample.mapInArrow(judge, "toxic int, copies long, size long, found array<double>").toPandas()
     alike = judged.groupby(["copies", "toxic"])["size"].transform("size")
     judged["weight"] = 1 / alike.where(judged["copies"].notna(), 1)
     _calibrate(model, judged)
@@ -242,10 +250,12 @@ def _calibrate(model: ToxicityModel, judged) -> None:
     likelihood estimate, with one unit of doubt.  Each text counts by its
     ``weight``, which near copies share.
     """
+    judged["top"] = [max(found, default=0.0) for found in judged["found"]]
     clean = judged[judged["toxic"] == 0]
     model.chance = ((float(clean["weight"][clean["top"] > 0].sum()) + 1)
                     / (float((clean["weight"] * clean["size"] * np.exp(-clean["top"])).sum()) + 1))
-    x, y = np.log1p(judged["evidence"].to_numpy(float)), judged["toxic"].to_numpy(float)
+    evidence = np.array([model.surprise(found, size).sum() for found, size in zip(judged["found"], judged["size"])], float)
+    x, y = np.log1p(evidence), judged["toxic"].to_numpy(float)
     design, weights = np.column_stack([x, np.ones(len(x))]), np.array([1.0, -1.0])
     each = judged["weight"].to_numpy(float)
     for _ in range(50):
@@ -257,22 +267,28 @@ def _calibrate(model: ToxicityModel, judged) -> None:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``passages`` (excess score, first and last word) of every text.
+    """``doc_id``, ``score`` (0 to 1) and the significant ``passages`` of every text.
 
-    A null or empty text has no passage and the score of a text without one.
+    A passage has its ``surprise`` (minus the logarithm of its probability by
+    chance), first and last word.  A null or empty text has no passage and the
+    score of a text without one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passage = pa.list_(pa.struct([("excess", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
-        for part, evidence, found in _evidence(batches, shared.value):
-            rows = [[dict(zip(("excess", "first_word", "last_word"), each)) for each in passages] for passages in found]
+        names, model = ("surprise", "first_word", "last_word"), shared.value
+        passage = pa.list_(pa.struct([("surprise", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
+        for part, sizes, found in _segments(batches, model):
+            weights = [model.surprise([score for score, *_ in each], size) for each, size in zip(found, sizes)]
+            rows = [[dict(zip(names, (float(weight), first, last))) for weight, (_, first, last) in zip(some, each) if weight]
+                    for some, each in zip(weights, found)]
+            evidence = np.array([some.sum() for some in weights], np.float64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(shared.value.probability(evidence)), pa.array(rows, passage)],
+                [part.column("doc_id"), pa.array(model.probability(evidence)), pa.array(rows, passage)],
                 ["doc_id", "score", "passages"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, score double, passages array<struct<excess: double, first_word: long, last_word: long>>")
+        run, "doc_id long, score double, passages array<struct<surprise: double, first_word: long, last_word: long>>")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

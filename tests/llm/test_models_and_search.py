@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,27 @@ def test_segments_equal_the_recursive_definition():
         assert all(sum(scores[first:last + 1]) == pytest.approx(score) for score, first, last in found)
 
 
+def test_segments_are_found_in_one_pass():
+    """Falling sums keep every candidate open, the slowest case; each step back skips all that it has passed."""
+    n = 400_000
+    scores = np.tile([1.0, -1.5], n // 2)
+    start = time.perf_counter()
+    found = toxicity.segments(np.arange(n), scores, 0.0)
+    assert len(found) == n // 2 and {score for score, *_ in found} == {1.0}
+    assert time.perf_counter() - start < 10
+
+
+def test_chance_level_rejects_weak_passages_of_long_texts(spark):
+    """The same made-up word is significant in a short text and what chance brings in a long one."""
+    model = toxicity.ToxicityModel({"meh": 3.0, "vile": 12.0}, gap=0.01, chance=1e-3, slope=2.0, offset=-3.0)
+    texts = {1: "so meh", 2: "so meh " + "and so on " * 10_000, 3: "so vile " + "and so on " * 10_000, 4: "and so on"}
+    found = {row.doc_id: row for row in toxicity.score_toxicity(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect()}
+    assert [len(found[i].passages) for i in texts] == [1, 0, 1, 0]
+    assert found[1].score > found[2].score == found[4].score < found[3].score
+    assert found[1].passages[0].surprise == pytest.approx(-np.log(-np.expm1(-1e-3 * 2 * np.exp(-3.0))), rel=1e-6)
+
+
 @pytest.fixture(scope="module")
 def insults(spark):
     """Made-up texts: each toxic one has a few of three invented insults in it."""
