@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.frames import free_name, map_rows
+from keelson.llm.texts import text_slices
 from keelson.session import run_dir
 
 MIN_CHARACTERS = 10
+RUN_LIST = "version long, fanout int, buckets int, levels array<array<string>>"
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -39,8 +41,10 @@ def line_key(line: bytes) -> bytes | None:
 class LineRuns:
     """The known lines, each with the first document that held it, as levels of sorted runs.
 
-    The runs are tables of the session's catalog with files below ``folder``;
-    pass ``folder`` and ``levels`` of an earlier instance to go on with its runs.
+    The runs are bucketed tables with their files below ``folder``.  A list of
+    the current ones is kept there too, from which :meth:`open` goes on with
+    them, also in a later session.  When runs are compacted their tables are
+    dropped; their files stay, since a running job may still read them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 4, buckets: int | None = None,
@@ -48,6 +52,20 @@ class LineRuns:
         self.spark, self.folder, self.fanout = spark, folder, fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels = levels or [[]]
+        self.version = 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LineRuns:
+        """The runs that earlier documents left in ``folder``, as of the last completed batch."""
+        last = spark.read.schema(RUN_LIST).parquet(f"{folder}/run-list").orderBy(F.desc("version")).first()
+        runs = cls(spark, folder, last.fanout, last.buckets, [list(level) for level in last.levels])
+        runs.version = last.version
+        for name in (name for level in runs.levels for name in level):
+            if not spark.catalog.tableExists(name):
+                spark.sql(f"CREATE TABLE {name} (line BINARY, first_id BIGINT) USING parquet "
+                          f"CLUSTERED BY (line) SORTED BY (line) INTO {runs.buckets} BUCKETS "
+                          "LOCATION :place", args={"place": f"{folder}/{name}"})
+        return runs
 
     def runs(self) -> list[DataFrame]:
         return [self.spark.table(name) for level in reversed(self.levels) for name in level]
@@ -61,6 +79,7 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Keep ``lines`` (``line``, ``first_id``; not known so far) as a new run, and compact full levels."""
         self.levels[0].append(self._write(lines))
+        compacted = []
         for depth, level in enumerate(self.levels):
             if len(level) >= self.fanout:
                 if depth + 1 == len(self.levels):
@@ -69,7 +88,13 @@ class LineRuns:
                 for name in level[1:]:
                     merged = merged.union(self.spark.table(name))
                 self.levels[depth + 1].append(self._write(merged))
+                compacted += level
                 level.clear()
+        self.version += 1
+        (self.spark.createDataFrame([(self.version, self.fanout, self.buckets, self.levels)], RUN_LIST)
+         .coalesce(1).write.mode("append").parquet(f"{self.folder}/run-list"))
+        for name in compacted:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def known(self) -> DataFrame:
         """All known lines: ``line`` and ``first_id``.
@@ -89,7 +114,7 @@ class LineRuns:
 
 
 def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         ids, keys = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
             found = {line_key(line) for line in (text.as_py() or b"").split(b"\n")} - {None}
@@ -124,7 +149,7 @@ def _with_kept_lines(docs: DataFrame, repeats: DataFrame, schema: str,
     repeats = repeats.toDF(owner, repeated)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             texts, counts, dropped = [], [], []
             for text, known in zip(batch.column("text").cast(pa.binary()), batch.column(repeated)):
                 text = text.as_py() or b""

@@ -9,6 +9,7 @@ candidates before the full distance is taken.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -23,27 +24,33 @@ from keelson.session import run_dir
 
 BITS = 64
 CROWDED = 256
+PIECE_BYTES = 1 << 20
+BLANK = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The SimHash of a text's word shingles, as a signed 64-bit number.
 
     A-Z count as a-z and words are what ASCII white space separates.  A text
-    with fewer words is one shingle; one without words has fingerprint 0.
+    with fewer words is one shingle; one without words has fingerprint 0.  Long
+    texts are read in pieces, so memory stays near the size of the text.
     """
     import xxhash
 
-    words = text.lower().split()
-    if not words:
-        return 0
-    if len(words) < shingle_words:
-        shingles: Iterable[bytes] = [b" ".join(words)]
-    else:
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    ones = np.add.reduce(bits, axis=0, dtype=np.int32)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
+    ones, n, words, start = np.zeros(BITS, np.int64), 0, [], 0
+    while start < len(text):
+        blank = BLANK.search(text, start + PIECE_BYTES)
+        end = blank.start() if blank else len(text)
+        words = words[max(0, len(words) - shingle_words + 1):] + text[start:end].lower().split()
+        last, start = end == len(text), end
+        shingles: Iterable[bytes] = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
+        if last and not n and 0 < len(words) < shingle_words:
+            shingles = [b" ".join(words)]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones += np.add.reduce(bits, axis=0, dtype=np.int64)
+        n += len(hashes)
+    return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
+import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
+import xxhash
 
 from keelson.llm import line_dedup, mixing, simhash
 from keelson.llm.components import connected_components
@@ -48,6 +54,55 @@ def test_runs_carry_over_to_later_documents(spark, folder):
     assert line_dedup.without_repeated_lines(late, f"{folder}/late", again).first().text == "quite a new line here"
 
 
+LATER_SESSION = """
+import sys
+from keelson.llm import line_dedup
+from keelson.session import build_session
+spark = build_session("local[2]", 3)
+docs = spark.createDataFrame([(100, "A line shared by ALL\\nquite a new line here")], "doc_id long, text string")
+runs = line_dedup.LineRuns.open(spark, sys.argv[1])
+runs.unseen(spark.createDataFrame([], "line binary")).explain()
+print("kept:", line_dedup.without_repeated_lines(docs, sys.argv[1] + "/late", runs).first().text)
+"""
+
+
+def test_runs_outlive_their_session(spark, folder):
+    """A second Spark process meets the lines that this one has stored, and leaves its own for the next."""
+    rows = [(i, f"a line shared by all\nonly in {i} and nowhere else") for i in range(20)]
+    runs = line_dedup.LineRuns(spark, folder, fanout=2, buckets=3)
+    line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), runs, f"{folder}/first", batches=3)
+    done = subprocess.run([sys.executable, "-c", LATER_SESSION, folder], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "kept: quite a new line here" in done.stdout, done.stderr
+    assert "SelectedBucketsCount: 3 out of 3" in done.stdout
+    after = line_dedup.LineRuns.open(spark, folder)
+    assert after.version == runs.version + 4 and after.known().count() == 22
+
+
+def test_report_counts_lines_and_digests_the_kept_text(odd_docs, folder):
+    rows = odd_docs.select("doc_id", "text").collect()
+    expected = [(doc_id, (row.text or "").count("\n") + 1, (row.text or "").count("\n") - text.count("\n"),
+                 hashlib.sha256(text.encode()).hexdigest()) for row, (doc_id, text) in zip(rows, kept_by_hand(rows))]
+    in_order = lambda found: sorted(found, key=lambda row: (row[0] or 0, row[3]))
+    assert in_order(map(tuple, line_dedup.line_dedup_report(odd_docs, folder).collect())) == in_order(expected)
+
+
+def fingerprint_by_hand(text: str) -> int:
+    words = [word for word in re.split("[\x20\x09-\x0D]+", text.translate(LOWER)) if word]
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    value = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return value - (1 << 64) if value >> 63 else value
+
+
+@pytest.mark.parametrize("piece", [1, 7, 1 << 20])
+def test_fingerprints_do_not_depend_on_the_pieces(monkeypatch, piece):
+    monkeypatch.setattr(simhash, "PIECE_BYTES", piece)
+    for text in ("", " \n ", "One", "one  Two", " one two ", "a b c", "A b\tc d", "Ein Wörterbuch\u00a0voll ÄÖ und mehr " * 9,
+                 "x" * 50, "a b" + " " * 30):
+        assert simhash.fingerprint(text.encode()) == fingerprint_by_hand(text), text
+
+
 def groups_by_hand(prints: dict[int, int], distance: int) -> dict[int, int]:
     parent = {value: value for value in prints}
 
