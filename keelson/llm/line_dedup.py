@@ -10,6 +10,7 @@ are only logarithmically many to look into.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -90,7 +91,7 @@ class LineRuns:
                 self.levels[depth + 1].append(self._write(merged))
                 compacted += level
                 level.clear()
-        self.version += 1
+        self.version = max(self.version + 1, time.time_ns())
         (self.spark.createDataFrame([(self.version, self.fanout, self.buckets, self.levels)], RUN_LIST)
          .coalesce(1).write.mode("append").parquet(f"{self.folder}/run-list"))
         for name in compacted:
