@@ -62,6 +62,44 @@ def case_contract_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_contract_status_of(read_table(spark, tables_dir, "case_summary"), read_table(spark, tables_dir, "list_pages"))
 
 
+UPDATE_DAYS = 30
+
+
+def case_openings(cases: DataFrame) -> DataFrame:
+    """When each case of a known vessel was opened."""
+    return cases.select("case_id", canonical_key("imo_no").alias("imo_key"), "opened_at").where(
+        "imo_key is not null and opened_at is not null")
+
+
+def record_updates(fleet: DataFrame) -> DataFrame:
+    """When the client record of each vessel was updated, and its status then."""
+    return fleet.select(canonical_key("lr_no").alias("fleet_key"), "status", F.col("last_updated").alias("updated_at")).where(
+        "fleet_key is not null and updated_at is not null")
+
+
+def match_cases_to_updates(cases: DataFrame, updates: DataFrame, within_days: int) -> DataFrame:
+    """Cases with each update of their vessel's record in the ``within_days`` days before; tables or streams."""
+    match = F.expr("imo_key = fleet_key and opened_at >= updated_at and "
+                   f"opened_at <= updated_at + interval {24 * within_days} hours")
+    waited = F.unix_micros("opened_at") - F.unix_micros("updated_at")
+    return cases.join(updates, match).select("case_id", "imo_key", "opened_at", "status", "updated_at",
+                                             F.floor(waited / 86_400_000_000).alias("days_after"))
+
+
+def cases_after_updates_of(cases: DataFrame, fleet: DataFrame, within_days: int = UPDATE_DAYS) -> DataFrame:
+    """Cases opened within some days after their vessel's client record was updated.
+
+    Repeated rows count once.  A record that was updated twice in that time
+    gives the case two rows.
+    """
+    return match_cases_to_updates(case_openings(cases).distinct(), record_updates(fleet).distinct(), within_days)
+
+
+def cases_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases that soon followed an update of the client record, to see what a changed status sets off."""
+    return cases_after_updates_of(read_table(spark, tables_dir, "case_summary"), read_table(spark, tables_dir, "fleet_list"))
+
+
 def model_reuse_plan_of(fleet: DataFrame, registry: DataFrame, models: DataFrame) -> DataFrame:
     """For each fleet vessel without a model, the sister vessel built closest to it that has one.
 

@@ -52,6 +52,13 @@ QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY e.listed_at DESC NULLS
                            e.position DESC) = 1
 """
 
+CASES_AFTER_UPDATES_SQL = f"""
+SELECT DISTINCT case_id, {canon('imo_no')} AS imo_key, opened_at, f.status, last_updated AS updated_at,
+  (epoch_us(opened_at) - epoch_us(last_updated)) // 86400000000 AS days_after
+FROM case_summary JOIN fleet_list f ON {canon('imo_no')} = {canon('lr_no')}
+WHERE opened_at >= last_updated AND opened_at <= last_updated + INTERVAL 30 DAY
+"""
+
 MODEL_REUSE_PLAN_SQL = f"""
 WITH {ONE_ROW_PER_VESSEL_CTE},
 refs AS (

@@ -155,7 +155,7 @@ def fee_values_of(rows: DataFrame) -> DataFrame:
                        text_to_double("approx_enrol_fee_gbp").alias("fee"))
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
+def grouped_rows(rows: DataFrame) -> DataFrame:
     """Analytics input: key and category columns stripped, rows with a full group key."""
     stripped = {c: strip_edges(c) for c in ANALYTICS_STRIPPED_COLUMNS if c in rows.columns}
     if stripped:
@@ -169,7 +169,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
 def crosstab_long(rows: DataFrame, category: str) -> DataFrame:
     """Rows per manager group and category value, one row per value present."""
     return (
-        _grouped(rows).filter(F.col(category).isNotNull())
+        grouped_rows(rows).filter(F.col(category).isNotNull())
         .groupBy(*SG, F.col(category).alias("category"))
         .agg(F.count(F.lit(1)).alias("vessels"))
     )
@@ -179,7 +179,7 @@ def fee_stats_of(rows: DataFrame) -> DataFrame:
     """Per manager group: rows, rows with a numeric fee, fee total and mean."""
     fee = text_to_double("approx_enrol_fee_gbp")
     return (
-        _grouped(rows).groupBy(*SG)
+        grouped_rows(rows).groupBy(*SG)
         .agg(F.count(F.lit(1)).alias("rows"), F.count(fee).alias("priced_rows"),
              F.coalesce(F.sum(fee), F.lit(0.0)).alias("total_fee"), F.avg(fee).alias("mean_fee"))
     )
@@ -197,7 +197,7 @@ def manager_analytics_of(rows: DataFrame) -> DataFrame:
         F.struct(F.lit(tab).alias("tab"), F.col(category).alias("category"))
         for tab, category in (("ship", "ship_type_profile_main"), ("class", "classgroup"))]))
     counts = (
-        _grouped(rows).select(*SG, text_to_double("approx_enrol_fee_gbp").alias("fee"), tabs.alias("_t"))
+        grouped_rows(rows).select(*SG, text_to_double("approx_enrol_fee_gbp").alias("fee"), tabs.alias("_t"))
         .groupBy(*SG, "_t.tab", "_t.category")
         .agg(F.count(F.lit(1)).alias("vessels"), F.count("fee").alias("priced"), F.sum("fee").alias("fees"))
     )
@@ -230,7 +230,7 @@ def category_values(rows: DataFrame, category: str) -> list[str]:
     This is schema discovery for the wide table: the result has one entry
     per category, never one per row.
     """
-    vals = _grouped(rows).filter(F.col(category).isNotNull()).select(category).distinct().collect()
+    vals = grouped_rows(rows).filter(F.col(category).isNotNull()).select(category).distinct().collect()
     return sorted(r[0] for r in vals)
 
 

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from keelson.plans import coverage, detail, detail_sql, fleet_changes, lists, lists_sql, matching, matching_sql
-from keelson.plans import pricing, registry, registry_sql, report, report_update, sheets, sheets_sql, summary, summary_sql
+from keelson.plans import pricing, registry, registry_sql, report, report_update, sheets, sheets_sql
+from keelson.plans import sketches, sketches_sql, summary, summary_sql
 from oracle import assert_same, duck
 
 CASES = [
@@ -71,10 +72,13 @@ CASES = [
     (lists.list_export_changes, lists_sql.LIST_EXPORT_CHANGES_SQL),
     (matching.unmatched_vessel_candidates, matching_sql.UNMATCHED_VESSEL_CANDIDATES_SQL),
     (matching.case_contract_status, matching_sql.CASE_CONTRACT_STATUS_SQL),
+    (matching.cases_after_updates, matching_sql.CASES_AFTER_UPDATES_SQL),
     (matching.model_reuse_plan, matching_sql.MODEL_REUSE_PLAN_SQL),
     (coverage.market_coverage, matching_sql.MARKET_COVERAGE_SQL),
     (coverage.sheet_registry_check, matching_sql.SHEET_REGISTRY_CHECK_SQL),
     (report_update.manager_report_update, matching_sql.MANAGER_REPORT_UPDATE_SQL),
+    (sketches.manager_fee_quantiles, sketches_sql.MANAGER_FEE_QUANTILES_SQL),
+    (sketches.client_vessel_counts, sketches_sql.CLIENT_VESSEL_COUNTS_SQL),
 ]
 
 
