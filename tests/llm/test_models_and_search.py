@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import os
 import random
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +65,33 @@ def test_character_model_is_a_distribution():
     assert np.exp2(-model.bits(after)).sum() == pytest.approx(1)
 
 
+def test_character_model_equals_the_recursive_definition():
+    """Interpolated Kneser-Ney by its formula, over made-up counts of a small alphabet."""
+    draw, order = random.Random(4), languages.ORDER
+    levels = {order: {tuple(draw.choices(range(1, 6), [9, 5, 3, 1, 1], k=order)): draw.choice([1, 1, 2, 3, 9]) for _ in range(150)}}
+    for size in range(order, 1, -1):
+        levels[size - 1] = collections.Counter(gram[1:] for gram in levels[size])
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 2.0 ** -16
+        counts, lower = levels[len(gram)], chance(gram[1:])
+        once, twice = (sum(n == times for n in counts.values()) for times in (1, 2))
+        discount = once / (once + 2 * twice) if once else 0.5
+        beside = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        if not beside:
+            return lower
+        kept = max(counts.get(gram, 0) - discount, 0)
+        return (kept + sum(min(discount, n) for n in beside) * lower) / sum(beside)
+
+    pack = lambda gram: sum(symbol << 16 * place for place, symbol in enumerate(reversed(gram)))
+    model = languages.CharacterModel(np.array([pack(gram) for gram in levels[order]], np.uint64),
+                                     np.array(list(levels[order].values())))
+    wanted = [*levels[order], *(tuple(draw.choices(range(1, 8), k=order)) for _ in range(200))]
+    found = model.bits(np.array([pack(gram) for gram in wanted], np.uint64))
+    assert np.allclose(found, [-math.log2(chance(gram)) for gram in wanted])
+
+
 def test_segments_equal_the_recursive_definition():
     def best(scores, low, high):
         """The highest-scoring stretch, then the same on both sides of it."""
@@ -144,6 +174,21 @@ def test_a_toxic_text_copied_often_hides_no_words(spark, insults, folder):
     assert all((row.score >= 0.5) == row.toxic for row in found)
 
 
+def test_labels_of_held_out_documents_say_nothing(spark, insults, scratch):
+    """The report gives the same scores when the labels of all held-out documents are turned round."""
+    turned = F.when(languages.held_out(5, 0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    found = {}
+    for name, toxic in (("given", F.col("toxic")), ("turned", turned)):
+        insults.select("doc_id", "text").write.parquet(f"{scratch}/{name}/documents.parquet")
+        insults.select("doc_id", toxic.alias("toxic")).write.parquet(f"{scratch}/{name}/labels.parquet")
+        found[name] = {row.doc_id: row for row in toxicity.document_toxicity(spark, f"{scratch}/{name}").collect()}
+    assert len(found["given"]) == insults.count()
+    for doc_id, row in found["given"].items():
+        assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+        assert row.score == pytest.approx(found["turned"][doc_id].score)
+
+
 def test_toxic_words_of_a_small_language_are_learned(spark, insults, folder):
     """Made-up texts of a second language, of which only eight toxic ones are there to learn from."""
     draw = random.Random(7)
