@@ -6,8 +6,8 @@ any more: a case is dropped from state ``late_days`` after it was opened, a flee
 ``late_days`` after its last possible case.  State is thus bounded by the window and
 not by the history.
 
-Rows that land later than ``late_days`` behind the newest one of both streams are not
-matched.  :func:`keelson.plans.matching.cases_after_updates_of` is the same
+Rows more than ``late_days`` older than the newest row of the stream that lags behind may not
+be matched any more.  :func:`keelson.plans.matching.cases_after_updates_of` is the same
 join over tables, for a run over everything that has landed.
 """
 
