@@ -4,7 +4,9 @@ Two file streams are joined: cases, and rows of the client fleet list.  Each sid
 waits in state for partners of the other, and watermarks say when none can come
 any more: a case is dropped from state ``late_days`` after it was opened, a fleet row
 ``late_days`` after its last possible case.  State is thus bounded by the window and
-not by the history.
+not by the history.  Rows enter state before the watermark of their own landing is known,
+so a drain also holds what landed since the last one: a long backlog is best landed and
+drained in parts, oldest first.
 
 Rows more than ``late_days`` older than the newest row of the stream that lags behind may not
 be matched any more.  :func:`keelson.plans.matching.cases_after_updates_of` is the same
@@ -32,8 +34,25 @@ def cases_after_updates_stream(spark: SparkSession, cases_dir: str, fleet_dir: s
 
 def drain_case_stream(spark: SparkSession, cases_dir: str, fleet_dir: str, sink_dir: str, checkpoint: str,
                       within_days: int = UPDATE_DAYS, late_days: int = LATE_DAYS) -> None:
-    """Match everything landed so far, append it to ``sink_dir`` and stop; the next call goes on from there."""
-    query = (cases_after_updates_stream(spark, cases_dir, fleet_dir, within_days, late_days).writeStream
-             .format("parquet").outputMode("append").option("path", sink_dir)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Match everything landed so far, append it to ``sink_dir`` and stop; the next call goes on from there.
+
+    A stream opens and commits six state stores per shuffle partition in every batch, however
+    few rows they hold, and its partitions never coalesce.  The first drain therefore takes no more
+    partitions than two per core; later ones keep the number of the first.  Executors hold one version of
+    the state, since a stopped query stays in their memory for a while.
+    """
+    writer = (cases_after_updates_stream(spark, cases_dir, fleet_dir, within_days, late_days).writeStream
+              .format("parquet").outputMode("append").option("path", sink_dir)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {"spark.sql.shuffle.partitions": str(min(partitions, 2 * spark.sparkContext.defaultParallelism)),
+                "spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     query.awaitTermination()

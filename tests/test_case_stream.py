@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from keelson.plans.matching import cases_after_updates_of
@@ -30,3 +31,21 @@ def test_stream_over_four_landings_equals_the_tables(spark, scratch):
     assert rows(spark.read.parquet(f"{scratch}/found")) == rows(expected)
     crossing = expected.where("floor(datediff(opened_at, '2024-01-01') / 100) > floor(datediff(updated_at, '2024-01-01') / 100)")
     assert not crossing.isEmpty()
+
+
+def test_state_stores_follow_cores_and_not_shuffle_partitions(spark, scratch):
+    """Made-up rows: the state has two partitions per core at most, and the session keeps its own setting."""
+    cores = spark.sparkContext.defaultParallelism
+    case = (1, "1000001", None, None, "open", START + dt.timedelta(days=3))
+    spark.createDataFrame([case], CASE_SUMMARY).write.parquet(f"{scratch}/cases")
+    spark.createDataFrame([("1000001", *[None] * 9, START, None)], FLEET_LIST).write.parquet(f"{scratch}/fleet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    try:
+        drain_case_stream(spark, f"{scratch}/cases", f"{scratch}/fleet", f"{scratch}/found", f"{scratch}/state")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [name for name in os.listdir(f"{scratch}/state/state/0") if name.isdigit()]
+    assert 0 < len(stores) <= 2 * cores
+    assert [row.days_after for row in spark.read.parquet(f"{scratch}/found").collect()] == [3]
